@@ -5,65 +5,84 @@ latitude, longitude first; each bit halves the current interval and a value
 on the midpoint goes to the upper half.  With ``b`` bits per axis the result
 of the halving is the index ``q`` of the cell of width ``range / 2^b`` that
 holds the value.  We compute ``q`` by scaling, then correct it by comparing
-with the exact cell edges (both are dyadic multiples of the range, so they are
-exact doubles), interleave the two indices with shift-and-mask steps and read
-five bits at a time through the geohash alphabet.
+with the exact cell edges (dyadic multiples of the range, hence exact
+doubles), interleave the two indices bit by bit and read five bits at a time
+through the geohash alphabet.
+
+The work is split over a few projections so that every step refers to the
+previous step's columns instead of repeating its expression; the generated
+code then stays small and linear in the number of bits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The geohash base-32 alphabet, in digit order.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
 
-def _cell_index(value: Column, low: float, span: float, bits: int) -> Column:
-    cells = float(1 << bits)
-    width = span / cells
-    q = F.floor((value - F.lit(low)) / F.lit(span) * F.lit(cells))
-    edge = q * F.lit(width) + F.lit(low)
-    next_edge = (q + 1) * F.lit(width) + F.lit(low)
-    q = F.when(value < edge, q - 1).when(value >= next_edge, q + 1).otherwise(q)
-    return F.least(F.greatest(q, F.lit(0)), F.lit((1 << bits) - 1)).cast("long")
+def _scaled_index(value: Column, low: float, span: float, bits: int) -> Column:
+    return F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(1 << bits)))
 
 
-def _spread_bits(x: Column) -> Column:
-    """Move bit ``i`` of a value below 2^32 to bit ``2i``."""
-    for shift, mask in (
-        (16, 0x0000FFFF0000FFFF),
-        (8, 0x00FF00FF00FF00FF),
-        (4, 0x0F0F0F0F0F0F0F0F),
-        (2, 0x3333333333333333),
-        (1, 0x5555555555555555),
-    ):
-        x = x.bitwiseOR(F.shiftleft(x, shift)).bitwiseAND(F.lit(mask))
-    return x
+def _corrected_index(value: Column, q: Column, low: float, span: float, bits: int) -> Column:
+    width = span / float(1 << bits)
+    edge = q * F.lit(width) + F.lit(low)
+    next_edge = (q + 1) * F.lit(width) + F.lit(low)
+    fixed = F.when(value < edge, q - 1).when(value >= next_edge, q + 1).otherwise(q)
+    return F.least(F.greatest(fixed, F.lit(0)), F.lit((1 << bits) - 1)).cast("long")
 
 
-def geohash_bits(lon: Column, lat: Column, precision: int = 8) -> Column:
-    """The ``5 * precision`` geohash bits of a point as one long."""
-    total = 5 * precision
-    lon_bits = (total + 1) // 2
-    lat_bits = total // 2
-    qlon = _cell_index(lon, -180.0, 360.0, lon_bits)
-    qlat = _cell_index(lat, -90.0, 180.0, lat_bits)
-    if lon_bits == lat_bits:
-        return F.shiftleft(_spread_bits(qlon), 1).bitwiseOR(_spread_bits(qlat))
-    return _spread_bits(qlon).bitwiseOR(F.shiftleft(_spread_bits(qlat), 1))
+def _interleave(qlon: Column, qlat: Column, lon_bits: int, lat_bits: int) -> Column:
+    """Bits of the two indices from most to least significant, longitude first."""
+    total = lon_bits + lat_bits
+    terms = []
+    for i in range(total):
+        position = total - 1 - i
+        if i % 2 == 0:
+            source, bit = qlon, lon_bits - 1 - i // 2
+        else:
+            source, bit = qlat, lat_bits - 1 - i // 2
+        terms.append(F.shiftleft(F.shiftright(source, bit).bitwiseAND(F.lit(1)), position))
+    code = terms[0]
+    for t in terms[1:]:
+        code = code.bitwiseOR(t)
+    return code
 
 
-def geohash(lon: Column, lat: Column, precision: int = 8) -> Column:
-    """Standard geohash text of ``precision`` characters (at most 12)."""
-    if not 1 <= precision <= 12:
-        raise ValueError("precision must be between 1 and 12")
-    bits = geohash_bits(lon, lat, precision)
+def _characters(code: Column, precision: int) -> Column:
     alphabet = F.lit(GEOHASH_ALPHABET)
     chars = []
     for i in range(precision):
-        shift = 5 * (precision - 1 - i)
-        digit = F.shiftright(bits, shift).bitwiseAND(F.lit(31))
+        digit = F.shiftright(code, 5 * (precision - 1 - i)).bitwiseAND(F.lit(31))
         chars.append(F.substr(alphabet, digit + 1, F.lit(1)))
-    text = F.concat(*chars)
-    return F.when(lon.isNotNull() & lat.isNotNull(), text)
+    return F.concat(*chars)
+
+
+def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "cell", precision: int = 8) -> DataFrame:
+    """Add column ``out``: the geohash of ``precision`` characters of (``lon``, ``lat``).
+
+    NULL coordinates give NULL.  Coordinates are expected in range; values
+    outside are clamped to the border cells.
+    """
+    if not 1 <= precision <= 12:
+        raise ValueError("precision must be between 1 and 12")
+    total = 5 * precision
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
+    t_qlon, t_qlat, t_code = f"_{out}_qlon", f"_{out}_qlat", f"_{out}_code"
+    staged = df.withColumns(
+        {
+            t_qlon: _scaled_index(F.col(lon), -180.0, 360.0, lon_bits),
+            t_qlat: _scaled_index(F.col(lat), -90.0, 180.0, lat_bits),
+        }
+    ).withColumns(
+        {
+            t_qlon: _corrected_index(F.col(lon), F.col(t_qlon), -180.0, 360.0, lon_bits),
+            t_qlat: _corrected_index(F.col(lat), F.col(t_qlat), -90.0, 180.0, lat_bits),
+        }
+    )
+    staged = staged.withColumn(t_code, _interleave(F.col(t_qlon), F.col(t_qlat), lon_bits, lat_bits))
+    cell = F.when(F.col(lon).isNotNull() & F.col(lat).isNotNull(), _characters(F.col(t_code), precision))
+    return staged.withColumn(out, cell).drop(t_qlon, t_qlat, t_code)
