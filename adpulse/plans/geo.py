@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.functions.funnel import FUNNEL_INPUTS
+from adpulse.functions.geohash import GEOHASH_ALPHABET
 from adpulse.operators import geo as G
 from adpulse.plans import inputs
+from adpulse.plans.reports import FUNNEL_COLUMNS_SQL
 from adpulse.session import fresh_path
 from adpulse.sources.tables import read_table
 
@@ -44,3 +46,102 @@ def geo_cell_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_business_area(spark: SparkSession, data_dir: str) -> DataFrame:
     located = G.locate(inputs.events(spark, data_dir), FUNNEL_INPUTS)
     return G.business_area_report(located, inputs.cell_areas(spark, data_dir))
+
+
+# --- The same results in SQL ---------------------------------------------------
+
+
+
+def java_double_sql(column: str) -> str:
+    """A double parsed with the log's rules, NULL when the text is not a number."""
+    stripped = f"regexp_replace({column}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    pattern = "NaN|[+-]?Infinity|[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?"
+    return (
+        f"CASE WHEN regexp_full_match({stripped}, '{pattern}') "
+        f"THEN TRY_CAST(regexp_replace({stripped}, '[fFdD]$', '') AS DOUBLE) END"
+    )
+
+
+def _cell_index_sql(value: str, low: float, span: float, bits: int) -> str:
+    cells = 1 << bits
+    q0 = f"floor(({value} - ({low})) / {span} * {cells})"
+    edge = f"({q0}) * {span} / {cells} + ({low})"
+    next_edge = f"(({q0}) + 1) * {span} / {cells} + ({low})"
+    fixed = f"CASE WHEN {value} < {edge} THEN {q0} - 1 WHEN {value} >= {next_edge} THEN {q0} + 1 ELSE {q0} END"
+    return f"CAST(least(greatest({fixed}, 0), {cells - 1}) AS BIGINT)"
+
+
+def geohash_sql(lon: str, lat: str, precision: int = 8) -> str:
+    total = 5 * precision
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
+    qlon, qlat = _cell_index_sql(lon, -180.0, 360.0, lon_bits), _cell_index_sql(lat, -90.0, 180.0, lat_bits)
+    terms = []
+    for i in range(total):
+        src, bit = (qlon, lon_bits - 1 - i // 2) if i % 2 == 0 else (qlat, lat_bits - 1 - i // 2)
+        terms.append(f"(((({src}) >> {bit}) & 1) << {total - 1 - i})")
+    code = "(" + " | ".join(terms) + ")"
+    chars = [
+        f"substr('{GEOHASH_ALPHABET}', CAST(((({code}) >> {5 * (precision - 1 - i)}) & 31) + 1 AS INTEGER), 1)"
+        for i in range(precision)
+    ]
+    return " || ".join(chars)
+
+
+def located_sql(columns: str = "sessionid", where_sql: str = "TRUE") -> str:
+    """In-box events with ``lon``, ``lat`` and ``cell``, plus the given columns."""
+    return f"""
+SELECT *, {geohash_sql('lon', 'lat')} AS cell FROM (
+    SELECT {columns}, {java_double_sql('long')} AS lon, {java_double_sql('lat')} AS lat FROM ad_events
+    WHERE {where_sql}
+) WHERE NOT isnan(lon) AND NOT isnan(lat) AND lon BETWEEN 73 AND 135 AND lat > 3 AND lat < 54
+"""
+
+
+ASSIGN_GEO_CELLS_SQL = f"SELECT sessionid, lon, lat, cell FROM ({located_sql()})"
+
+GEOCODER_AREAS_SQL = """
+WITH parsed AS (
+    SELECT cell,
+           CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                     AND json_extract_string(body, '$.status') = '1'
+                     AND json_type(body, '$.regeocode.addressComponent.businessAreas') = 'ARRAY'
+                THEN json_extract(body, '$.regeocode.addressComponent.businessAreas[*]') END AS items
+    FROM geo_responses
+), names AS (
+    SELECT cell, json_extract_string(item, '$.name') AS name
+    FROM (SELECT cell, unnest(items) AS item FROM parsed WHERE items IS NOT NULL)
+    WHERE json_type(item) = 'OBJECT' AND json_type(item, '$.name') = 'VARCHAR'
+          AND json_extract_string(item, '$.name') <> ''
+)
+SELECT c.cell, coalesce(n.areas, CAST([] AS VARCHAR[])) AS areas
+FROM (SELECT DISTINCT cell FROM geo_responses) c
+LEFT JOIN (SELECT cell, list_sort(list_distinct(list(name))) AS areas FROM names GROUP BY cell) n USING (cell)
+"""
+
+REFRESHED_AREA_CACHE_SQL = f"""
+WITH kept AS (SELECT cell, areas FROM area_cache WHERE areas IS NOT NULL AND len(areas) > 0),
+     answers AS ({GEOCODER_AREAS_SQL})
+SELECT cell, areas FROM kept
+UNION ALL
+SELECT cell, areas FROM answers
+WHERE len(areas) > 0 AND cell IN (SELECT cell FROM ({located_sql()})) AND cell NOT IN (SELECT cell FROM kept)
+"""
+
+BUSINESS_AREA_TAGS_SQL = f"""
+SELECT l.sessionid, unnest(list_distinct(c.areas)) AS tag, CAST(1 AS BIGINT) AS weight
+FROM ({located_sql()}) l JOIN ({REFRESHED_AREA_CACHE_SQL}) c USING (cell)
+"""
+
+GEO_CELL_DEMAND_SQL = f"""
+SELECT l.cell, count(*) AS events,
+       bool_or(l.cell IN (SELECT cell FROM area_cache WHERE areas IS NOT NULL AND len(areas) > 0)) AS cached,
+       bool_or(l.cell IN (SELECT cell FROM ({GEOCODER_AREAS_SQL}) WHERE len(areas) > 0)) AS answered
+FROM ({located_sql()}) l GROUP BY l.cell
+"""
+
+BUSINESS_AREA_FUNNEL_SQL = f"""
+SELECT area, {FUNNEL_COLUMNS_SQL} FROM (
+    SELECT l.*, unnest(list_distinct(c.areas)) AS area
+    FROM ({located_sql(', '.join(FUNNEL_INPUTS))}) l JOIN ({REFRESHED_AREA_CACHE_SQL}) c USING (cell)
+) GROUP BY area
+"""

@@ -31,3 +31,37 @@ def component_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.groupBy("component").agg(
         F.sort_array(F.collect_list(F.struct("vertex_id", "name", "age"))).alias("members")
     )
+
+
+# --- The same results in SQL ---------------------------------------------------
+
+
+def components_sql(edges_sql: str, extra_vertices_sql: str | None = None) -> str:
+    """``(vertex_id, component)`` by reachability: the smallest id reachable from each vertex.
+
+    ``edges_sql`` yields ``(src, dst)``; ``extra_vertices_sql`` yields ``(v)``.
+    """
+    extra = f" UNION SELECT v FROM ({extra_vertices_sql})" if extra_vertices_sql else ""
+    return f"""
+WITH RECURSIVE
+    given AS ({edges_sql}),
+    e(a, b) AS (SELECT src, dst FROM given UNION SELECT dst, src FROM given),
+    verts(v) AS (SELECT a FROM e{extra}),
+    reach(v, c) AS (SELECT v, v FROM verts UNION SELECT e.b, reach.c FROM reach JOIN e ON e.a = reach.v)
+SELECT v AS vertex_id, min(c) AS component FROM reach GROUP BY v
+"""
+
+
+PERSON_COMPONENTS_SQL = components_sql(
+    "SELECT src_id AS src, dst_id AS dst FROM graph_edges", "SELECT vertex_id AS v FROM graph_vertices"
+)
+
+PERSON_WITH_COMPONENT_SQL = f"""
+SELECT p.vertex_id, p.name, p.age, c.component
+FROM graph_vertices p JOIN ({PERSON_COMPONENTS_SQL}) c USING (vertex_id)
+"""
+
+COMPONENT_MEMBERS_SQL = f"""
+SELECT component, list({{'vertex_id': vertex_id, 'name': name, 'age': age}} ORDER BY vertex_id) AS members
+FROM ({PERSON_WITH_COMPONENT_SQL}) GROUP BY component
+"""

@@ -11,6 +11,11 @@ from adpulse.operators.geo import locate
 from adpulse.operators.profiles import merge_tag_weights
 from adpulse.operators.tags import event_tags
 from adpulse.plans import inputs
+from adpulse.plans.audience import IDENTIFIED_SQL, PRIMARY_ID_SQL
+from adpulse.plans.graph import components_sql
+from adpulse.plans.reports import not_blank_sql
+from adpulse.plans.tags import event_tag_rows_sql
+from adpulse.schema import DEVICE_ID_COLUMNS
 
 
 def event_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +85,50 @@ def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     members = comps.select("component", F.col("vertex_id").alias("tag"), F.lit(0).cast("long").alias("weight"))
     return merge_tag_weights(credited.unionByName(members), "component")
+
+
+# --- The same results in SQL ---------------------------------------------------
+
+ALL_IDS_SQL = (
+    "list_filter(["
+    + ", ".join(f"CASE WHEN {not_blank_sql(c)} THEN '{prefix}' || {c} END" for c, prefix in DEVICE_ID_COLUMNS)
+    + "], lambda x: x IS NOT NULL)"
+)
+
+EVENT_USER_IDS_SQL = f"""
+SELECT sessionid, {PRIMARY_ID_SQL} AS primary_id, {ALL_IDS_SQL} AS all_ids FROM ad_events WHERE {IDENTIFIED_SQL}
+"""
+
+IDENTITY_EDGES_SQL = f"""
+SELECT DISTINCT src, dst FROM (
+    SELECT ids[1] AS src, unnest(ids) AS dst FROM (SELECT {ALL_IDS_SQL} AS ids FROM ad_events WHERE {IDENTIFIED_SQL})
+)
+"""
+
+IDENTITY_VERTICES_SQL = f"""
+SELECT sessionid, unnest(ids) AS vertex_id, CAST(unnest(range(0, len(ids))) AS INTEGER) AS pos
+FROM (SELECT sessionid, {ALL_IDS_SQL} AS ids FROM ad_events WHERE {IDENTIFIED_SQL})
+"""
+
+IDENTITY_COMPONENTS_SQL = components_sql(IDENTITY_EDGES_SQL)
+
+IDENTITY_COMPONENT_SIZES_SQL = f"""
+WITH comps AS ({IDENTITY_COMPONENTS_SQL}),
+     firsts AS (SELECT ({ALL_IDS_SQL})[1] AS v FROM ad_events WHERE {IDENTIFIED_SQL})
+SELECT component, ids, CAST(coalesce(events, 0) AS BIGINT) AS events
+FROM (SELECT component, count(*) AS ids FROM comps GROUP BY component)
+LEFT JOIN (SELECT c.component, count(*) AS events FROM firsts f JOIN comps c ON f.v = c.vertex_id GROUP BY 1)
+USING (component)
+"""
+
+UNIFIED_PROFILES_SQL = f"""
+WITH comps AS ({IDENTITY_COMPONENTS_SQL}),
+     credits AS (
+        SELECT k AS first_id, tag, count(*) AS w
+        FROM ({event_tag_rows_sql(f"({ALL_IDS_SQL})[1]", IDENTIFIED_SQL)}) GROUP BY 1, 2
+     )
+SELECT component, tag, CAST(sum(w) AS BIGINT) AS weight FROM (
+    SELECT c.component, cr.tag, cr.w FROM credits cr JOIN comps c ON c.vertex_id = cr.first_id
+    UNION ALL SELECT component, vertex_id, 0 FROM comps
+) GROUP BY component, tag
+"""

@@ -10,6 +10,8 @@ from adpulse.operators.geo import locate
 from adpulse.operators.identity import identified_events, primary_id
 from adpulse.operators.tags import event_tags
 from adpulse.plans import inputs
+from adpulse.plans.audience import IDENTIFIED_SQL, PRIMARY_ID_SQL
+from adpulse.plans.tags import event_tag_rows_sql
 from adpulse.session import fresh_path
 from adpulse.sources.profile_store import ProfileStore
 from adpulse.sources.tables import read_table
@@ -78,3 +80,33 @@ def tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 PROFILE_STORE_LATEST_SQL = """
 SELECT user_id, max(day) AS day, arg_max(tags, day) AS tags FROM profile_store GROUP BY user_id
 """
+
+PROFILE_ROWS_SQL = f"""
+SELECT k AS user_id, tag, CAST(count(*) AS BIGINT) AS weight
+FROM ({event_tag_rows_sql(PRIMARY_ID_SQL, IDENTIFIED_SQL)}) GROUP BY 1, 2
+"""
+
+ENCODED_PROFILES_SQL = f"""
+SELECT user_id, string_agg(tag || ',' || CAST(weight AS VARCHAR), ',' ORDER BY tag) AS tags
+FROM ({PROFILE_ROWS_SQL}) GROUP BY user_id
+"""
+
+USER_TOP_TAGS_SQL = f"""
+SELECT user_id, CAST(rank AS INTEGER) AS rank, tag, weight FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY weight DESC, tag) AS rank FROM ({PROFILE_ROWS_SQL})
+) WHERE rank <= 5
+"""
+
+TAG_REACH_SQL = f"SELECT tag, count(*) AS users, CAST(sum(weight) AS BIGINT) AS weight FROM ({PROFILE_ROWS_SQL}) GROUP BY tag"
+
+UPSERTED_DAY_SQL = f"""
+WITH fresh AS ({ENCODED_PROFILES_SQL})
+SELECT user_id, tags, day FROM profile_store
+WHERE day = '{DEFAULT_DAY}' AND user_id NOT IN (SELECT user_id FROM fresh)
+UNION ALL SELECT user_id, tags, '{DEFAULT_DAY}' AS day FROM fresh
+"""
+
+UPSERTED_PROFILE_STORE_SQL = f"""
+SELECT user_id, tags, day FROM profile_store WHERE day <> '{DEFAULT_DAY}'
+UNION ALL SELECT * FROM ({UPSERTED_DAY_SQL})
+"""

@@ -9,6 +9,7 @@ from adpulse.operators import tags as T
 from adpulse.operators.geo import locate
 from adpulse.operators.joins import broadcast_if_bounded
 from adpulse.plans import inputs
+from adpulse.plans.geo import REFRESHED_AREA_CACHE_SQL, located_sql
 from adpulse.plans.reports import APP_DICTIONARY_SQL, not_blank_sql
 
 KEY = ["sessionid"]
@@ -181,3 +182,39 @@ WITH per_event AS (
 SELECT CAST(row_number() OVER (ORDER BY events DESC, keyword) AS INTEGER) AS rank, keyword, events
 FROM counts ORDER BY rank LIMIT 50
 """
+
+
+def event_tag_rows_sql(key_sql: str, where_sql: str = "TRUE") -> str:
+    """``(k, tag)`` rows of every tag of the events passing ``where_sql``, keyed by ``key_sql``."""
+    return f"""
+WITH base AS (
+    SELECT {key_sql} AS k, e.*, d.appname AS dict_appname
+    FROM ad_events e LEFT JOIN ({APP_DICTIONARY_SQL}) d ON e.appid = d.appid
+    WHERE {where_sql}
+), fixed AS (
+    SELECT k, CASE WHEN adspacetype > 0 THEN 'LC' || lpad(CAST(adspacetype AS VARCHAR),
+              CAST(greatest(2, length(CAST(adspacetype AS VARCHAR))) AS INTEGER), '0') END AS tag FROM base
+    UNION ALL SELECT k, CASE WHEN {NB_ADNAME} THEN 'LN' || adspacetypename END FROM base
+    UNION ALL SELECT k, 'CN' || CAST(coalesce(adplatformproviderid, 0) AS VARCHAR) FROM base
+    UNION ALL SELECT k, 'APP' || CASE WHEN {NB_APPNAME} THEN appname ELSE coalesce(dict_appname, '其他') END FROM base
+    UNION ALL SELECT k, CASE client WHEN 1 THEN 'D00010001' WHEN 2 THEN 'D00010002' WHEN 3 THEN 'D00010003'
+              ELSE 'D00010004' END FROM base
+    UNION ALL SELECT k, CASE networkmannername WHEN 'Wifi' THEN 'D00020001' WHEN '4G' THEN 'D00020002'
+              WHEN '3G' THEN 'D00020003' WHEN '2G' THEN 'D00020004' ELSE 'D00020005' END FROM base
+    UNION ALL SELECT k, CASE ispname WHEN '移动' THEN 'D00030001' WHEN '联通' THEN 'D00030002'
+              WHEN '电信' THEN 'D00030003' ELSE 'D00030004' END FROM base
+), keywords AS (
+    SELECT k, 'K' || piece AS tag FROM (
+        SELECT k, unnest(string_split(keywords, '|')) AS piece FROM base WHERE keywords IS NOT NULL
+    ) WHERE length(piece) BETWEEN 3 AND 8 AND piece NOT IN (SELECT value FROM stop_words)
+), areas AS (
+    SELECT l.k, unnest(list_distinct(c.areas)) AS tag
+    FROM ({located_sql(f"{key_sql} AS k", where_sql)}) l JOIN ({REFRESHED_AREA_CACHE_SQL}) c USING (cell)
+)
+SELECT k, tag FROM fixed WHERE tag IS NOT NULL
+UNION ALL SELECT k, tag FROM keywords
+UNION ALL SELECT k, tag FROM areas
+"""
+
+
+EVENT_TAGS_SQL = f"SELECT k AS sessionid, tag, CAST(1 AS BIGINT) AS weight FROM ({event_tag_rows_sql('sessionid')})"
