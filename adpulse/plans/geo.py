@@ -71,29 +71,36 @@ def _cell_index_sql(value: str, low: float, span: float, bits: int) -> str:
     return f"CAST(least(greatest({fixed}, 0), {cells - 1}) AS BIGINT)"
 
 
-def geohash_sql(lon: str, lat: str, precision: int = 8) -> str:
-    total = 5 * precision
-    lon_bits, lat_bits = (total + 1) // 2, total // 2
-    qlon, qlat = _cell_index_sql(lon, -180.0, 360.0, lon_bits), _cell_index_sql(lat, -90.0, 180.0, lat_bits)
+def _interleave_sql(qlon: str, qlat: str, lon_bits: int, lat_bits: int) -> str:
+    total = lon_bits + lat_bits
     terms = []
     for i in range(total):
         src, bit = (qlon, lon_bits - 1 - i // 2) if i % 2 == 0 else (qlat, lat_bits - 1 - i // 2)
-        terms.append(f"(((({src}) >> {bit}) & 1) << {total - 1 - i})")
-    code = "(" + " | ".join(terms) + ")"
-    chars = [
-        f"substr('{GEOHASH_ALPHABET}', CAST(((({code}) >> {5 * (precision - 1 - i)}) & 31) + 1 AS INTEGER), 1)"
+        terms.append(f"((({src} >> {bit}) & 1) << {total - 1 - i})")
+    return "(" + " | ".join(terms) + ")"
+
+
+def _characters_sql(code: str, precision: int) -> str:
+    return " || ".join(
+        f"substr('{GEOHASH_ALPHABET}', CAST((({code} >> {5 * (precision - 1 - i)}) & 31) + 1 AS INTEGER), 1)"
         for i in range(precision)
-    ]
-    return " || ".join(chars)
+    )
 
 
-def located_sql(columns: str = "sessionid", where_sql: str = "TRUE") -> str:
-    """In-box events with ``lon``, ``lat`` and ``cell``, plus the given columns."""
+def located_sql(columns: str = "sessionid", where_sql: str = "TRUE", precision: int = 8) -> str:
+    """In-box events with ``lon``, ``lat`` and their geohash ``cell``, plus the given columns."""
+    total = 5 * precision
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
     return f"""
-SELECT *, {geohash_sql('lon', 'lat')} AS cell FROM (
-    SELECT {columns}, {java_double_sql('long')} AS lon, {java_double_sql('lat')} AS lat FROM ad_events
-    WHERE {where_sql}
-) WHERE NOT isnan(lon) AND NOT isnan(lat) AND lon BETWEEN 73 AND 135 AND lat > 3 AND lat < 54
+SELECT * EXCLUDE (qlon, qlat, code), {_characters_sql('code', precision)} AS cell FROM (
+  SELECT *, {_interleave_sql('qlon', 'qlat', lon_bits, lat_bits)} AS code FROM (
+    SELECT *, {_cell_index_sql('lon', -180.0, 360.0, lon_bits)} AS qlon,
+              {_cell_index_sql('lat', -90.0, 180.0, lat_bits)} AS qlat FROM (
+      SELECT {columns}, {java_double_sql('long')} AS lon, {java_double_sql('lat')} AS lat FROM ad_events
+      WHERE {where_sql}
+    ) WHERE NOT isnan(lon) AND NOT isnan(lat) AND lon BETWEEN 73 AND 135 AND lat > 3 AND lat < 54
+  )
+)
 """
 
 
