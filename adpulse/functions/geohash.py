@@ -6,8 +6,8 @@ on the midpoint goes to the upper half.  With ``b`` bits per axis the result
 of the halving is the index ``q`` of the cell of width ``range / 2^b`` that
 holds the value.  We compute ``q`` by scaling, then correct it by comparing
 with the exact cell edges (dyadic multiples of the range, hence exact
-doubles), interleave the two indices bit by bit and read five bits at a time
-through the geohash alphabet.
+doubles), interleave the two indices with shift-and-mask steps and write
+the code in base 32 through the geohash alphabet.
 
 The work is split over a few projections so that every step refers to the
 previous step's columns instead of repeating its expression; the generated
@@ -35,30 +35,27 @@ def _corrected_index(value: Column, q: Column, low: float, span: float, bits: in
     return F.least(F.greatest(fixed, F.lit(0)), F.lit((1 << bits) - 1)).cast("long")
 
 
-def _interleave(qlon: Column, qlat: Column, lon_bits: int, lat_bits: int) -> Column:
-    """Bits of the two indices from most to least significant, longitude first."""
-    total = lon_bits + lat_bits
-    terms = []
-    for i in range(total):
-        position = total - 1 - i
-        if i % 2 == 0:
-            source, bit = qlon, lon_bits - 1 - i // 2
-        else:
-            source, bit = qlat, lat_bits - 1 - i // 2
-        terms.append(F.shiftleft(F.shiftright(source, bit).bitwiseAND(F.lit(1)), position))
-    code = terms[0]
-    for t in terms[1:]:
-        code = code.bitwiseOR(t)
-    return code
+# Masks that move bit i of a value below 2^32 to bit 2i, one step per pair.
+_SPREAD_STEPS = (
+    (16, 0x0000FFFF0000FFFF),
+    (8, 0x00FF00FF00FF00FF),
+    (4, 0x0F0F0F0F0F0F0F0F),
+    (2, 0x3333333333333333),
+    (1, 0x5555555555555555),
+)
+
+# Digits of Spark's base-32 ``conv`` output, in value order.
+_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+
+
+def _spread_step(x: Column, shift: int, mask: int) -> Column:
+    return x.bitwiseOR(F.shiftleft(x, shift)).bitwiseAND(F.lit(mask))
 
 
 def _characters(code: Column, precision: int) -> Column:
-    alphabet = F.lit(GEOHASH_ALPHABET)
-    chars = []
-    for i in range(precision):
-        digit = F.shiftright(code, 5 * (precision - 1 - i)).bitwiseAND(F.lit(31))
-        chars.append(F.substr(alphabet, digit + 1, F.lit(1)))
-    return F.concat(*chars)
+    """Base-32 digits of ``code`` through the geohash alphabet, ``precision`` long."""
+    digits = F.lpad(F.conv(code.cast("string"), 10, 32), precision, "0")
+    return F.translate(digits, _CONV_DIGITS, GEOHASH_ALPHABET)
 
 
 def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "cell", precision: int = 8) -> DataFrame:
@@ -83,6 +80,14 @@ def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "cell", precision
             t_qlat: _corrected_index(F.col(lat), F.col(t_qlat), -90.0, 180.0, lat_bits),
         }
     )
-    staged = staged.withColumn(t_code, _interleave(F.col(t_qlon), F.col(t_qlat), lon_bits, lat_bits))
+    for shift, mask in _SPREAD_STEPS:
+        staged = staged.withColumns(
+            {t_qlon: _spread_step(F.col(t_qlon), shift, mask), t_qlat: _spread_step(F.col(t_qlat), shift, mask)}
+        )
+    if lon_bits == lat_bits:
+        code = F.shiftleft(F.col(t_qlon), 1).bitwiseOR(F.col(t_qlat))
+    else:
+        code = F.col(t_qlon).bitwiseOR(F.shiftleft(F.col(t_qlat), 1))
+    staged = staged.withColumn(t_code, code)
     cell = F.when(F.col(lon).isNotNull() & F.col(lat).isNotNull(), _characters(F.col(t_code), precision))
     return staged.withColumn(out, cell).drop(t_qlon, t_qlat, t_code)

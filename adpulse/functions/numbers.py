@@ -1,10 +1,17 @@
 """Number parsing with the rules of the log format.
 
-Log fields are parsed the way Java's ``Integer.parseInt`` and
-``Double.parseDouble`` read them.  Spark's cast is more lenient (it trims
-ints, accepts ``inf``/``nan`` and hexadecimal), so each cast is guarded by a
-pattern of the accepted spelling and runs only when the pattern matches.
-Everything stays a built-in expression, so it is code-generated.
+Log fields are read the way Java's ``Integer.parseInt`` and
+``Double.parseDouble`` read them.  Spark's ``try_cast`` follows the same
+grammar with a few extra spellings, which we exclude:
+
+* ints: Spark trims surrounding blanks and control characters (``' 1'``,
+  ``'1\\r'``); Java does not, so a field whose first or last character is
+  at most U+0020 is not a number;
+* doubles: Spark also accepts ``inf``, ``infinity`` and ``nan`` in any case;
+  Java only ``NaN`` and ``[+-]Infinity``.  Those spellings are recognised by
+  trimming characters up to U+0020 and comparing with short literal lists.
+
+Everything stays a built-in expression and the common path is a plain cast.
 """
 
 from __future__ import annotations
@@ -12,26 +19,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign and ASCII digits, nothing around them.
-INT_PATTERN = r"\A[+-]?[0-9]+\z"
+# Characters up to U+0020, which both parsers ignore around a double.
+_EDGE_CHARS = "".join(chr(i) for i in range(0x21))
 
-# Decimal with optional point, exponent and d/f suffix, or NaN / signed Infinity.
-DOUBLE_PATTERN = r"\A(?:NaN|[+-]?Infinity|[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?)\z"
-
-# Characters up to U+0020 around a double are ignored.
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Special values Spark's cast accepts (compared in lower case).
+_SPARK_SPECIALS = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity", "nan"]
+# The spellings Java accepts among them (compared exactly).
+_JAVA_SPECIALS = ["NaN", "Infinity", "+Infinity", "-Infinity"]
 
 
 def java_int(c: Column) -> Column:
-    """32-bit int of ``c``, or NULL if it is not a sign and ASCII digits in range."""
-    return F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
-
-
-def strip_control(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_CONTROL, "")
+    """32-bit int of ``c``, or NULL unless it is an optional sign and ASCII digits in range."""
+    no_edge_blanks = (F.substring(c, 1, 1) > F.lit(" ")) & (F.substring(c, -1, 1) > F.lit(" "))
+    return F.when(no_edge_blanks, c.try_cast("int"))
 
 
 def java_double(c: Column) -> Column:
-    """Double of ``c``, or NULL when the text is not a Java floating literal."""
-    s = strip_control(c)
-    return F.when(s.rlike(DOUBLE_PATTERN), s.try_cast("double"))
+    """Double of ``c``, or NULL when the text is not a Java floating-point literal."""
+    text = F.trim(c, F.lit(_EDGE_CHARS))
+    spark_only = F.lower(text).isin(_SPARK_SPECIALS) & ~text.isin(_JAVA_SPECIALS)
+    return F.when(~spark_only, c.try_cast("double"))

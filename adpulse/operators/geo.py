@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from adpulse.functions.funnel import COUNT_MEASURES, count_conditions, qualifying_payment, qualifying_win_price
 from adpulse.functions.geohash import with_geohash
 from adpulse.functions.numbers import java_double
-from adpulse.operators.joins import broadcast_if_bounded
 
 # Service box: 73 <= longitude <= 135 (closed), 3 < latitude < 54 (open).
 BOX_MIN_LON = 73.0
@@ -33,22 +32,29 @@ RESPONSE_SCHEMA = "status string, regeocode struct<addressComponent: struct<busi
 
 
 def in_box(lon: Column, lat: Column) -> Column:
-    return (
-        lon.isNotNull()
-        & lat.isNotNull()
-        & ~F.isnan(lon)
-        & ~F.isnan(lat)
-        & lon.between(BOX_MIN_LON, BOX_MAX_LON)
-        & (lat > BOX_MIN_LAT)
-        & (lat < BOX_MAX_LAT)
-    )
+    """Closed on longitude, open on latitude.
+
+    NULL fails every comparison, and Spark orders NaN above all numbers, so
+    NaN fails the upper bounds; no separate tests are needed.
+    """
+    return (lon >= BOX_MIN_LON) & (lon <= BOX_MAX_LON) & (lat > BOX_MIN_LAT) & (lat < BOX_MAX_LAT)
 
 
 def locate(events: DataFrame, keep: Sequence[str] = ("sessionid",)) -> DataFrame:
-    """In-box events with parsed ``lon``, ``lat`` and their geohash ``cell``."""
-    parsed = events.select(*keep, java_double(F.col("long")).alias("lon"), java_double(F.col("lat")).alias("lat"))
+    """In-box events with parsed ``lon``, ``lat`` and their geohash ``cell``.
+
+    The point is parsed once and produced through a one-row ``inline``, so the
+    box filter tests the parsed values instead of Spark copying the parse
+    into the filter once per comparison.
+    """
+    point = F.struct(java_double(F.col("long")).alias("lon"), java_double(F.col("lat")).alias("lat"))
+    parsed = events.select(*keep, F.inline(F.array(point)))
     boxed = parsed.where(in_box(F.col("lon"), F.col("lat")))
-    return with_geohash(boxed, "lon", "lat", "cell", CELL_PRECISION)
+    located = with_geohash(boxed, "lon", "lat", "cell", CELL_PRECISION)
+    # Every row here has a point, so the cell is never NULL.  Saying so keeps
+    # the optimizer from inferring a NULL filter on the cell and copying the
+    # whole cell expression into it below the projections.
+    return located.withColumn("cell", F.coalesce(F.col("cell"), F.lit("")))
 
 
 def response_areas(body: Column) -> Column:
@@ -116,8 +122,7 @@ def business_area_report(located_events: DataFrame, cell_areas: DataFrame) -> Da
         F.sum(qualifying_win_price()).alias("win_price"),
         F.sum(qualifying_payment()).alias("payment"),
     )
-    lookup = broadcast_if_bounded(cell_areas.select("cell", "areas"))
-    spread = per_cell.join(lookup, "cell", "inner").select(
+    spread = per_cell.join(cell_areas.select("cell", "areas"), "cell", "inner").select(
         F.explode(F.array_distinct("areas")).alias("area"), *COUNT_MEASURES, "win_price", "payment"
     )
     return spread.groupBy("area").agg(

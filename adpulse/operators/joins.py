@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_bounded(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, row_bound: int | None = None
+) -> DataFrame:
     """Mark ``df`` for a broadcast join only if it has at most ``max_rows`` rows.
 
-    The row count is checked with a bounded scan (``limit(max_rows + 1)``), so
-    a lookup that unexpectedly grows falls back to a shuffle join instead of
-    overwhelming the driver and executors.
+    ``row_bound`` is a known upper bound of ``df``'s rows, such as the row
+    count of the table it was derived from (Parquet answers that from file
+    footers).  Without it the rows are counted with a bounded scan
+    (``limit(max_rows + 1)``).  A lookup that grows past the limit is left to
+    a shuffle join instead of being shipped to every task.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows = row_bound if row_bound is not None else df.limit(max_rows + 1).count()
+    if rows <= max_rows:
         return F.broadcast(df)
     return df

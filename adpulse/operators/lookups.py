@@ -2,7 +2,9 @@
 
 Both arrive as text, one line per row in a ``value`` column (what
 ``spark.read.text`` yields).  They are small and shared by the whole data
-set, so joins against them broadcast after a size check.
+set; the jobs mark them for broadcast joins after a size check
+(:func:`adpulse.operators.joins.broadcast_if_bounded`), and the operators
+here join them as given.
 """
 
 from __future__ import annotations
@@ -11,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import not_blank, split_ascii_whitespace
-from adpulse.operators.joins import broadcast_if_bounded
 
 # Name given to an app whose logged name is blank and whose id is not in the dictionary.
 UNKNOWN_APP = "未知软件"
@@ -42,9 +43,7 @@ def load_stop_words(lines: DataFrame) -> DataFrame:
 
 def resolve_app_name(events: DataFrame, dictionary: DataFrame, fallback: str = UNKNOWN_APP) -> DataFrame:
     """Replace blank ``appname`` values by the dictionary name, else ``fallback``."""
-    lookup = broadcast_if_bounded(
-        dictionary.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_appname"))
-    )
+    lookup = dictionary.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_appname"))
     joined = events.join(lookup, events["appid"] == lookup["_dict_appid"], "left")
     name = F.when(not_blank(F.col("appname")), F.col("appname")).otherwise(
         F.coalesce(F.col("_dict_appname"), F.lit(fallback))
@@ -73,5 +72,4 @@ def unknown_apps(events: DataFrame, dictionary: DataFrame) -> DataFrame:
             F.count_if(~not_blank(F.col("appname"))).alias("blank_names"),
         )
     )
-    known = broadcast_if_bounded(dictionary.select("appid"))
-    return per_app.join(known, "appid", "left_anti")
+    return per_app.join(dictionary.select("appid"), "appid", "left_anti")

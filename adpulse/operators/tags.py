@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import not_blank
-from adpulse.operators.joins import broadcast_if_bounded
 from adpulse.operators.reports import label_code
 
 # Tag for an app whose name is blank and which the dictionary does not know.
@@ -88,10 +87,8 @@ def carrier_tag() -> Column:
 
 
 def with_dictionary_name(events: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Attach ``_dict_appname`` (the dictionary name of ``appid``) by a broadcast lookup."""
-    lookup = broadcast_if_bounded(
-        dictionary.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_appname"))
-    )
+    """Attach ``_dict_appname``, the dictionary name of ``appid``."""
+    lookup = dictionary.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_appname"))
     return events.join(lookup, events["appid"] == lookup["_dict_appid"], "left").drop("_dict_appid")
 
 
@@ -141,7 +138,7 @@ def keyword_tags(events: DataFrame, keys: Sequence[str], stop_words: DataFrame,
     only those pieces instead.
     """
     how = {"drop": "left_anti", "keep": "left_semi"}[stop_mode]
-    words = broadcast_if_bounded(stop_words.select(F.col("word").alias("piece")))
+    words = stop_words.select(F.col("word").alias("piece"))
     kept = keyword_pieces(events, keys).join(words, "piece", how)
     return kept.select(*keys, F.concat(F.lit("K"), F.col("piece")).alias("tag"), F.lit(1).cast("long").alias("weight"))
 
@@ -150,12 +147,11 @@ def area_tags(located: DataFrame, keys: Sequence[str], cell_areas: DataFrame) ->
     """One tag per distinct business-area name of each located event's cell.
 
     ``located`` carries a ``cell`` column (see :mod:`adpulse.operators.geo`);
-    ``cell_areas`` maps cells to name arrays.  The lookup is broadcast when it
-    is small enough and shuffled otherwise, where adaptive execution splits
-    cells that hold many events.
+    ``cell_areas`` maps cells to name arrays.  A small lookup is broadcast
+    (see :mod:`adpulse.plans.inputs`); a large one is joined with a shuffle,
+    where adaptive execution splits cells that hold many events.
     """
-    lookup = broadcast_if_bounded(cell_areas.select("cell", "areas"))
-    joined = located.select(*keys, "cell").join(lookup, "cell", "inner")
+    joined = located.select(*keys, "cell").join(cell_areas.select("cell", "areas"), "cell", "inner")
     return joined.select(
         *keys, F.explode(F.array_distinct("areas")).alias("tag"), F.lit(1).cast("long").alias("weight")
     )

@@ -1,10 +1,17 @@
-"""Inputs shared by several jobs, read from a data folder."""
+"""Inputs shared by several jobs, read from a data folder.
+
+Lookups (app dictionary, stop words, cell areas) are marked for broadcast
+joins when the tables they come from are small: a lookup never has more rows
+than its sources, and Parquet row counts come from file footers, so the
+check costs no scan.  Larger lookups are joined with a shuffle.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators.geo import area_lookup, flatten_geocoder_responses
+from adpulse.operators.joins import broadcast_if_bounded
 from adpulse.operators.lookups import load_app_dictionary, load_stop_words
 from adpulse.sources.tables import read_table
 
@@ -14,11 +21,13 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_app_dictionary(read_table(spark, data_dir, "app_dictionary"))
+    lines = read_table(spark, data_dir, "app_dictionary")
+    return broadcast_if_bounded(load_app_dictionary(lines), row_bound=lines.count())
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_stop_words(read_table(spark, data_dir, "stop_words"))
+    lines = read_table(spark, data_dir, "stop_words")
+    return broadcast_if_bounded(load_stop_words(lines), row_bound=lines.count())
 
 
 def area_cache(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +40,7 @@ def geocoder_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business-area names per cell: cache entries first, stored answers for the rest."""
-    return area_lookup(area_cache(spark, data_dir), geocoder_answers(spark, data_dir))
+    cache = area_cache(spark, data_dir)
+    responses = read_table(spark, data_dir, "geo_responses")
+    lookup = area_lookup(cache, flatten_geocoder_responses(responses))
+    return broadcast_if_bounded(lookup, row_bound=cache.count() + responses.count())

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import reports as R
-from adpulse.operators.lookups import load_app_dictionary
+from adpulse.plans import inputs
 from adpulse.sources.tables import read_table
 
 
@@ -18,7 +18,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_app_dictionary(read_table(spark, data_dir, "app_dictionary"))
+    return inputs.dictionary(spark, data_dir)
 
 
 def report_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import tags as T
 from adpulse.operators.geo import locate
-from adpulse.operators.joins import broadcast_if_bounded
 from adpulse.plans import inputs
 from adpulse.plans.geo import REFRESHED_AREA_CACHE_SQL, located_sql
 from adpulse.plans.reports import APP_DICTIONARY_SQL, not_blank_sql
@@ -91,7 +90,7 @@ def top_keywords(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
             )
         ).alias("keyword")
     )
-    words = broadcast_if_bounded(inputs.stop_words(spark, data_dir).select(F.col("word").alias("keyword")))
+    words = inputs.stop_words(spark, data_dir).select(F.col("word").alias("keyword"))
     counts = pieces.join(words, "keyword", "left_anti").groupBy("keyword").agg(F.count("*").alias("events"))
     order = [F.col("events").desc(), F.col("keyword").asc()]
     top = counts.orderBy(*order).limit(k)
