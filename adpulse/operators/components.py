@@ -46,23 +46,19 @@ def _large_star(e: DataFrame) -> DataFrame:
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
     low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
-    return (
-        both.where(F.col("v") > F.col("u"))
-        .join(low, "u")
-        .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
-        .distinct()
-    )
+    # Repeated pairs are harmless to the small-star step that follows (a
+    # minimum and a join), which removes them from its own output.
+    return both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     low = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    leaves = (
-        e.join(low, "hi")
-        .where(F.col("lo") != F.col("m"))
-        .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    # Each edge (hi, lo) becomes (lo, m), linking the smaller neighbour to the
+    # minimum; the edge whose lo is the minimum becomes (hi, m) itself.
+    linked = e.join(low, "hi").select(
+        F.when(F.col("lo") != F.col("m"), F.col("lo")).otherwise(F.col("hi")).alias("hi"), F.col("m").alias("lo")
     )
-    centre = low.select("hi", F.col("m").alias("lo"))
-    return leaves.unionByName(centre).distinct()
+    return linked.distinct()
 
 
 def _is_star_forest(e: DataFrame) -> bool:
@@ -78,13 +74,11 @@ def star_edges(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds:
     """Edges ``(hi, lo)`` linking every non-minimal vertex to its component minimum."""
     spark = edges.sparkSession
     shared_dir(spark)
-    e = _normalize(edges, src, dst).checkpoint()
+    e = _normalize(edges, src, dst)
     for _ in range(max_rounds):
+        e = _small_star(_large_star(e)).checkpoint()
         if _is_star_forest(e):
             return e
-        e = _small_star(_large_star(e)).checkpoint()
-    if _is_star_forest(e):
-        return e
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
