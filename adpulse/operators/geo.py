@@ -9,7 +9,7 @@ reverse-geocoder answers for cells that events need.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,3 +141,34 @@ def area_lookup(cache: DataFrame, answers: DataFrame) -> DataFrame:
     kept = non_empty_entries(cache.select("cell", "areas"))
     fresh = non_empty_entries(answers.select("cell", "areas")).join(kept.select("cell"), "cell", "left_anti")
     return kept.unionByName(fresh)
+
+
+def missing_cells(located: DataFrame, cache: DataFrame) -> DataFrame:
+    """Distinct needed cells without a non-empty cache entry."""
+    kept = non_empty_entries(cache.select("cell", "areas")).select("cell")
+    return located.select("cell").distinct().join(kept, "cell", "left_anti")
+
+
+def fetch_answers(cells: DataFrame, fetch: Callable[[str], str | None]) -> DataFrame:
+    """``(cell, body)`` answers of a reverse geocoder for each cell, asked once per cell.
+
+    ``fetch`` maps a cell to the response text (or ``None``); it runs inside
+    the tasks over Arrow batches of distinct cells, so each executor keeps its
+    own connections and no cell is requested twice.
+    """
+
+    def ask(batches):
+        import pandas as pd
+
+        for batch in batches:
+            yield pd.DataFrame({"cell": batch["cell"], "body": [fetch(c) for c in batch["cell"]]})
+
+    return cells.select("cell").mapInPandas(ask, "cell string, body string")
+
+
+def geocode_missing_cells(
+    located: DataFrame, cache: DataFrame, fetch: Callable[[str], str | None]
+) -> DataFrame:
+    """New cache entries for needed cells the cache lacks: the non-empty answers only."""
+    answers = fetch_answers(missing_cells(located, cache), fetch)
+    return non_empty_entries(flatten_geocoder_responses(answers))

@@ -143,3 +143,40 @@ def top_apps_by_spend(events: DataFrame, dictionary: DataFrame, k: int = 10) ->
         "dsp_ad_consume",
         "dsp_ad_cost",
     )
+
+
+def area_rollup_report(events: DataFrame) -> DataFrame:
+    """Funnel per city, per province and in total, from one scan.
+
+    ``level`` is 0 for a city row, 1 for a province subtotal (city NULL) and
+    3 for the grand total, so a subtotal is never confused with a city whose
+    name is NULL.
+    """
+    rolled = events.select(*AREA_KEYS, *FUNNEL_INPUTS).rollup(*AREA_KEYS).agg(
+        *funnel_aggregates(), F.grouping_id().cast("int").alias("level")
+    )
+    return rolled.select(*AREA_KEYS, "level", *MEASURES)
+
+
+def request_hour() -> Column:
+    """Hour of ``requestdate`` as ``YYYY-MM-DD HH`` (its first 13 characters)."""
+    return F.substring(F.col("requestdate"), 1, 13)
+
+
+def hourly_report(events: DataFrame) -> DataFrame:
+    return sum_measures(events.select(request_hour().alias("hour"), *FUNNEL_INPUTS), ["hour"])
+
+
+def resent_events(events: DataFrame) -> DataFrame:
+    """Sessions logged more than once: all copies, and how many differ from each other.
+
+    Rows are first grouped on all their columns (exact, no hashing), then per
+    session; each step is a partial aggregation, so a session id repeated many
+    times never gathers its rows in one place.
+    """
+    columns = events.columns
+    versions = events.groupBy(*columns).agg(F.count("*").alias("n"))
+    per_session = versions.groupBy("sessionid").agg(
+        F.sum("n").cast("long").alias("copies"), F.count("*").alias("versions")
+    )
+    return per_session.where(F.col("copies") > 1)

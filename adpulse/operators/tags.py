@@ -18,7 +18,7 @@ together; keywords and areas are generated separately and unioned.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -166,10 +166,15 @@ def event_tags(
     cell_areas: DataFrame | None,
     app_fallback: str = "dictionary",
     stop_mode: str = "drop",
+    extra_families: Sequence[Column | Callable[[DataFrame], DataFrame]] = (),
 ) -> DataFrame:
     """All tags of every event as ``(*keys, tag, weight)`` rows, repeats kept.
 
     ``located``/``cell_areas`` give the area family; pass ``None`` to skip it.
+    ``extra_families`` adds families of one's own: a string ``Column`` (one
+    tag per event, NULL for none) joins the single-valued families in the
+    same projection; a function from the events to ``(*keys, tag, weight)``
+    rows is unioned as it is.
     """
     if app_fallback == "dictionary":
         base = with_dictionary_name(events, dictionary)
@@ -179,13 +184,16 @@ def event_tags(
         app = app_tag_constant_fallback()
     else:
         raise ValueError("app_fallback must be 'dictionary' or 'constant'")
+    extra_columns = [f for f in extra_families if isinstance(f, Column)]
+    extra_tables = [f for f in extra_families if not isinstance(f, Column)]
     single = F.array_compact(
-        F.array(ad_type_tag(), ad_name_tag(), channel_tag(), app, os_tag(), network_tag(), carrier_tag())
+        F.array(ad_type_tag(), ad_name_tag(), channel_tag(), app, os_tag(), network_tag(), carrier_tag(), *extra_columns)
     )
     fixed = base.select(*keys, F.explode(single).alias("tag"), F.lit(1).cast("long").alias("weight"))
     parts = [fixed, keyword_tags(events, keys, stop_words, stop_mode)]
     if located is not None and cell_areas is not None:
         parts.append(area_tags(located, keys, cell_areas))
+    parts += [family(events).select(*keys, "tag", F.col("weight").cast("long")) for family in extra_tables]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -38,6 +38,21 @@ def refresh_area_cache(spark: SparkSession, data_dir: str, target: str | None =
     return spark.read.parquet(target)
 
 
+def geocode_missing_cells(
+    spark: SparkSession, data_dir: str, fetch, target: str | None = None
+) -> DataFrame:
+    """Ask a reverse geocoder (``fetch``: cell -> response text) for cells the cache lacks.
+
+    Only the non-empty answers are stored, at ``target`` (a new folder under
+    the shared folder by default), and returned as read back.
+    """
+    located = G.locate(inputs.events(spark, data_dir), [])
+    answers = G.geocode_missing_cells(located, inputs.area_cache(spark, data_dir), fetch)
+    target = target or fresh_path(spark, "geocoded_cells")
+    answers.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def geo_cell_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     located = G.locate(inputs.events(spark, data_dir), [])
     return G.cell_demand(located, inputs.area_cache(spark, data_dir), inputs.geocoder_answers(spark, data_dir))

@@ -97,6 +97,21 @@ def top_apps_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return R.top_apps_by_spend(_events(spark, data_dir), _dictionary(spark, data_dir), k)
 
 
+def report_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel per city with province subtotals and the grand total."""
+    return R.area_rollup_report(_events(spark, data_dir))
+
+
+def report_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel per hour of the request time."""
+    return R.hourly_report(_events(spark, data_dir))
+
+
+def resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that occur more than once in the log, with their copies and versions."""
+    return R.resent_events(_events(spark, data_dir))
+
+
 # --- The same results in SQL ---------------------------------------------------
 
 # The nine funnel columns.
@@ -230,3 +245,15 @@ SELECT CAST(row_number() OVER (ORDER BY dsp_ad_consume DESC, appname) AS INTEGER
 FROM ({RESOLVED_APP_FUNNEL_SQL})
 ORDER BY rank LIMIT 10
 """
+
+AREA_ROLLUP_FUNNEL_SQL = f"""
+SELECT provincename, cityname, CAST(grouping(provincename, cityname) AS INTEGER) AS level, {FUNNEL_COLUMNS_SQL}
+FROM ad_events GROUP BY ROLLUP (provincename, cityname)
+"""
+
+HOURLY_FUNNEL_SQL = f"SELECT substr(requestdate, 1, 13) AS hour, {FUNNEL_COLUMNS_SQL} FROM ad_events GROUP BY 1"
+
+RESENT_EVENTS_SQL = """
+SELECT sessionid, count(*) AS copies, count(DISTINCT e) AS versions
+FROM ad_events e GROUP BY sessionid HAVING count(*) > 1
+"""

@@ -86,3 +86,33 @@ def test_cell_demand_flags(spark):
     got = {r.cell: (r.events, r.cached, r.answered) for r in G.cell_demand(located, cache, answers).collect()}
     assert got == {"a": (2, True, False), "b": (1, False, True)}
     assert G.cell_demand(located, cache, answers).where(F.col("cached").isNull()).count() == 0
+
+
+def test_geocode_missing_cells_asks_each_missing_cell_once(spark):
+    events = event_rows(spark, [{"long": "116.4", "lat": "39.9"}] * 3 + [{"long": "121.47", "lat": "31.23"}])
+    cache = spark.createDataFrame([("wtw3sj5z", ["Bund"])], "cell string, areas array<string>")
+    ok = '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"Wangfujing"}]}}}'
+
+    # a made-up answer in place of a live service
+    def fetch(cell):
+        return ok if cell == "wx4fbxxf" else None
+
+    got = {r.cell: r.areas for r in G.geocode_missing_cells(G.locate(events), cache, fetch).collect()}
+    assert got == {"wx4fbxxf": ["Wangfujing"]}
+    assert G.missing_cells(G.locate(events), cache).count() == 1
+
+
+def test_extra_tag_families(spark):
+    from adpulse.operators.lookups import load_app_dictionary, load_stop_words
+    from adpulse.operators.tags import event_tags
+
+    from .helpers import lines
+
+    events = event_rows(spark, [{"sessionid": "e", "provincename": "P"}])
+    extra = [F.concat(F.lit("PR"), F.col("provincename")), lambda df: df.select("sessionid", F.lit("X").alias("tag"), F.lit(2).alias("weight"))]
+    rows = event_tags(
+        events, ["sessionid"], load_app_dictionary(lines(spark, [])), load_stop_words(lines(spark, [])), None, None,
+        extra_families=extra,
+    ).collect()
+    got = {r.tag: r.weight for r in rows}
+    assert got["PRP"] == 1 and got["X"] == 2
