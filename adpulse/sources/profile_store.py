@@ -3,8 +3,9 @@
 Layout: ``<path>/day=YYYYMMDD/*.parquet`` with columns ``user_id`` and
 ``tags``.  One row per (user, day).  An upsert of a day merges the day's old
 rows with the new ones (new rows win per user, old users not in the new
-rows stay), stages the merged day under ``<path>/_staging`` and then
-overwrites just that day's partition.  Other days are never rewritten.
+rows stay), stages the merged day in a new folder under the shared
+checkpoint folder and then overwrites just that day's partition.  Other
+days are never rewritten.
 
 The staging copy makes the overwrite safe to read from the same table; the
 swap itself is not atomic, so one writer per store is assumed.
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from adpulse.session import fresh_path
+
 STORE_SCHEMA = StructType(
     [
         StructField("user_id", StringType(), True),
@@ -49,8 +52,8 @@ class ProfileStore:
         new = new_rows.select("user_id", "tags")
         old = self.read_day(day).select("user_id", "tags")
         merged = old.join(new, "user_id", "left_anti").unionByName(new)
-        staging = f"{self.path}/_staging/day={day}"
-        merged.write.mode("overwrite").parquet(staging)
+        staging = fresh_path(self.spark, "profile_staging")
+        merged.write.mode("errorifexists").parquet(staging)
         staged = self.spark.read.parquet(staging).withColumn("day", F.lit(day))
         (
             staged.write.mode("overwrite")
