@@ -30,8 +30,11 @@ def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.identity_vertices(inputs.events(spark, data_dir))
 
 
-def _components(events: DataFrame) -> DataFrame:
-    return connected_components(I.identity_edges(events), src="src", dst="dst")
+def _components(events: DataFrame, reuse: bool = False) -> DataFrame:
+    comps = connected_components(I.identity_edges(events), src="src", dst="dst")
+    # Jobs that read the labels twice keep them in the checkpoint folder
+    # instead of deriving the identity graph from the events again.
+    return comps.checkpoint() if reuse else comps
 
 
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +49,7 @@ def identity_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     a placeholder id seen in millions of events is one row in the join.
     """
     events = inputs.events(spark, data_dir)
-    comps = _components(events)
+    comps = _components(events, reuse=True)
     ids = comps.groupBy("component").agg(F.count("*").alias("ids"))
     first = (
         I.identified_events(events)
@@ -70,7 +73,7 @@ def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     events = I.identified_events(inputs.events(spark, data_dir)).withColumn(
         "first_id", F.get(I.all_ids(), 0)
     )
-    comps = _components(inputs.events(spark, data_dir))
+    comps = _components(inputs.events(spark, data_dir), reuse=True)
     tags = event_tags(
         events,
         ["first_id"],
