@@ -31,16 +31,27 @@ CELL_PRECISION = 8
 RESPONSE_SCHEMA = "status string, regeocode struct<addressComponent: struct<businessAreas: array<string>>>"
 
 
-def in_box(lon: Column, lat: Column) -> Column:
+def in_box(
+    lon: Column,
+    lat: Column,
+    min_lon: float = BOX_MIN_LON,
+    max_lon: float = BOX_MAX_LON,
+    min_lat: float = BOX_MIN_LAT,
+    max_lat: float = BOX_MAX_LAT,
+) -> Column:
     """Closed on longitude, open on latitude.
 
     NULL fails every comparison, and Spark orders NaN above all numbers, so
     NaN fails the upper bounds; no separate tests are needed.
     """
-    return (lon >= BOX_MIN_LON) & (lon <= BOX_MAX_LON) & (lat > BOX_MIN_LAT) & (lat < BOX_MAX_LAT)
+    return (lon >= min_lon) & (lon <= max_lon) & (lat > min_lat) & (lat < max_lat)
 
 
-def locate(events: DataFrame, keep: Sequence[str] = ("sessionid",)) -> DataFrame:
+def locate(
+    events: DataFrame,
+    keep: Sequence[str] = ("sessionid",),
+    box: tuple[float, float, float, float] = (BOX_MIN_LON, BOX_MAX_LON, BOX_MIN_LAT, BOX_MAX_LAT),
+) -> DataFrame:
     """In-box events with parsed ``lon``, ``lat`` and their geohash ``cell``.
 
     The point is parsed once and produced through a one-row ``inline``, so the
@@ -49,7 +60,7 @@ def locate(events: DataFrame, keep: Sequence[str] = ("sessionid",)) -> DataFrame
     """
     point = F.struct(java_double(F.col("long")).alias("lon"), java_double(F.col("lat")).alias("lat"))
     parsed = events.select(*keep, F.inline(F.array(point)))
-    boxed = parsed.where(in_box(F.col("lon"), F.col("lat")))
+    boxed = parsed.where(in_box(F.col("lon"), F.col("lat"), *box))
     located = with_geohash(boxed, "lon", "lat", "cell", CELL_PRECISION)
     # Every row here has a point, so the cell is never NULL.  Saying so keeps
     # the optimizer from inferring a NULL filter on the cell and copying the

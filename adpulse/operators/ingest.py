@@ -77,3 +77,17 @@ def field_errors(lines: DataFrame) -> DataFrame:
     return wide.unpivot([], names, "column_name", "bad_values").select(
         "column_name", F.col("bad_values").cast("long").alias("bad_values")
     )
+
+
+def coerce_numeric_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Convert the named string columns to ``int`` or ``double`` with the log's rules.
+
+    Text that is not a number (see :mod:`adpulse.functions.numbers`) becomes 0;
+    other columns pass through unchanged.
+    """
+    parsers = {"int": (java_int, F.lit(0)), "double": (java_double, F.lit(0.0))}
+    converted = {}
+    for name, kind in types.items():
+        parse, zero = parsers[kind]
+        converted[name] = F.coalesce(parse(F.col(name).cast("string")), zero)
+    return df.withColumns(converted)

@@ -131,15 +131,22 @@ def keyword_pieces(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pieces.where(F.length("piece").between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH))
 
 
+def filter_stop_words(pieces: DataFrame, stop_words: DataFrame, stop_mode: str = "drop", column: str = "piece") -> DataFrame:
+    """Drop pieces on the stop list (``'drop'``) or keep only them (``'keep'``).
+
+    Words compare exactly: case-sensitive, untrimmed.
+    """
+    how = {"drop": "left_anti", "keep": "left_semi"}[stop_mode]
+    return pieces.join(stop_words.select(F.col("word").alias(column)), column, how)
+
+
 def keyword_tags(events: DataFrame, keys: Sequence[str], stop_words: DataFrame, stop_mode: str = "drop") -> DataFrame:
     """``K`` + piece for qualifying pieces.
 
     ``stop_mode='drop'`` removes pieces on the stop list; ``'keep'`` keeps
     only those pieces instead.
     """
-    how = {"drop": "left_anti", "keep": "left_semi"}[stop_mode]
-    words = stop_words.select(F.col("word").alias("piece"))
-    kept = keyword_pieces(events, keys).join(words, "piece", how)
+    kept = filter_stop_words(keyword_pieces(events, keys), stop_words, stop_mode)
     return kept.select(*keys, F.concat(F.lit("K"), F.col("piece")).alias("tag"), F.lit(1).cast("long").alias("weight"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import ingest as G
+from adpulse.plans.geo import java_double_sql
 from adpulse.schema import LOG_FIELDS, NUMERIC_FIELDS
 from adpulse.session import fresh_path
 from adpulse.sources.sinks import write_parquet
@@ -60,3 +61,19 @@ def _field_error_sql(name: str, kind: str, position: int) -> str:
 _POSITIONS = {name: i for i, (name, _) in enumerate(LOG_FIELDS)}
 
 INGEST_FIELD_ERRORS_SQL = "\nUNION ALL\n".join(_field_error_sql(n, k, _POSITIONS[n]) for n, k in NUMERIC_FIELDS)
+
+
+def _typed_field_sql(name: str, kind: str, position: int) -> str:
+    f = f"f[{position + 1}]"
+    if kind == "int":
+        return f"CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN coalesce(TRY_CAST({f} AS INTEGER), 0) ELSE 0 END AS {name}"
+    if kind == "double":
+        return f"coalesce({java_double_sql(f)}, 0.0) AS {name}"
+    return f"{f} AS {name}"
+
+
+INGESTED_EVENTS_SQL = (
+    "SELECT "
+    + ",\n       ".join(_typed_field_sql(n, k, i) for i, (n, k) in enumerate(LOG_FIELDS))
+    + f"\nFROM (SELECT string_split(value, ',') AS f FROM adlog_lines WHERE {_KEPT_SQL})"
+)

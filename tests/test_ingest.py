@@ -63,3 +63,12 @@ def test_text_fields_round_trip(spark):
     row = ingest_lines(lines(spark, [",".join(values)])).first()
     again = ",".join(str(row[n]) for n, _ in LOG_FIELDS)
     assert ingest_lines(lines(spark, [again])).first() == row
+
+
+def test_coerce_numeric_columns(spark):
+    from adpulse.operators.ingest import coerce_numeric_columns
+
+    df = spark.createDataFrame([("7", " 1", "1d", "x"), (None, "+2", "NaN", "a")], "a string, b string, c string, d string")
+    got = [tuple(r) for r in coerce_numeric_columns(df, {"a": "int", "b": "int", "c": "double"}).collect()]
+    assert got[0] == (7, 0, 1.0, "x")
+    assert got[1][:2] == (0, 2) and math.isnan(got[1][2]) and got[1][3] == "a"

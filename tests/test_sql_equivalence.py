@@ -63,6 +63,7 @@ PAIRS = [
     (audience.unknown_apps, audience.UNKNOWN_APPS_SQL),
     (audience.reach_by_area, audience.REACH_BY_AREA_SQL),
     (audience.daily_active_users, audience.DAILY_ACTIVE_USERS_SQL),
+    (ingest.ingest_log, ingest.INGESTED_EVENTS_SQL),
     (ingest.log_line_rejects, ingest.LOG_LINE_REJECTS_SQL),
     (ingest.ingest_field_errors, ingest.INGEST_FIELD_ERRORS_SQL),
     (sinks.area_counts_json, reports.AREA_COUNTS_SQL),
