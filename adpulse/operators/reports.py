@@ -180,3 +180,38 @@ def resent_events(events: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("copies"), F.count("*").alias("versions")
     )
     return per_session.where(F.col("copies") > 1)
+
+
+# Dimensions of the daily report pack and the columns that key them.
+REPORT_DIMENSIONS = [
+    ("area", "provincename", "cityname"),
+    ("carrier", "ispname", None),
+    ("network", "networkmannername", None),
+    ("device_type", "devicetype", None),
+    ("os", "client", None),
+    ("app", "appname", None),
+    ("channel", "adplatformproviderid", None),
+]
+
+
+def all_dimensions_report(events: DataFrame) -> DataFrame:
+    """The funnel by every report dimension from one scan.
+
+    Each event becomes one row per dimension, ``(dimension, key1, key2)``
+    with codes written as text, and one aggregation sums them all; this reads
+    the events once instead of once per report.  Rows match the single
+    reports: area by province and city, the others by their raw value.
+    """
+    keys = sorted({c for _, k1, k2 in REPORT_DIMENSIONS for c in (k1, k2) if c})
+    per_dimension = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("dimension"),
+                F.col(k1).cast("string").alias("key1"),
+                (F.col(k2).cast("string") if k2 else F.lit(None).cast("string")).alias("key2"),
+            )
+            for name, k1, k2 in REPORT_DIMENSIONS
+        ]
+    )
+    expanded = events.select(*keys, *FUNNEL_INPUTS).select(F.inline(per_dimension), *FUNNEL_INPUTS)
+    return sum_measures(expanded, ["dimension", "key1", "key2"])

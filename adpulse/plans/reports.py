@@ -112,6 +112,11 @@ def resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.resent_events(_events(spark, data_dir))
 
 
+def report_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel by area, carrier, network, device type, OS, app and channel in one pass."""
+    return R.all_dimensions_report(_events(spark, data_dir))
+
+
 # --- The same results in SQL ---------------------------------------------------
 
 # The nine funnel columns.
@@ -257,3 +262,11 @@ RESENT_EVENTS_SQL = """
 SELECT sessionid, count(*) AS copies, count(DISTINCT e) AS versions
 FROM ad_events e GROUP BY sessionid HAVING count(*) > 1
 """
+
+ALL_DIMENSIONS_FUNNEL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dimension, CAST({k1} AS VARCHAR) AS key1, "
+    + (f"CAST({k2} AS VARCHAR)" if k2 else "CAST(NULL AS VARCHAR)")
+    + f" AS key2, {FUNNEL_COLUMNS_SQL} FROM ad_events GROUP BY {k1}"
+    + (f", {k2}" if k2 else "")
+    for name, k1, k2 in R.REPORT_DIMENSIONS
+)

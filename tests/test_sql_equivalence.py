@@ -73,6 +73,7 @@ PAIRS = [
     (reports.report_area_rollup, reports.AREA_ROLLUP_FUNNEL_SQL),
     (reports.report_hourly, reports.HOURLY_FUNNEL_SQL),
     (reports.resent_events, reports.RESENT_EVENTS_SQL),
+    (reports.report_all_dimensions, reports.ALL_DIMENSIONS_FUNNEL_SQL),
 ]
 
 
