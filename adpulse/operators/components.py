@@ -35,9 +35,8 @@ DEFAULT_MAX_ROUNDS = 100
 
 
 def _normalize(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
-    )
+    """Distinct ``(hi, lo)`` pairs with ``lo <= hi``; self loops stay so their vertex is known."""
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     return e.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
 
 
@@ -70,11 +69,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return broken.isEmpty()
 
 
-def star_edges(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """Edges ``(hi, lo)`` linking every non-minimal vertex to its component minimum."""
-    spark = edges.sparkSession
-    shared_dir(spark)
-    e = _normalize(edges, src, dst)
+def _rounds(e: DataFrame, max_rounds: int) -> DataFrame:
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint()
         if _is_star_forest(e):
@@ -82,6 +77,13 @@ def star_edges(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds:
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
+def star_edges(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+    """Edges ``(hi, lo)`` linking every non-minimal vertex to its component minimum."""
+    shared_dir(edges.sparkSession)
+    base = _normalize(edges, src, dst).checkpoint()
+    return _rounds(base.where(F.col("hi") != F.col("lo")), max_rounds)
+
+
 def connected_components(
     edges: DataFrame,
     vertices: DataFrame | None = None,
@@ -93,12 +95,16 @@ def connected_components(
     """``(vertex_id, component)`` for every vertex of ``vertices`` and of the edges.
 
     Repeated edges, both directions and self loops change nothing; a vertex
-    without edges labels itself.  Any orderable id type works.
+    without edges labels itself.  Any orderable id type works.  The edges are
+    read once: they are normalised and checkpointed, and both the vertex list
+    and the first round start from that copy.
     """
-    ends = edges.select(F.col(src).alias("v")).unionByName(edges.select(F.col(dst).alias("v")))
+    shared_dir(edges.sparkSession)
+    base = _normalize(edges, src, dst).checkpoint()
+    ends = base.select(F.col("hi").alias("v")).unionByName(base.select(F.col("lo").alias("v")))
     if vertices is not None:
-        ends = ends.unionByName(vertices.select(F.col(vertex).alias("v")))
-    all_vertices = ends.where(F.col("v").isNotNull()).distinct()
-    stars = star_edges(edges, src, dst, max_rounds)
+        ends = ends.unionByName(vertices.select(F.col(vertex).alias("v")).where(F.col("v").isNotNull()))
+    all_vertices = ends.distinct()
+    stars = _rounds(base.where(F.col("hi") != F.col("lo")), max_rounds)
     labelled = all_vertices.join(stars, all_vertices["v"] == stars["hi"], "left")
     return labelled.select(F.col("v").alias("vertex_id"), F.coalesce(F.col("lo"), F.col("v")).alias("component"))
