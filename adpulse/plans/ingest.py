@@ -9,7 +9,7 @@ from adpulse.plans.geo import java_double_sql
 from adpulse.schema import LOG_FIELDS, NUMERIC_FIELDS
 from adpulse.session import fresh_path
 from adpulse.sources.sinks import write_parquet
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_table, read_text_lines
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +23,19 @@ def ingest_log(spark: SparkSession, data_dir: str, target: str | None = None) ->
     return spark.read.parquet(target)
 
 
+def ingest_text_files(spark: SparkSession, paths: str | list[str], target: str, quarantine: str | None = None) -> DataFrame:
+    """Ingest comma-separated log files: typed rows to ``target``, dropped lines to ``quarantine``.
+
+    Lines are read as plain text (no CSV quoting or header rules). Both
+    outputs are map-only; the text is scanned once per output.
+    """
+    lines = read_text_lines(spark, paths)
+    write_parquet(G.ingest_lines(lines), target)
+    if quarantine is not None:
+        write_parquet(G.rejected_lines(lines), quarantine)
+    return spark.read.parquet(target)
+
+
 def log_line_rejects(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Write the lines ingest drops to a quarantine folder and return them."""
     quarantine = quarantine or fresh_path(spark, "log_quarantine")

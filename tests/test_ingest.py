@@ -72,3 +72,20 @@ def test_coerce_numeric_columns(spark):
     got = [tuple(r) for r in coerce_numeric_columns(df, {"a": "int", "b": "int", "c": "double"}).collect()]
     assert got[0] == (7, 0, 1.0, "x")
     assert got[1][:2] == (0, 2) and math.isnan(got[1][2]) and got[1][3] == "a"
+
+
+def test_ingest_text_files(spark, scratch):
+    import os
+
+    from adpulse.plans.ingest import ingest_text_files
+
+    folder = os.path.join(scratch, "logs")
+    os.makedirs(folder)
+    good = ",".join(["s1"] + ["7" if k == "int" else "" for _, k in LOG_FIELDS[1:]])
+    with open(os.path.join(folder, "a.log"), "w", encoding="utf-8") as fh:
+        fh.write(good + "\n" + "too,short\n" + "\n")
+    out = ingest_text_files(spark, folder, os.path.join(scratch, "typed"), os.path.join(scratch, "bad"))
+    rows = out.collect()
+    assert len(rows) == 1 and rows[0].sessionid == "s1" and rows[0].adorderid == 7
+    bad = sorted((r.value, r.fields) for r in spark.read.parquet(os.path.join(scratch, "bad")).collect())
+    assert bad == [("", 1), ("too,short", 2)]
