@@ -89,3 +89,19 @@ def test_identity_cases(spark):
     assert comps["IM:1"] == comps["MC:2"] == comps["ID:3"] == "ID:3"
     assert comps["AID:1"] == "AID:1"
     assert comps["IM:Aa"] != comps["IM:BB"]
+
+
+def test_real_graphs_match_union_find(spark, sf_mid):
+    from adpulse.plans import graph, identity
+    from adpulse.sources.tables import read_table
+
+    edges = [(r.src_id, r.dst_id) for r in read_table(spark, sf_mid, "graph_edges").collect()]
+    vertices = {r.vertex_id for r in read_table(spark, sf_mid, "graph_vertices").collect()}
+    vertices |= {x for e in edges for x in e}
+    got = {r.vertex_id: r.component for r in graph.connected_components(spark, sf_mid).collect()}
+    assert got == union_find(vertices, edges)
+
+    id_edges = [(r.src, r.dst) for r in identity.identity_edges(spark, sf_mid).collect()]
+    ids = {x for e in id_edges for x in e}
+    got = {r.vertex_id: r.component for r in identity.identity_components(spark, sf_mid).collect()}
+    assert got == union_find(ids, id_edges)
