@@ -17,6 +17,7 @@ def test_box_edges_and_bad_coordinates(spark):
     assert got["in"] == "wx4fbxxf"
 
 
+# Geocoder response bodies below are made up for the tests.
 def _answers(spark, bodies):
     df = spark.createDataFrame([(f"c{i}", b) for i, b in enumerate(bodies)], "cell string, body string")
     return {r.cell: r.areas for r in G.flatten_geocoder_responses(df).collect()}

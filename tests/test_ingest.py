@@ -9,6 +9,7 @@ INT_POSITION = [i for i, (_, k) in enumerate(LOG_FIELDS) if k == "int"][0]
 DOUBLE_POSITION = [i for i, (_, k) in enumerate(LOG_FIELDS) if k == "double"][0]
 
 
+# Log lines below are made up for the tests, including deliberately malformed ones.
 def line_with(position, value):
     fields = ["s"] + [""] * 84
     fields[position] = value

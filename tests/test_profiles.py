@@ -6,6 +6,7 @@ from adpulse.sources.profile_store import ProfileStore
 from .helpers import sorted_rows
 
 
+# User ids and tag strings below are made up for the tests.
 def test_store_upserts_by_day(spark, scratch):
     path = os.path.join(scratch, "store")
     empty = spark.createDataFrame([], "user_id string, tags string, day string")

@@ -11,7 +11,7 @@ FUNNEL_INPUT_ORDER = [
     "requestmode", "processnode", "iseffective", "isbilling", "isbid", "iswin", "adorderid", "winprice", "adpayment",
 ]
 
-# Worked cases: inputs in FUNNEL_INPUT_ORDER and the nine measures they give.
+# Worked cases, made up for the test: inputs in FUNNEL_INPUT_ORDER and the nine measures they give.
 CASES = [
     ((1, 1, 0, 0, 0, 0, 0, 0.0, 0.0), (1, 0, 0, 0, 0, 0, 0, 0.0, 0.0)),
     ((1, 2, 1, 1, 1, 0, 7, 500.0, 250.0), (1, 1, 0, 1, 0, 0, 0, 0.0, 0.0)),

@@ -4,7 +4,7 @@ from adpulse.operators.lookups import load_app_dictionary, load_stop_words
 
 from .helpers import event_rows, lines
 
-# One worked event: every family gives tags.
+# One worked event, made up for the test: every family gives tags.
 EVENT = {
     "sessionid": "e1",
     "adspacetype": 3,
