@@ -39,6 +39,11 @@ def approx_spend_quantiles_by_channel(spark: SparkSession, data_dir: str) -> Dat
     return A.spend_quantiles_by_channel(inputs.events(spark, data_dir))
 
 
+def new_users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many identified users are seen for the first time on each day."""
+    return A.new_users_by_day(inputs.events(spark, data_dir))
+
+
 # --- The same results in SQL ---------------------------------------------------
 
 ID_COLUMNS_SQL = ["imei", "mac", "idfa", "openudid", "androidid"]
@@ -67,3 +72,10 @@ DAILY_ACTIVE_USERS_SQL = f"""
 SELECT substr(requestdate, 1, 10) AS day, count(DISTINCT {PRIMARY_ID_SQL}) AS users, count(*) AS events
 FROM ad_events WHERE {IDENTIFIED_SQL} GROUP BY 1
 """
+
+NEW_USERS_BY_DAY_SQL = f"""
+SELECT day, count(*) AS new_users FROM (
+    SELECT {PRIMARY_ID_SQL} AS u, min(substr(requestdate, 1, 10)) AS day
+    FROM ad_events WHERE {IDENTIFIED_SQL} GROUP BY 1
+) GROUP BY day
+"""

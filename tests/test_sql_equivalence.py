@@ -74,6 +74,7 @@ PAIRS = [
     (reports.report_hourly, reports.HOURLY_FUNNEL_SQL),
     (reports.resent_events, reports.RESENT_EVENTS_SQL),
     (reports.report_all_dimensions, reports.ALL_DIMENSIONS_FUNNEL_SQL),
+    (audience.new_users_by_day, audience.NEW_USERS_BY_DAY_SQL),
 ]
 
 
