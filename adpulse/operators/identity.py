@@ -45,10 +45,15 @@ def event_user_ids(events: DataFrame) -> DataFrame:
     )
 
 
+def identity_links(events: DataFrame) -> DataFrame:
+    """One ``(src, dst)`` row per event and id: its first id linked to each of its ids, repeats kept."""
+    ids = identified_events(events).select(all_ids().alias("ids"))
+    return ids.select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst"))
+
+
 def identity_edges(events: DataFrame) -> DataFrame:
     """Distinct edges from each event's first id to all of its ids (itself included)."""
-    ids = identified_events(events).select(all_ids().alias("ids"))
-    return ids.select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst")).distinct()
+    return identity_links(events).distinct()
 
 
 def identity_vertices(events: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _components(events: DataFrame, reuse: bool = False) -> DataFrame:
-    comps = connected_components(I.identity_edges(events), src="src", dst="dst")
+    # The components job removes repeated links itself, in one aggregation.
+    comps = connected_components(I.identity_links(events), src="src", dst="dst")
     # Jobs that read the labels twice keep them in the checkpoint folder
     # instead of deriving the identity graph from the events again.
     return comps.checkpoint() if reuse else comps
