@@ -13,6 +13,7 @@ swap itself is not atomic, so one writer per store is assumed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -40,8 +41,13 @@ class ProfileStore:
         return cls(spark, path)
 
     def read(self) -> DataFrame:
-        """The whole store; ``day`` stays text."""
-        return self.spark.read.schema(STORE_SCHEMA).parquet(self.path).select("user_id", "tags", "day")
+        """The whole store; ``day`` stays text.  A store not written yet is empty."""
+        try:
+            return self.spark.read.schema(STORE_SCHEMA).parquet(self.path).select("user_id", "tags", "day")
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
+            return self.spark.createDataFrame([], STORE_SCHEMA)
 
     def read_day(self, day: str) -> DataFrame:
         """One day's rows; the filter prunes the scan to that partition."""

@@ -49,3 +49,10 @@ def test_latest_profile(spark):
     )
     got = {r.user_id: (r.day, r.tags) for r in P.latest_profiles(store).collect()}
     assert got == {"u": ("20260303", "B,1"), "v": ("20260301", "C,1")}
+
+
+def test_upsert_into_a_new_store(spark, scratch):
+    store = ProfileStore(spark, os.path.join(scratch, "fresh"))
+    assert store.read().count() == 0
+    store.upsert(spark.createDataFrame([("u1", "A,1")], "user_id string, tags string"), "d1")
+    assert sorted_rows(store.read()) == [("u1", "A,1", "d1")]
