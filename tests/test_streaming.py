@@ -59,7 +59,7 @@ def test_area_stream_survives_restart(spark, sf_small, scratch):
 
 
 def test_profile_stream_survives_restart(spark, sf_small, scratch):
-    events, paths = _split_events(spark, sf_small, os.path.join(scratch, "parts"), 3)
+    events, paths = _split_events(spark, sf_small, os.path.join(scratch, "parts"), 5)
     day = "20260301"
     old = read_table(spark, sf_small, "profile_store")
     stream_store = ProfileStore.create(spark, os.path.join(scratch, "s1"), old)
@@ -69,13 +69,16 @@ def test_profile_stream_survives_restart(spark, sf_small, scratch):
     def run():
         start_profile_stream(
             spark, source, events.schema, lambda b: user_tag_rows(spark, sf_small, events=b),
-            stream_store, day, work, files_per_batch=1,
+            stream_store, day, work, files_per_batch=1, compact_every=2,
         ).awaitTermination()
 
-    _stage(paths[:1], source)
+    # five one-file batches with a base every two: batches 2 and 4 start from bases
+    _stage(paths[:2], source)
     run()
-    _stage(paths[1:], source)
+    _stage(paths[2:], source)
     run()
+    bases = sorted(n for n in os.listdir(os.path.join(work, "bases")) if n.startswith("upto="))
+    assert bases == ["upto=1", "upto=3"]
     batch_store.upsert(encode_profiles(merge_tag_weights(user_tag_rows(spark, sf_small), "user_id")), day)
     assert sorted_rows(stream_store.read_day(day), "user_id") == sorted_rows(batch_store.read_day(day), "user_id")
     assert stream_store.read().where(F.col("day") != day).count() == old.where(F.col("day") != day).count()
