@@ -12,30 +12,37 @@ from adpulse.sources.tables import read_table
 
 
 def load_app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name per app id from the dictionary text (field 4 -> field 1; repeated ids keep the greatest name)."""
     return L.load_app_dictionary(read_table(spark, data_dir, "app_dictionary"))
 
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop-word list as distinct words, each line exactly as written."""
     return L.load_stop_words(read_table(spark, data_dir, "stop_words"))
 
 
 def unknown_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App ids seen in events but missing from the dictionary, with their events and blank-name events, for dictionary upkeep."""
     return L.unknown_apps(inputs.events(spark, data_dir), inputs.dictionary(spark, data_dir))
 
 
 def reach_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct identified users and identified events per province and city."""
     return A.reach_by_area(inputs.events(spark, data_dir))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct identified users and their events per calendar day of the request time."""
     return A.daily_active_users(inputs.events(spark, data_dir))
 
 
 def approx_reach_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users (HyperLogLog++, within a few percent) and exact events per resolved app name."""
     return A.approx_reach_by_app(inputs.events(spark, data_dir), inputs.dictionary(spark, data_dir))
 
 
 def approx_spend_quantiles_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won-event count and approximate median and 90th percentile of winning prices per ad platform."""
     return A.spend_quantiles_by_channel(inputs.events(spark, data_dir))
 
 

@@ -19,10 +19,12 @@ def assign_geo_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_geocoder_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business-area names per answered cell, from stored reverse-geocoder responses."""
     return G.flatten_geocoder_responses(read_table(spark, data_dir, "geo_responses"))
 
 
 def refreshed_area_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refreshed cache without writing it: kept non-empty entries plus stored answers for needed cells."""
     needed = G.locate(inputs.events(spark, data_dir), []).select("cell")
     return G.refresh_area_cache(needed, inputs.area_cache(spark, data_dir), inputs.geocoder_answers(spark, data_dir))
 
@@ -54,11 +56,13 @@ def geocode_missing_cells(
 
 
 def geo_cell_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per needed cell: its events and whether the cache or the stored answers can serve it."""
     located = G.locate(inputs.events(spark, data_dir), [])
     return G.cell_demand(located, inputs.area_cache(spark, data_dir), inputs.geocoder_answers(spark, data_dir))
 
 
 def report_business_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad funnel per business-area name of each located event."""
     located = G.locate(inputs.events(spark, data_dir), FUNNEL_INPUTS)
     return G.business_area_report(located, inputs.cell_areas(spark, data_dir))
 

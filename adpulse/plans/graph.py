@@ -14,6 +14,7 @@ def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person-graph vertex labelled with the smallest vertex id connected to it."""
     vertices, edges = _graph(spark, data_dir)
     return components_of(edges, vertices, src="src_id", dst="dst_id")
 

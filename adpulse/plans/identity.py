@@ -19,14 +19,17 @@ from adpulse.schema import DEVICE_ID_COLUMNS
 
 
 def event_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary device id and all prefixed device ids of every identified event."""
     return I.event_user_ids(inputs.events(spark, data_dir))
 
 
 def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct edges of the device identity graph: each event's first id to each of its ids."""
     return I.identity_edges(inputs.events(spark, data_dir))
 
 
 def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id of every identified event with its position; position 0 carries the event's tags."""
     return I.identity_vertices(inputs.events(spark, data_dir))
 
 

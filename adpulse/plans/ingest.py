@@ -44,6 +44,7 @@ def log_line_rejects(spark: SparkSession, data_dir: str, quarantine: str | None
 
 
 def ingest_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric column, how many kept log lines held text that is not a number and was stored as zero."""
     return G.field_errors(_lines(spark, data_dir))
 
 

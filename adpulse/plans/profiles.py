@@ -52,6 +52,7 @@ def user_profiles(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, st
 
 
 def encode_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored profile string per user: 'tag,weight' pairs in tag order joined by commas."""
     return P.encode_profiles(profile_table(spark, data_dir))
 
 
@@ -65,14 +66,17 @@ def upsert_profile_store(
 
 
 def profile_store_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's most recent stored profile string."""
     return P.latest_profiles(read_table(spark, data_dir, "profile_store"))
 
 
 def user_top_tags(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each user's strongest tags, ranked by weight then tag."""
     return P.top_tags(profile_table(spark, data_dir), k)
 
 
 def tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users carrying each tag and the tag's total weight."""
     return P.tag_reach(profile_table(spark, data_dir))
 
 

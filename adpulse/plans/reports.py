@@ -38,62 +38,77 @@ def event_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad funnel per carrier name as logged."""
     return R.funnel_report(_events(spark, data_dir), ["ispname"])
 
 
 def report_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad funnel per network connection name as logged (case-sensitive)."""
     return R.funnel_report(_events(spark, data_dir), ["networkmannername"])
 
 
 def report_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad funnel per raw device-type code, labelled phone, tablet or other."""
     return R.device_type_report(_events(spark, data_dir))
 
 
 def report_device_type_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad funnel per device-type label, unknown codes merged into one other row."""
     return R.device_type_report(_events(spark, data_dir), merge_other=True)
 
 
 def report_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad funnel per raw operating-system code, labelled android, ios, wp or other."""
     return R.os_report(_events(spark, data_dir))
 
 
 def report_os_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad funnel per operating-system label, unknown codes merged into one other row."""
     return R.os_report(_events(spark, data_dir), merge_other=True)
 
 
 def report_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad funnel per app name exactly as logged, blank names included."""
     return R.funnel_report(_events(spark, data_dir), ["appname"])
 
 
 def report_app_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad funnel per app name, blank names filled from the dictionary or marked unknown."""
     return R.resolved_app_report(_events(spark, data_dir), _dictionary(spark, data_dir))
 
 
 def report_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad funnel per ad platform (channel) id."""
     return R.funnel_report(_events(spark, data_dir), ["adplatformproviderid"])
 
 
 def report_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad funnel per calendar day of the request time."""
     return R.daily_report(_events(spark, data_dir))
 
 
 def report_area_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad funnel per province, city and resolved app name."""
     return R.resolved_app_report(_events(spark, data_dir), _dictionary(spark, data_dir), keys=R.AREA_KEYS)
 
 
 def report_area_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first rows of the area funnel in key order, as a quick look."""
     return R.ordered_preview(report_area(spark, data_dir), R.AREA_KEYS, n)
 
 
 def count_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per province and city."""
     return R.count_by_area(_events(spark, data_dir))
 
 
 def app_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click-through and win rates with spend per resolved app name."""
     return R.app_rates(_events(spark, data_dir), _dictionary(spark, data_dir))
 
 
 def top_apps_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The resolved app names with the highest advertiser consumption, ranked."""
     return R.top_apps_by_spend(_events(spark, data_dir), _dictionary(spark, data_dir), k)
 
 

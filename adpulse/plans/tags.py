@@ -20,46 +20,57 @@ def _family(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
 
 
 def tags_ad_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad-slot type tag (LC + two-digit code) of each event."""
     return _family(spark, data_dir, "ad_type")
 
 
 def tags_ad_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad-slot name tag (LN + name) of each event with a name."""
     return _family(spark, data_dir, "ad_name")
 
 
 def tags_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad platform tag (CN + id) of each event."""
     return _family(spark, data_dir, "channel")
 
 
 def tags_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App tag of each event, blank names filled from the dictionary."""
     return _family(spark, data_dir, "app")
 
 
 def tags_app_constant_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App tag of each event where a blank name gives the bare tag 其他."""
     return _family(spark, data_dir, "app_constant")
 
 
 def tags_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating-system tag of each event."""
     return _family(spark, data_dir, "os")
 
 
 def tags_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network connection tag of each event."""
     return _family(spark, data_dir, "network")
 
 
 def tags_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier tag of each event."""
     return _family(spark, data_dir, "carrier")
 
 
 def tags_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword tags of each event, stop words dropped."""
     return T.keyword_tags(inputs.events(spark, data_dir), KEY, inputs.stop_words(spark, data_dir), "drop")
 
 
 def tags_keyword_keep_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword tags of each event where only stop words become tags."""
     return T.keyword_tags(inputs.events(spark, data_dir), KEY, inputs.stop_words(spark, data_dir), "keep")
 
 
 def tags_business_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business-area tags of each located event, from the refreshed cache."""
     located = locate(inputs.events(spark, data_dir), KEY)
     return T.area_tags(located, KEY, inputs.cell_areas(spark, data_dir))
 
