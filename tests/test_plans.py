@@ -46,3 +46,19 @@ def test_report_has_one_shuffle(spark, sf_small):
 def test_ingest_has_no_shuffle(spark, sf_small):
     text = plan_text(ingest_lines(read_table(spark, sf_small, "adlog_lines")))
     assert "Exchange" not in text
+
+
+def _every_job():
+    from adpulse.plans import audience
+
+    from .test_sql_equivalence import PAIRS
+
+    jobs = [job for job, _ in PAIRS] + [audience.approx_reach_by_app, audience.approx_spend_quantiles_by_channel]
+    return jobs
+
+
+@pytest.mark.parametrize("job", _every_job(), ids=lambda j: j.__name__)
+def test_no_pair_joins_and_no_python(spark, sf_small, job):
+    text = plan_text(job(spark, sf_small))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in text
