@@ -37,3 +37,17 @@ def test_partitioned_write_refuses_existing_folder(spark, scratch):
         assert "already exists" in str(e).lower() or "PATH_ALREADY_EXISTS" in str(e)
     else:
         raise AssertionError("a second write must fail")
+
+
+def test_partitioned_writes_a_folder_per_key_pair(spark, scratch):
+    df = spark.createDataFrame(
+        [("P", "C", 1), ("P", "D", 2), ("Q", "C", 3)], "provincename string, cityname string, n long"
+    )
+    target = os.path.join(scratch, "report")
+    write_partitioned(df, target, AREA_KEYS)
+    leaves = sorted(
+        os.path.relpath(root, target)
+        for root, dirs, files in os.walk(target)
+        if any(f.endswith(".parquet") for f in files)
+    )
+    assert leaves == ["provincename=P/cityname=C", "provincename=P/cityname=D", "provincename=Q/cityname=C"]
