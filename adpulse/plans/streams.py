@@ -11,7 +11,22 @@ from adpulse.sources.tables import table_path
 from adpulse.streaming.area_report import latest_area_report, start_area_report_stream
 from adpulse.streaming.profiles import start_profile_stream
 
-EVENTS_FILE = "ad_events.parquet"
+EVENTS_TABLE = "ad_events"
+
+
+def event_source(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to stream the event table from.
+
+    A table stored as one file is streamed from the data folder, filtered to
+    that file's name; a table stored as a folder of files is streamed from
+    that folder, so files added to it later are picked up.
+    """
+    path = table_path(data_dir, EVENTS_TABLE)
+    name = f"{EVENTS_TABLE}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return data_dir, name
+    return path, None
 
 
 def stream_report_area(
@@ -19,14 +34,15 @@ def stream_report_area(
 ) -> DataFrame:
     """Run the running area funnel over the folder's event files until they are all processed."""
     work_dir = work_dir or fresh_path(spark, "stream_report_area")
-    schema = spark.read.parquet(table_path(data_dir, "ad_events")).schema
+    schema = spark.read.parquet(table_path(data_dir, EVENTS_TABLE)).schema
+    source, file_glob = event_source(spark, data_dir)
     query = start_area_report_stream(
         spark,
-        data_dir,
+        source,
         schema,
         checkpoint=f"{work_dir}/checkpoint",
         target=f"{work_dir}/snapshots",
-        file_glob=EVENTS_FILE,
+        file_glob=file_glob,
         files_per_batch=files_per_batch,
     )
     query.awaitTermination()
@@ -44,15 +60,16 @@ def stream_user_profiles(
     target = open_store(spark, data_dir, store)
     work_dir = work_dir or fresh_path(spark, "stream_user_profiles")
     schema = inputs.events(spark, data_dir).schema
+    source, file_glob = event_source(spark, data_dir)
     query = start_profile_stream(
         spark,
-        data_dir,
+        source,
         schema,
         tagger=lambda batch: user_tag_rows(spark, data_dir, events=batch),
         store=target,
         day=day,
         work_dir=work_dir,
-        file_glob=EVENTS_FILE,
+        file_glob=file_glob,
     )
     query.awaitTermination()
     return target.read_day(day)

@@ -82,3 +82,14 @@ def test_profile_stream_survives_restart(spark, sf_small, scratch):
     batch_store.upsert(encode_profiles(merge_tag_weights(user_tag_rows(spark, sf_small), "user_id")), day)
     assert sorted_rows(stream_store.read_day(day), "user_id") == sorted_rows(batch_store.read_day(day), "user_id")
     assert stream_store.read().where(F.col("day") != day).count() == old.where(F.col("day") != day).count()
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf_small, scratch):
+    from adpulse.plans.streams import event_source, stream_report_area
+
+    events = read_table(spark, sf_small, "ad_events")
+    data_dir = os.path.join(scratch, "data")
+    events.repartition(3).write.parquet(os.path.join(data_dir, "ad_events.parquet"))
+    assert event_source(spark, data_dir) == (os.path.join(data_dir, "ad_events.parquet"), None)
+    assert event_source(spark, sf_small) == (sf_small, "ad_events.parquet")
+    _close(stream_report_area(spark, data_dir, work_dir=os.path.join(scratch, "work")), area_report(events))
