@@ -90,16 +90,18 @@ def start_profile_stream(
     file_glob: str | None = None,
     files_per_batch: int | None = None,
     compact_every: int = DEFAULT_COMPACT_EVERY,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream; ``tagger`` maps an event batch to ``(user_id, tag, weight)`` rows.
 
     ``work_dir`` holds the stream checkpoint, the per-batch partial sums and
-    the compacted bases; keep it for the life of the day's stream.
+    the compacted bases; keep it for the life of the day's stream.  With
+    ``available_now`` the stream processes what is there and stops;
+    otherwise it runs a micro-batch every minute.
     """
     events = event_stream(spark, source_dir, schema, file_glob, files_per_batch)
-    writer = (
-        events.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint")
-        .foreachBatch(_batch_writer(spark, tagger, store, day, work_dir, compact_every))
-        .trigger(availableNow=True)
+    writer = events.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(
+        _batch_writer(spark, tagger, store, day, work_dir, compact_every)
     )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
