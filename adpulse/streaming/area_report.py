@@ -80,7 +80,11 @@ def start_area_report_stream(
 
 
 def latest_area_report(spark: SparkSession, target: str) -> DataFrame:
-    """The newest snapshot of the running area funnel."""
+    """The newest snapshot of the running area funnel.
+
+    The newest batch id comes from the partition folder names alone; the
+    snapshot read is then pruned to that one partition.
+    """
     snapshots = spark.read.parquet(target)
-    newest = snapshots.agg(F.max("batch_id").alias("batch_id"))
-    return snapshots.join(newest, "batch_id", "left_semi").drop("batch_id")
+    newest = snapshots.select("batch_id").agg(F.max("batch_id")).first()[0]
+    return snapshots.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
