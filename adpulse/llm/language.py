@@ -167,6 +167,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(predict, schema)
 
 
+def keep_known_languages(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+    """Drop texts in no language the labels know, and put the predicted one in ``lang`` for the rest."""
+    found = identify(docs, train(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from those that are not held out."""
     docs = read_table(spark, data_dir, "documents")

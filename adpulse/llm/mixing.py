@@ -119,6 +119,13 @@ def mix_sources(
     )
 
 
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The rows of the mix, each as often as it is taken, with the columns of ``docs``."""
+    mixed = mix_sources(docs).where("taken > 0")
+    times = F.explode(F.array_repeat(F.lit(0), (F.col("taken") / F.col("size")).cast("int")))
+    return mixed.select(*docs.columns, times.alias("_copy")).drop("_copy")
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")

@@ -198,8 +198,12 @@ def pack_pieces(pieces: DataFrame, room: int = SEQUENCE_TOKENS, group_pieces: in
     return pieces.repartition(groups, spread).mapInArrow(pack, schema)
 
 
-def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece of the corpus with its place in the packed sequences."""
-    docs = read_table(spark, data_dir, "documents")
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Every piece of ``docs`` with its place in the packed sequences and a checksum of its ids."""
     pieces = cut_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` table packed into sequences."""
+    return pack_documents(read_table(spark, data_dir, "documents"))

@@ -25,7 +25,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15
-_BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 258, dtype=np.uint64) | np.uint64(1)
 
 
 @dataclass
