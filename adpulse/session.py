@@ -1,14 +1,12 @@
 """Where jobs keep intermediate and output data.
 
 Jobs that cut lineage or write results need a folder every executor can
-reach.  They use the folder the cluster names in ``spark.checkpoint.dir``.
-Only a local-mode session without that setting gets a private temporary
-folder, because there all tasks share one machine.
+reach.  They use the folder the cluster names in ``spark.checkpoint.dir``, or
+else one beside the tables in ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,15 +14,10 @@ from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="adpulse-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    if not sc.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate")
+    return sc.getCheckpointDir()
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
