@@ -27,11 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.fragments import passages
+from adpulse.llm.sieve import passes, sieve
 from adpulse.llm.suffix_order import suffix_order
 from adpulse.llm.texts import SubstringHashes, text_slices
+from adpulse.session import shared_dir
 from adpulse.sources.tables import read_table
 
-SIEVE_BITS = 27
 GROUP_BYTES = 4 << 20
 
 
@@ -50,12 +51,11 @@ def _anchors(length: int):
     return count
 
 
-def _fragments(length: int, sieve: np.ndarray, groups: int):
+def _fragments(length: int, repeated: np.ndarray, groups: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=4 << 20):
             first, starts, anchors = passages(part.data, part.offsets, length)
-            bit = (anchors & np.uint64((1 << SIEVE_BITS) - 1)).astype(np.int64)
-            open_ = (sieve[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+            open_ = passes(repeated, anchors)
             first, size, anchors = first[open_], starts[open_] + length - 1, anchors[open_]
             same = SubstringHashes(part.data).of(first, first + size)
             _, one, which = np.unique(same, return_index=True, return_inverse=True)
@@ -188,22 +188,15 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
     stretches removed and ``kept`` has the other bytes.  Repeated rows remove
     each other.
     """
+    shared_dir(docs.sparkSession)
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), F.hash("text").alias("check"))
     counts = docs.select("text").mapInArrow(_anchors(length), "anchor long, seen long")
     repeated = counts.groupBy("anchor").agg(F.sum("seen").alias("seen")).where("seen > 1")
-    bit = F.col("anchor").bitwiseAND(F.lit((1 << SIEVE_BITS) - 1)) + 1
-    # At most 2^SIEVE_BITS bits.
-    maps = repeated.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"), F.sum("seen").alias("seen")
-    )
-    sieve, fragments = np.zeros((1 << SIEVE_BITS) // 8, np.uint8), 0
-    for row in maps.toLocalIterator():
-        at = (row["part"] - 1) * len(row["bits"])
-        sieve[at : at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-        fragments += row["seen"]
+    repeated = repeated.checkpoint()
+    fragments = repeated.agg(F.sum("seen")).first()[0] or 0
     groups = max(1, fragments * 3 * length // 2 // GROUP_BYTES)
     pieces = keyed.select("text", "key", "check").mapInArrow(
-        _fragments(length, sieve, groups),
+        _fragments(length, sieve(repeated, "anchor"), groups),
         "bucket int, anchor long, bytes binary, key array<long>, check array<int>, start array<long>",
     )
     found = pieces.groupBy("bucket").applyInArrow(_stretches(length), "key long, check int, start long, end long")
