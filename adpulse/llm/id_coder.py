@@ -36,6 +36,11 @@ class CorruptBlock(ValueError):
     """A block whose checksum or header is wrong."""
 
 
+def _pick(chosen: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """``np.where`` for integers without branches, which random choices make slow."""
+    return other + (one - other) * chosen.astype(other.dtype)
+
+
 class _Mixer:
     """Predictions of the next id of every lane and their shares of the code range."""
 
@@ -43,9 +48,10 @@ class _Mixer:
         self.vocabulary = vocabulary
         self.previous = np.zeros(lanes, np.int64)
         self.context = np.zeros(lanes, np.int64)
-        self.next1, self.sure1 = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, np.int8)
-        self.next2, self.sure2 = np.zeros(1 << _CONTEXT_BITS, np.int64), np.zeros(1 << _CONTEXT_BITS, np.int8)
-        self.seen, self.right2, self.right1 = np.full(32, 2.0), np.full(32, 0.5), np.full(32, 0.5)
+        # After each context the id that followed last and, in the two lowest bits, how often it was right.
+        self.after1, self.after2 = np.zeros(vocabulary, np.int64), np.zeros(1 << _CONTEXT_BITS, np.int64)
+        # By state: neither guess right, order 1 right, order 2 right.
+        self.outcomes = np.tile([1.0, 0.5, 0.5], (32, 1))
         self.counts = np.zeros(vocabulary, np.int64)
         self.steps = 0
         self._recent: list[np.ndarray] = []
@@ -68,26 +74,31 @@ class _Mixer:
         return self._symbols
 
     def predict(self) -> None:
-        self.guess2, self.guess1 = self.next2[self.context], self.next1[self.previous]
-        self.state = self.sure2[self.context] * 4 + self.sure1[self.previous] + 16 * (self.guess1 == self.guess2)
-        most = (1 << _TOTAL_BITS) - (1 << 21)
-        share2 = (self.right2 / self.seen * most).astype(_U) + _U(1)
-        share1 = (self.right1 / self.seen * most).astype(_U) + _U(1)
+        self._next2, self._next1 = self.after2[self.context], self.after1[self.previous]
+        self.guess2, self.guess1 = self._next2 >> 2, self._next1 >> 2
+        self.state = (self._next2 & 3) * 4 + (self._next1 & 3) + 16 * (self.guess1 == self.guess2)
+        share = self.outcomes * (((1 << _TOTAL_BITS) - (1 << 21)) / self.outcomes.sum(1, keepdims=True))
+        share2, share1 = share[:, 2].astype(_U) + _U(1), share[:, 1].astype(_U) + _U(1)
         share1[16:] = 0
-        self.width2 = share2[self.state]
-        self.width = self.width2 + share1[self.state]
+        self.width2, self.width = share2[self.state], (share2 + share1)[self.state]
+
+    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each id's share of the code range begins, and its size."""
+        self._hit2, self._hit1 = ids == self.guess2, ids == self.guess1
+        rest = _U(1 << _TOTAL_BITS) - self.width
+        low = self.cumulative[ids] * rest >> _U(_COUNT_BITS)
+        size = (self.cumulative[ids + 1] * rest >> _U(_COUNT_BITS)) - low
+        begin = _pick(self._hit1, self.width2, low + self.width) * ~self._hit2
+        size = _pick(self._hit1, self.width - self.width2, size)
+        return begin, _pick(self._hit2, self.width2, size)
 
     def learn(self, ids: np.ndarray) -> None:
-        hit2, hit1 = ids == self.guess2, ids == self.guess1
-        self.seen += np.bincount(self.state, minlength=32)
-        self.right2 += np.bincount(self.state[hit2], minlength=32)
-        self.right1 += np.bincount(self.state[hit1 & ~hit2], minlength=32)
-        for at, hit, sure, follower in (
-            (self.context, hit2, self.sure2, self.next2),
-            (self.previous, hit1, self.sure1, self.next1),
-        ):
-            sure[at] = np.where(hit, np.minimum(sure[at] + 1, 3), 0)
-            follower[at] = ids
+        """Takes the ids last given to :meth:`interval`."""
+        outcome = self._hit2 * 2 + (self._hit1 & ~self._hit2)
+        self.outcomes += np.bincount(self.state * 3 + outcome, minlength=96).reshape(32, 3)
+        fresh = ids << 2
+        self.after2[self.context] = fresh + self._hit2 * np.minimum((self._next2 & 3) + 1, 3)
+        self.after1[self.previous] = fresh + self._hit1 * np.minimum((self._next1 & 3) + 1, 3)
         self.context = (self.previous * 0x9E3779B1 + ids * 0x85EBCA6B >> 7) & ((1 << _CONTEXT_BITS) - 1)
         self.previous = ids
         self._recent.append(ids)
@@ -111,15 +122,10 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     digits, used = np.zeros((steps + 3, lanes), np.uint32), np.zeros(lanes, np.int64)
     for x in grid:
         mixer.predict()
-        rest = _U(1 << _TOTAL_BITS) - mixer.width
-        begin = mixer.width + (mixer.cumulative[x] * rest >> _U(_COUNT_BITS))
-        end = mixer.width + (mixer.cumulative[x + 1] * rest >> _U(_COUNT_BITS))
-        hit2, hit1 = x == mixer.guess2, x == mixer.guess1
-        begin = np.where(hit2, _U(0), np.where(hit1, mixer.width2, begin))
-        end = np.where(hit2, mixer.width2, np.where(hit1, mixer.width, end))
+        begin, size = mixer.interval(x)
         unit = span >> _U(_TOTAL_BITS)
         low += unit * begin
-        span = unit * (end - begin)
+        span = unit * size
         full = np.flatnonzero(span < _U(1 << 32))
         digits[used[full], full] = low[full] >> _U(32)
         used[full] += 1
@@ -162,15 +168,12 @@ def decode_block(block: bytes) -> np.ndarray:
         unit = span >> _U(_TOTAL_BITS)
         value = np.minimum(code // unit, top)
         literal = value >= mixer.width
-        point = (((np.where(literal, value - mixer.width, _U(0)) + _U(1)) << _U(_COUNT_BITS)) - _U(1)) // rest
-        x = np.where(literal, mixer.symbols[point], np.where(value < mixer.width2, mixer.guess2, mixer.guess1))
-        begin = mixer.width + (mixer.cumulative[x] * rest >> _U(_COUNT_BITS))
-        end = mixer.width + (mixer.cumulative[x + 1] * rest >> _U(_COUNT_BITS))
-        hit2, hit1 = x == mixer.guess2, x == mixer.guess1
-        begin = np.where(hit2, _U(0), np.where(hit1, mixer.width2, begin))
-        end = np.where(hit2, mixer.width2, np.where(hit1, mixer.width, end))
+        point = ((((value - mixer.width) * literal + _U(1)) << _U(_COUNT_BITS)) - _U(1)) // rest
+        guess = _pick(value < mixer.width2, mixer.guess2, mixer.guess1)
+        x = _pick(literal, mixer.symbols[point], guess)
+        begin, size = mixer.interval(x)
         code -= unit * begin
-        span = unit * (end - begin)
+        span = unit * size
         full = np.flatnonzero(span < _U(1 << 32))
         where = at[full]
         code[full] = code[full] << _U(24) | (digits[where] & _U(0xFFFF)) << _U(8) | digits[where + 1] >> _U(16)
