@@ -82,13 +82,13 @@ def backoff_scores(
         # What stands in for an n-gram before the text has been counted by its own length.
         whole = np.concatenate([context + 1 >= n for n in range(order + 1)])
         seen = np.bincount(which, whole).astype(np.int64)
-        bucket = (keys >> np.uint64(64 - bits)).astype(np.int64)
-        cuts = np.flatnonzero(np.diff(bucket)) + 1
-        keys_of, seen_of = np.split(keys, cuts), np.split(seen, cuts)
+        bucket = (keys >> np.uint64(64 - bits)).astype(np.int32)
+        buckets, heads = np.unique(bucket, return_index=True)
+        keys_of, seen_of = (np.split(x, heads[1:])[: len(heads)] for x in (keys, seen))
         return pa.table(
             {
                 "slice": pa.array([key[0].as_py()] * len(keys_of), pa.int32()),
-                "bucket": pa.array(bucket[np.concatenate([[0], cuts])][: len(keys_of)].astype(np.int32)),
+                "bucket": pa.array(buckets),
                 "keys": pa.array([pack(np.diff(k, prepend=np.uint64(0))) for k in keys_of], pa.binary()),
                 "seen": pa.array([pack(s) for s in seen_of], pa.binary()),
             }

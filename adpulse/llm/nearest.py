@@ -47,16 +47,16 @@ def tile_survivors(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray,
     return np.nonzero(keep & ~own)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: str, k: int = 20, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` nearest of every query.
 
-    ``is_query`` picks the queries among the rows of ``vectors``; candidates
+    ``is_query`` is an SQL condition on ``vec_id`` that picks the queries; candidates
     are all rows but the query itself, so a repeated row finds its copy.
     Ties go to the smaller ``vec_id``.  Vectors without a direction take no
     part; without others, a query has no rows.
     """
     rows = numbered_vectors(vectors).where("usable")
-    counts = rows.agg(F.count("*").alias("c"), F.count_if(is_query).alias("q")).first()
+    counts = rows.agg(F.count("*").alias("c"), F.count_if(F.expr(is_query)).alias("q")).first()
     c_blocks, q_blocks = (max(1, -(-n // block_rows)) for n in (counts["c"], counts["q"]))
 
     def dealt(name: str, blocks: int) -> Column:
@@ -96,4 +96,4 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int =
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of every twentieth vector."""
-    return nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+    return nearest(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")

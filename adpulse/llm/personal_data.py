@@ -39,7 +39,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CANDIDATES = (
     ("secret", re.compile(r"(?<![A-Za-z_])[A-Za-z_]{2,24} ?[=:] ?[\"']?([A-Za-z0-9+/_-]{8,})")),
     ("key", re.compile(r"(?<![A-Za-z0-9])((?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{16,})")),
-    ("number", re.compile(r"(?<![0-9A-Za-z.+-])(\(?[0-9]{2,4}\)?(?:[ .-][0-9]{2,5}){1,4})(?![0-9A-Za-z])")),
+    ("number", re.compile(r"(?<![0-9A-Za-z.,+-])(\(?[0-9]{2,4}\)?(?:[ .-][0-9]{2,5}){1,4})(?![0-9A-Za-z,])")),
 )
 _PRIVATE_CUES = re.compile(
     r"(?:pass(?:word|wd|wort)?|pwd|token|secret|key|auth|contraseña|ssn|iban|konto|tel|phone|mobile|fax|telefon|teléfono|téléphone)\W{0,5}$",
@@ -49,6 +49,8 @@ _PUBLIC_CUES = re.compile(r"(?:version|page|isbn|issn|figure|table|date|order|re
 _STRICT = re.compile(r"[0-9a-f]{16,}|[A-Z0-9]{16,}|\(?[0-9]{3}\)?[ .-][0-9]{2,3}[ .-][0-9]{4}")
 _DATE = re.compile(r"(?:19|20)[0-9]{2}[ .-][0-9]{2}(?:[ .-][0-9]{2})?|[0-9]{2}[ .-][0-9]{2}[ .-](?:19|20)[0-9]{2}")
 
+# Digits that a candidate of each kind has at least.
+LEAST_DIGITS = (1, 1, 7)
 LABELERS = 5
 FEATURES = (len(MORE_KINDS), 3, 4, 2)
 
@@ -116,7 +118,7 @@ def candidate_spans(text: str, taken: list[Span]) -> list[tuple[Span, int]]:
         own = []
         for m in pattern.finditer(text):
             start, end = m.span(1)
-            if any("0" <= c <= "9" for c in m[1]) and not any(a < end and start < b for a, b in busy):
+            if len(_digits(m[1])) >= LEAST_DIGITS[kind] and not any(a < end and start < b for a, b in busy):
                 code = np.ravel_multi_index(
                     _votes(text, start, end) + _features(kind, text, start, end), (3,) * LABELERS + FEATURES
                 )

@@ -88,6 +88,8 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     may be missing.
     """
     n, count = len(text), int(text.max()) + 1
+    if n == 1:
+        return np.zeros(0, np.int64)
     # The first place after each one with another symbol tells the type.
     change = np.flatnonzero(np.diff(text))
     small = np.ones(n, bool)
