@@ -151,7 +151,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int = SEQU
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=4 << 20):
+        for part in text_slices(batches, limit=2 << 20):
             ids, bounds = piece_tokenizer(tokenizer).encode(part.data, part.offsets, end_id)
             sizes = np.diff(bounds)
             pieces = -(-sizes // room)

@@ -57,7 +57,7 @@ def _encoder(tokenizer: str, end_id: int, vocabulary: int, block_ids: int):
             )
 
         size = 0
-        for piece in text_slices(batches, limit=4 << 20):
+        for piece in text_slices(batches, limit=2 << 20):
             found, starts = piece_tokenizer(tokenizer).encode(piece.data, piece.offsets, end_id)
             for doc_id, ids in zip(piece.rows["doc_id"].to_pylist(), np.split(found, starts[1:-1]), strict=True):
                 if pending and size + len(ids) > block_ids:

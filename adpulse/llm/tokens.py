@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from adpulse.llm.texts import SEPARATORS, SubstringHashes
 
 # Pieces remembered by one Python worker before it starts afresh.
-REMEMBERED_PIECES = 3_000_000
+REMEMBERED_PIECES = 2_000_000
 
 
 def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -48,8 +48,8 @@ class PieceTokenizer:
 
     def _forget(self):
         self._keys = np.zeros(0, np.uint64)
-        self._places = np.zeros(0, np.int64)
-        self._ends = np.zeros(1, np.int64)
+        self._places = np.zeros(0, np.int32)
+        self._ends = np.zeros(1, np.int32)
         self._ids = np.zeros(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
@@ -59,7 +59,7 @@ class PieceTokenizer:
         at = np.searchsorted(self._keys, keys)
         self._keys = np.insert(self._keys, at, keys)
         self._places = np.insert(self._places, at, len(self._ends) - 1 + np.arange(len(keys)))
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths)])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths, dtype=np.int32)])
         self._ids = np.concatenate([self._ids, ids])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
