@@ -6,7 +6,7 @@ grammar with a few extra spellings, which we exclude:
 
 * ints: Spark trims surrounding blanks and control characters (``' 1'``,
   ``'1\\r'``); Java does not, so a field whose first or last character is
-  at most U+0020 is not a number;
+  at most U+0020 or is U+007F is not a number;
 * doubles: Spark also accepts ``inf``, ``infinity`` and ``nan`` in any case;
   Java only ``NaN`` and ``[+-]Infinity``.  Those spellings are recognised by
   trimming characters up to U+0020 and comparing with short literal lists.
@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 _EDGE_CHARS = "".join(chr(i) for i in range(0x21))
 
 # Special values Spark's cast accepts (compared in lower case).
-_SPARK_SPECIALS = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity", "nan"]
+_SPARK_SPECIALS = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity", "nan", "+nan", "-nan"]
 # The spellings Java accepts among them (compared exactly).
 _JAVA_SPECIALS = ["NaN", "Infinity", "+Infinity", "-Infinity"]
 
 
 def java_int(c: Column) -> Column:
     """32-bit int of ``c``, or NULL unless it is an optional sign and ASCII digits in range."""
-    no_edge_blanks = (F.substring(c, 1, 1) > F.lit(" ")) & (F.substring(c, -1, 1) > F.lit(" "))
-    return F.when(no_edge_blanks, c.try_cast("int"))
+    first, last = F.substring(c, 1, 1), F.substring(c, -1, 1)
+    blank_edge = (first <= " ") | (last <= " ") | (first == "\x7f") | (last == "\x7f")
+    return F.when(~blank_edge, c.try_cast("int"))
 
 
 def java_double(c: Column) -> Column:

@@ -18,9 +18,9 @@ are the component minima.  The rounds stop when the edges form such a forest
 (every ``hi`` has exactly one edge and no ``lo`` is itself a ``hi``), which is
 an exact test.  Neighbourhood minima are ``groupBy().agg(min)`` with partial
 aggregation, never a collected list, so a hub shared by millions of vertices
-costs one row per task; the joins back to the edges are sort-merge joins that
-adaptive execution splits when one vertex holds many edges.  Each round's
-edges are checkpointed into the shared checkpoint folder, which cuts the
+costs one row per task.  The minima are stored before they are joined back to
+the edges: adaptive execution splits the edges of a hub only if both sides of
+the join come straight from a shuffle.  Each round's edges are checkpointed into the shared checkpoint folder, which cuts the
 lineage and lets a lost executor's work be recovered from storage.
 """
 
@@ -44,14 +44,14 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
+    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m")).checkpoint()
     # Repeated pairs are harmless to the small-star step that follows (a
     # minimum and a join), which removes them from its own output.
     return both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    low = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    low = e.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint()
     # Each edge (hi, lo) becomes (lo, m), linking the smaller neighbour to the
     # minimum; the edge whose lo is the minimum becomes (hi, m) itself.
     linked = e.join(low, "hi").select(

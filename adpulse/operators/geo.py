@@ -28,7 +28,7 @@ CELL_PRECISION = 8
 
 # Shape of a geocoder answer as far as business areas are concerned; items
 # stay raw JSON text so one odd item cannot hide the others.
-RESPONSE_SCHEMA = "status string, regeocode struct<addressComponent: struct<businessAreas: array<string>>>"
+BUSINESS_AREAS = "$[0].regeocode.addressComponent.businessAreas"
 
 
 def in_box(
@@ -70,14 +70,13 @@ def locate(
 
 def response_areas(body: Column) -> Column:
     """Business-area names of one answer: status 1, items that are objects with a text name."""
-    parsed = F.from_json(body, RESPONSE_SCHEMA)
-    items = parsed["regeocode"]["addressComponent"]["businessAreas"]
-    names = F.transform(
-        items,
-        lambda x: F.when(F.ltrim(x).startswith("{"), F.get_json_object(x, "$.name")),
-    )
-    names = F.filter(names, lambda n: n.isNotNull() & (F.length(n) > 0))
-    return F.when(parsed["status"] == "1", names)
+    # In brackets, text after the object shows as a second element or as an error.
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 1
+    items = F.try_variant_get(parsed, BUSINESS_AREAS, "array<variant>")
+    named = F.filter(items, lambda x: F.schema_of_variant(F.try_variant_get(x, "$.name", "variant")) == "STRING")
+    names = F.filter(F.transform(named, lambda x: F.try_variant_get(x, "$.name", "string")), lambda n: F.length(n) > 0)
+    return F.when(alone & (F.try_variant_get(parsed, "$[0].status", "string") == "1"), names)
 
 
 def flatten_geocoder_responses(responses: DataFrame) -> DataFrame:

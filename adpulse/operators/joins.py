@@ -3,25 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are shipped to every task; larger ones
-# are joined with a shuffle.  At ~100 bytes a row this stays near 20 MB.
-DEFAULT_BROADCAST_ROWS = 200_000
+from adpulse.session import shared_dir
 
 
-def broadcast_if_bounded(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, row_bound: int | None = None
-) -> DataFrame:
-    """Mark ``df`` for a broadcast join only if it has at most ``max_rows`` rows.
+def settled(lookup: DataFrame) -> DataFrame:
+    """Store a derived lookup table before it is joined.
 
-    ``row_bound`` is a known upper bound of ``df``'s rows, such as the row
-    count of the table it was derived from (Parquet answers that from file
-    footers).  Without it the rows are counted with a bounded scan
-    (``limit(max_rows + 1)``).  A lookup that grows past the limit is left to
-    a shuffle join instead of being shipped to every task.
+    Spark broadcasts it if its size allows.  A larger one is joined with a
+    shuffle, in which adaptive execution can split a key that holds many rows
+    of the other side, as neither side is computed inside the join's stage.
     """
-    rows = row_bound if row_bound is not None else df.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return F.broadcast(df)
-    return df
+    shared_dir(lookup.sparkSession)
+    return lookup.checkpoint()

@@ -1,10 +1,9 @@
 """Lookup tables: the app dictionary and the stop-word list.
 
 Both arrive as text, one line per row in a ``value`` column (what
-``spark.read.text`` yields).  They are small and shared by the whole data
-set; the jobs mark them for broadcast joins after a size check
-(:func:`adpulse.operators.joins.broadcast_if_bounded`), and the operators
-here join them as given.
+``spark.read.text`` yields).  They are shared by the whole data set; the jobs
+store them once parsed (:func:`adpulse.operators.joins.settled`), and the
+operators here join them as given.
 """
 
 from __future__ import annotations

@@ -19,10 +19,10 @@ from adpulse.functions.funnel import (
     MEASURES,
     event_measure_columns,
     funnel_aggregates,
-    qualifying_payment,
-    qualifying_win_price,
     sum_measure_columns,
 )
+from adpulse.functions.text import not_blank
+from adpulse.operators.joins import settled
 from adpulse.operators.lookups import resolve_app_name
 
 AREA_KEYS = ["provincename", "cityname"]
@@ -91,8 +91,19 @@ def os_report(events: DataFrame, merge_other: bool = False) -> DataFrame:
 
 def resolved_app_report(events: DataFrame, dictionary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Funnel per resolved app name (blank names filled from the dictionary)."""
-    resolved = resolve_app_name(events.select(*keys, "appid", "appname", *FUNNEL_INPUTS), dictionary)
-    return sum_measures(resolved, [*keys, "appname"])
+    return report_from_measures(_measures_by_app(events, dictionary, keys), [*keys, "appname"])
+
+
+def _measures_by_app(events: DataFrame, dictionary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Summed measures with resolved app names.
+
+    The events are summed per app id and logged name first, so the dictionary
+    join sees one row for each, however many events an app has.
+    """
+    groups = [*keys, "appid", "appname"]
+    measures = event_measures(events, groups)
+    sums = [F.sum(c).alias(c) for c in measures.columns if c not in groups]
+    return resolve_app_name(measures.groupBy(*groups).agg(*sums), dictionary)
 
 
 def request_day() -> Column:
@@ -130,10 +141,9 @@ def app_rates(events: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def top_apps_by_spend(events: DataFrame, dictionary: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` resolved app names with the highest consumption, ranked 1..k."""
-    resolved = resolve_app_name(events.select("appid", "appname", *FUNNEL_INPUTS), dictionary)
-    spend = resolved.groupBy("appname").agg(
-        (F.sum(qualifying_win_price()) / F.lit(1000.0)).alias("dsp_ad_consume"),
-        (F.sum(qualifying_payment()) / F.lit(1000.0)).alias("dsp_ad_cost"),
+    spend = _measures_by_app(events, dictionary).groupBy("appname").agg(
+        (F.sum("win_price") / F.lit(1000.0)).alias("dsp_ad_consume"),
+        (F.sum("payment") / F.lit(1000.0)).alias("dsp_ad_cost"),
     )
     order = [F.col("dsp_ad_consume").desc(), F.col("appname").asc()]
     top = spend.orderBy(*order).limit(k)
@@ -170,12 +180,15 @@ def hourly_report(events: DataFrame) -> DataFrame:
 def resent_events(events: DataFrame) -> DataFrame:
     """Sessions logged more than once: all copies, and how many differ from each other.
 
-    Rows are first grouped on all their columns (exact, no hashing), then per
-    session; each step is a partial aggregation, so a session id repeated many
-    times never gathers its rows in one place.
+    Events without a session id are left out.  Sessions are counted by id
+    first; only rows of repeated ones are then grouped on all their columns
+    (exact, no hashing).  Each step is a partial aggregation, so a session id
+    repeated many times never gathers its rows in one place.
     """
     columns = events.columns
-    versions = events.groupBy(*columns).agg(F.count("*").alias("n"))
+    named = events.where(not_blank(F.col("sessionid")))
+    repeated = named.groupBy("sessionid").count().where("count > 1").select("sessionid")
+    versions = named.join(settled(repeated), "sessionid", "left_semi").groupBy(*columns).agg(F.count("*").alias("n"))
     per_session = versions.groupBy("sessionid").agg(
         F.sum("n").cast("long").alias("copies"), F.count("*").alias("versions")
     )

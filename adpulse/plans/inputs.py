@@ -1,9 +1,7 @@
 """Inputs shared by several jobs, read from a data folder.
 
-Lookups (app dictionary, stop words, cell areas) are marked for broadcast
-joins when the tables they come from are small: a lookup never has more rows
-than its sources, and Parquet row counts come from file footers, so the
-check costs no scan.  Larger lookups are joined with a shuffle.
+Lookups (app dictionary, stop words, cell areas) are parsed and stored once per
+job, see :func:`adpulse.operators.joins.settled`.
 """
 
 from __future__ import annotations
@@ -11,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators.geo import area_lookup, flatten_geocoder_responses
-from adpulse.operators.joins import broadcast_if_bounded
+from adpulse.operators.joins import settled
 from adpulse.operators.lookups import load_app_dictionary, load_stop_words
 from adpulse.sources.tables import read_table
 
@@ -21,13 +19,11 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "app_dictionary")
-    return broadcast_if_bounded(load_app_dictionary(lines), row_bound=lines.count())
+    return settled(load_app_dictionary(read_table(spark, data_dir, "app_dictionary")))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "stop_words")
-    return broadcast_if_bounded(load_stop_words(lines), row_bound=lines.count())
+    return settled(load_stop_words(read_table(spark, data_dir, "stop_words")))
 
 
 def area_cache(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,5 +38,4 @@ def cell_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business-area names per cell: cache entries first, stored answers for the rest."""
     cache = area_cache(spark, data_dir)
     responses = read_table(spark, data_dir, "geo_responses")
-    lookup = area_lookup(cache, flatten_geocoder_responses(responses))
-    return broadcast_if_bounded(lookup, row_bound=cache.count() + responses.count())
+    return settled(area_lookup(cache, flatten_geocoder_responses(responses)))

@@ -273,9 +273,9 @@ FROM ad_events GROUP BY ROLLUP (provincename, cityname)
 
 HOURLY_FUNNEL_SQL = f"SELECT substr(requestdate, 1, 13) AS hour, {FUNNEL_COLUMNS_SQL} FROM ad_events GROUP BY 1"
 
-RESENT_EVENTS_SQL = """
+RESENT_EVENTS_SQL = f"""
 SELECT sessionid, count(*) AS copies, count(DISTINCT e) AS versions
-FROM ad_events e GROUP BY sessionid HAVING count(*) > 1
+FROM ad_events e WHERE {not_blank_sql("sessionid")} GROUP BY sessionid HAVING count(*) > 1
 """
 
 ALL_DIMENSIONS_FUNNEL_SQL = "\nUNION ALL\n".join(

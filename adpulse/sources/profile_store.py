@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from adpulse.session import fresh_path
+from adpulse.session import discard, fresh_path
 
 STORE_SCHEMA = StructType(
     [
@@ -55,9 +55,10 @@ class ProfileStore:
 
     def upsert(self, new_rows: DataFrame, day: str) -> None:
         """Merge ``(user_id, tags)`` rows into ``day``; rerunning with the same rows changes nothing."""
-        new = new_rows.select("user_id", "tags")
-        old = self.read_day(day).select("user_id", "tags")
-        merged = old.join(new, "user_id", "left_anti").unionByName(new)
+        new = new_rows.select("user_id", "tags", F.lit(1).alias("version"))
+        old = self.read_day(day).select("user_id", "tags", F.lit(0).alias("version"))
+        newest = F.max_by(F.struct("tags"), "version").alias("row")
+        merged = old.unionByName(new).groupBy("user_id").agg(newest).select("user_id", "row.tags")
         staging = fresh_path(self.spark, "profile_staging")
         merged.write.mode("errorifexists").parquet(staging)
         staged = self.spark.read.parquet(staging).withColumn("day", F.lit(day))
@@ -67,3 +68,4 @@ class ProfileStore:
             .partitionBy("day")
             .parquet(self.path)
         )
+        discard(self.spark, staging)

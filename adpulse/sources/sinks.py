@@ -3,9 +3,9 @@
 * Parquet (Snappy); by default a write fails when the target exists.
 * One JSON-lines file for small aggregates: only the final write runs in a
   single task, the aggregation before it stays parallel.
-* Partitioned Parquet, one folder per key value.  Folder names cannot tell
-  ``''`` from NULL (both become the default partition), so the exact key
-  values also travel inside the files and are what a read-back returns.
+* Partitioned Parquet, one folder per key value.  Spark would put ``''`` into
+  the folder of NULL, so it gets a name of its own; the exact key values also
+  travel inside the files and are what a read-back returns.
 * JDBC append with caller-supplied connection settings.
 """
 
@@ -19,14 +19,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 KEY_COPY_PREFIX = "_exact_"
 
+# Folder name of the key ``''``.
+EMPTY_KEY = "(empty)"
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).option("compression", "snappy").parquet(path)
 
 
 def write_json_lines_file(df: DataFrame, path: str) -> None:
-    """Write ``df`` as exactly one JSON-lines file in the new folder ``path``."""
-    df.repartition(1).write.mode("errorifexists").json(path)
+    """Write ``df`` as exactly one JSON-lines file in the new folder ``path``; every object has all fields."""
+    df.repartition(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -36,8 +39,10 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """One folder per distinct key tuple; fails if ``path`` exists."""
     copies = {f"{KEY_COPY_PREFIX}{k}": F.col(k) for k in keys}
+    folders = {k: F.when(F.col(k) == "", EMPTY_KEY).otherwise(F.col(k)) for k in keys}
     (
         df.withColumns(copies)
+        .withColumns(folders)
         .repartition(*keys)
         .write.mode("errorifexists")
         .option("compression", "snappy")

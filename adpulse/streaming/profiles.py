@@ -31,11 +31,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from adpulse.operators.profiles import encode_profiles, merge_tag_weights
+from adpulse.session import discard
 from adpulse.sources.profile_store import ProfileStore
 from adpulse.streaming.area_report import event_stream
 
 DEFAULT_COMPACT_EVERY = 16
 
+# Given when reading, as a batch without identified events writes no file to tell it.
+SUMS_SCHEMA = "user_id string, tag string, weight long"
+
 
 def _write_keyed(df: DataFrame, key: str, value: int, path: str) -> None:
     """Write ``df`` as the ``key=value`` partition of ``path``, replacing only that partition."""
@@ -57,24 +61,38 @@ def _batch_writer(
     compact_every: int,
 ):
     partials_path, bases_path = f"{work_dir}/partials", f"{work_dir}/bases"
+    made: dict[str, int] = {}
+
+    def keyed(path: str, key: str) -> DataFrame:
+        return spark.read.schema(f"{SUMS_SCHEMA}, {key} long").parquet(path)
+
+    def drop_compacted(upto: int) -> None:
+        """Delete this run's sums of batches that an earlier base holds and no replay reads."""
+        for path in [p for p, last in made.items() if last <= upto]:
+            discard(spark, path)
+            del made[path]
 
     def running_totals(batch_id: int) -> DataFrame:
         base_upto = (batch_id // compact_every) * compact_every - 1
-        recent = spark.read.parquet(partials_path).where(F.col("batch_id") > base_upto).drop("batch_id")
+        recent = keyed(partials_path, "batch_id").where(F.col("batch_id") > base_upto).drop("batch_id")
         if base_upto < 0:
             return recent
-        base = spark.read.parquet(bases_path).where(F.col("upto") == base_upto).drop("upto")
+        base = keyed(bases_path, "upto").where(F.col("upto") == base_upto).drop("upto")
         return base.unionByName(recent)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sums = merge_tag_weights(tagger(batch), "user_id")
         _write_keyed(sums, "batch_id", batch_id, partials_path)
+        made[f"{partials_path}/batch_id={batch_id}"] = batch_id
         rows = running_totals(batch_id)
-        touched = spark.read.parquet(partials_path).where(F.col("batch_id") == batch_id).select("user_id").distinct()
+        touched = keyed(partials_path, "batch_id").where(F.col("batch_id") == batch_id).select("user_id").distinct()
         totals = merge_tag_weights(rows.join(touched, "user_id", "left_semi"), "user_id")
         store.upsert(encode_profiles(totals), day)
         if batch_id % compact_every == compact_every - 1:
             _write_keyed(merge_tag_weights(rows, "user_id"), "upto", batch_id, bases_path)
+            drop_compacted(batch_id - compact_every)
+            # The next base replaces this one.
+            made[f"{bases_path}/upto={batch_id}"] = batch_id + 1
 
     return write
 

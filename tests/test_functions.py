@@ -89,3 +89,9 @@ def test_geohash_matches_bisection(spark):
 def test_geohash_null(spark):
     df = spark.createDataFrame([(None, 1.0)], "lat double, lon double")
     assert with_geohash(df, "lon", "lat").first().cell is None
+
+
+def test_control_characters_and_signed_nan_are_no_numbers(spark):
+    df = spark.createDataFrame([("1\x7f",), ("\x7f1",), ("+NaN",), ("-NaN",)], "v string")
+    rows = df.select(java_int(F.col("v")).alias("i"), java_double(F.col("v")).alias("d")).collect()
+    assert [r["i"] for r in rows] == [None] * 4 and [r["d"] for r in rows[2:]] == [None, None]

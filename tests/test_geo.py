@@ -1,3 +1,5 @@
+import pytest
+
 from pyspark.sql import functions as F
 
 from adpulse.operators import geo as G
@@ -117,3 +119,18 @@ def test_extra_tag_families(spark):
     ).collect()
     got = {r.tag: r.weight for r in rows}
     assert got["PRP"] == 1 and got["X"] == 2
+
+
+@pytest.mark.parametrize(
+    "names, expected",
+    [
+        ('[{"name":[]},{"name":5},{"name":""},{"name":"A,B"}]', ["A,B"]),
+        ('["{\\"name\\":\\"A\\"}",[],null,{"name":"B"}]', ["B"]),
+        ('{"name":"A"}', []),
+    ],
+)
+def test_only_text_names_of_objects_count(spark, names, expected):
+    body = '{"status":"1","regeocode":{"addressComponent":{"businessAreas":' + names + "}}}"
+    rows = [("a", body), ("b", body + " x"), ("c", body + "]"), ("d", body.replace('"', "'")), ("e", body + ",{}")]
+    found = G.flatten_geocoder_responses(spark.createDataFrame(rows, "cell string, body string")).collect()
+    assert {r["cell"]: r["areas"] for r in found} == {"a": expected, "b": [], "c": [], "d": [], "e": []}

@@ -1,7 +1,7 @@
 import contextlib
 import io
 
-from adpulse.operators.joins import broadcast_if_bounded
+from adpulse.operators.joins import settled
 
 
 def _plan(df):
@@ -11,17 +11,33 @@ def _plan(df):
     return out.getvalue()
 
 
-def test_broadcast_only_within_the_bound(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def _hot_join(spark, lookup):
+    """A key with nine tenths of the rows joined with a lookup; the tasks' row counts and the plan that ran."""
+    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id, -1) AS k", "uuid() AS v")
+    joined = rows.join(lookup, "k", "left")
+    sizes = [len(part) for part in joined.select("k", "v", "name").rdd.glom().collect()]
+    return sizes
+
+
+def test_a_hot_key_is_split(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.range(10).withColumnRenamed("id", "k")
-        within = big.join(broadcast_if_bounded(small, max_rows=10), "k")
-        beyond = big.join(broadcast_if_bounded(small, max_rows=9), "k")
-        by_bound = big.join(broadcast_if_bounded(small, max_rows=100, row_bound=101), "k")
-        assert "BroadcastHashJoin" in _plan(within)
-        assert "BroadcastHashJoin" not in _plan(beyond)
-        assert "BroadcastHashJoin" not in _plan(by_bound)
-        assert within.count() == 10 and beyond.count() == 10
+        lookup = spark.range(-1, 1000).selectExpr("id AS k", "CAST(id AS STRING) AS name").groupBy("k").agg({"name": "max"})
+        sizes = _hot_join(spark, settled(lookup.toDF("k", "name")))
+        assert sum(sizes) == 200_000 and max(sizes) < 90_000
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def test_a_small_lookup_is_broadcast(spark):
+    lookup = spark.range(10).withColumnRenamed("id", "k").groupBy("k").count()
+    assert "BroadcastHashJoin" in _plan(spark.range(1000).withColumnRenamed("id", "k").join(settled(lookup), "k"))

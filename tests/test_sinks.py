@@ -1,4 +1,5 @@
 import glob
+import json
 import os
 
 from adpulse.operators.reports import AREA_KEYS
@@ -11,7 +12,9 @@ def test_single_json_lines_file(spark, scratch):
     df = spark.range(50).selectExpr("id AS ct", "CAST(id % 3 AS STRING) AS provincename", "NULL AS cityname")
     target = os.path.join(scratch, "counts")
     write_json_lines_file(df.repartition(4), target)
-    assert len(glob.glob(os.path.join(target, "part-*.json"))) == 1
+    (file,) = glob.glob(os.path.join(target, "part-*.json"))
+    with open(file) as lines:
+        assert all(set(json.loads(line)) == set(df.columns) for line in lines)
     back = read_json_lines(spark, target, df.schema)
     assert sorted_rows(back) == sorted_rows(df)
 
@@ -23,6 +26,7 @@ def test_partitioned_keeps_empty_and_null_keys(spark, scratch):
     )
     target = os.path.join(scratch, "report")
     write_partitioned(df, target, AREA_KEYS)
+    assert len(glob.glob(os.path.join(target, "*=*", "*=*"))) == 5
     back = read_partitioned(spark, target, df.schema, AREA_KEYS)
     assert sorted_rows(back, "n") == sorted_rows(df, "n")
 

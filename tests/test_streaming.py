@@ -93,3 +93,18 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf_small, scratch):
     assert event_source(spark, data_dir) == (os.path.join(data_dir, "ad_events.parquet"), None)
     assert event_source(spark, sf_small) == (sf_small, "ad_events.parquet")
     _close(stream_report_area(spark, data_dir, work_dir=os.path.join(scratch, "work")), area_report(events))
+
+
+def test_profile_stream_starts_with_a_batch_of_unidentified_events(spark, sf_small, scratch):
+    events = read_table(spark, sf_small, "ad_events").limit(50)
+    blank = {c: F.lit("") for c in events.columns if c.startswith(("imei", "mac", "idfa", "openudid", "androidid"))}
+    source, work = os.path.join(scratch, "source"), os.path.join(scratch, "work")
+    store = ProfileStore(spark, os.path.join(scratch, "store"))
+    for batch in (events.withColumns(blank), events):
+        batch.coalesce(1).write.mode("append").parquet(source)
+        start_profile_stream(
+            spark, source, events.schema, lambda b: user_tag_rows(spark, sf_small, events=b),
+            store, "20260301", work, compact_every=1, file_glob="*.parquet",
+        ).awaitTermination()
+    expected = encode_profiles(merge_tag_weights(user_tag_rows(spark, sf_small, events=events), "user_id"))
+    assert sorted_rows(store.read_day("20260301").select("user_id", "tags")) == sorted_rows(expected)
