@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from adpulse.llm.texts import SEPARATORS, SubstringHashes
 
 # Pieces remembered by one Python worker before it starts afresh.
-REMEMBERED_PIECES = 2_000_000
+REMEMBERED_PIECES = 1_200_000
 
 
 def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
