@@ -70,9 +70,11 @@ def locate(
 
 def response_areas(body: Column) -> Column:
     """Business-area names of one answer: status 1, items that are objects with a text name."""
-    # In brackets, text after the object shows as a second element or as an error.
+    # The parser ignores text after a complete value.  Inside an array and
+    # inside an object, such text can't end both early.
     parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    alone = F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 1
+    inside = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    alone = (F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 1) & inside.isNotNull()
     items = F.try_variant_get(parsed, BUSINESS_AREAS, "array<variant>")
     named = F.filter(items, lambda x: F.schema_of_variant(F.try_variant_get(x, "$.name", "variant")) == "STRING")
     names = F.filter(F.transform(named, lambda x: F.try_variant_get(x, "$.name", "string")), lambda n: F.length(n) > 0)
