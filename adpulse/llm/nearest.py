@@ -78,6 +78,12 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, block_rows: int = BL
             score = np.concatenate(
                 [np.einsum("ij,ij->i", x[a], y[b]) for a, b in zip(*(np.array_split(f, len(f) // 65536 + 1) for f in found))]
             )
+            # The best k of each query leave the tile.
+            order = np.lexsort((c["vec_id"].to_numpy()[found[1]], -score, found[0]))
+            counts = np.bincount(found[0], minlength=len(x))
+            place = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+            best = order[place < k]
+            found, score = (found[0][best], found[1][best]), score[best]
         return pa.table(
             {
                 "query": q["row"].take(pa.array(found[0])),
