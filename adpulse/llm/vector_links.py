@@ -112,10 +112,18 @@ def linked_pairs(one: _Tree, other: _Tree, cosine: float) -> Iterator[tuple[np.n
             if near.any():
                 yield from descend(level + 1, x[near], y[near])
 
-    apart = _distance(one.low[one.top] @ other.low[other.top].T)
-    near = apart <= one.radius[0][one.top][:, None] + other.radius[0][other.top] + reach
-    a, b = np.nonzero(near)
-    yield from descend(0, one.top[a], other.top[b])
+    radius, other_radius = one.radius[0][one.top], other.radius[0][other.top]
+    # Nodes of single vectors are many and reach little, so they get a bound of their own.
+    wide = other_radius > 0.3
+    for part in (~wide, wide):
+        columns = other.top[part]
+        if not len(columns):
+            continue
+        cosines = one.low[one.top] @ other.low[columns].T
+        furthest = np.minimum(radius + other_radius[part].max() + reach, 2)
+        a, b = np.nonzero(cosines >= (1 - furthest * furthest / 2).astype(np.float32)[:, None])
+        near = _distance(cosines[a, b]) <= radius[a] + other_radius[part][b] + reach
+        yield from descend(0, one.top[a[near]], columns[b[near]])
 
 
 def _block_pairs(cells: dict[int, tuple[int, float]], pivots: np.ndarray, block_rows: int, reach: float):
