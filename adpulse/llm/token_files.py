@@ -34,6 +34,8 @@ from adpulse.llm.tokens import piece_tokenizer, tokenizer_file
 from adpulse.session import fresh_path
 from adpulse.sources.tables import read_table
 
+# Encoding words anew costs more than coding the ids, so many are remembered.
+REMEMBERED_PIECES = 3_000_000
 ROW_SCHEMA = "part int, before long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 DOCUMENT_SCHEMA = "part int, doc_id long, start long, ids binary"
 
@@ -57,8 +59,8 @@ def _encoder(tokenizer: str, end_id: int, vocabulary: int, block_ids: int):
             )
 
         size = 0
-        for piece in text_slices(batches, limit=2 << 20):
-            found, starts = piece_tokenizer(tokenizer).encode(piece.data, piece.offsets, end_id)
+        for piece in text_slices(batches, limit=4 << 20):
+            found, starts = piece_tokenizer(tokenizer, REMEMBERED_PIECES).encode(piece.data, piece.offsets, end_id)
             for doc_id, ids in zip(piece.rows["doc_id"].to_pylist(), np.split(found, starts[1:-1]), strict=True):
                 if pending and size + len(ids) > block_ids:
                     yield row()

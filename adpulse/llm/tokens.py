@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 from adpulse.llm.texts import SEPARATORS, SubstringHashes
 
-# Pieces remembered by one Python worker before it starts afresh.
-REMEMBERED_PIECES = 1_200_000
+# Pieces remembered by one Python worker before it starts afresh, 32 bytes each.
+REMEMBERED_PIECES = 1_500_000
 
 
 def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -40,7 +40,8 @@ def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class PieceTokenizer:
     """Encodes byte arrays of many texts, remembering the pieces it has seen."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_PIECES):
+        self._remembered = remembered
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
@@ -67,7 +68,7 @@ class PieceTokenizer:
         bounds = piece_bounds(data, offsets)
         starts, ends = bounds[:-1], bounds[1:]
         keys, first, which = np.unique(SubstringHashes(data).of(starts, ends), return_index=True, return_inverse=True)
-        if len(self._keys) + len(keys) > REMEMBERED_PIECES:
+        if len(self._keys) + len(keys) > self._remembered:
             self._forget()
         if len(self._keys):
             at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
@@ -92,9 +93,9 @@ class PieceTokenizer:
 
 
 @functools.lru_cache(maxsize=2)
-def piece_tokenizer(path: str) -> PieceTokenizer:
+def piece_tokenizer(path: str, remembered: int = REMEMBERED_PIECES) -> PieceTokenizer:
     """The tokenizer of a file, loaded once per Python worker."""
-    return PieceTokenizer(path)
+    return PieceTokenizer(path, remembered)
 
 
 def tokenizer_file(name: str) -> str:
