@@ -16,6 +16,7 @@ forest, so a group of copies never becomes all its pairs in a table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,14 @@ from adpulse.sources.tables import read_table
 
 BLOCK_ROWS = 4096
 MOST_BLOCKS = 1024
-RADII = (1.0, 0.5, 0.25, 0.125)
+# Links are 0.45 long at a cosine of 0.9; nodes wider than these would hardly ever be far enough apart to drop.
+RADII = (0.5, 0.25, 0.125)
 # Single-precision products are off by less than this.
 SLACK = 1e-3
 PAIRS_AT_ONCE = 1 << 18
+ROWS_AT_ONCE = 1024
+# Upper ends of the bands of covering radii; nodes of single vectors fall into the first.
+BANDS = (4 * SLACK, 0.3)
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -45,18 +50,20 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
 
 def cover_levels(x: np.ndarray) -> list[np.ndarray]:
     """For each radius, from the largest, the centre that covers each vector's centre of the next level."""
-    centres, levels = np.arange(len(x)), []
     x = x.astype(np.float32)
+    cosines = x @ x.T.copy()
+    own, levels = np.arange(len(x)), []
+    centre = np.ones(len(x), bool)
     for radius in reversed(RADII):
-        near = x[centres] @ x[centres].T >= 1 - radius * radius / 2
-        parent = np.full(len(centres), -1)
-        for k in range(len(centres)):
-            if parent[k] < 0:
-                parent[near[k] & (parent < 0)] = k
-        up = np.full(len(x), -1)
-        up[centres] = centres[parent]
+        near = (cosines >= 1 - radius * radius / 2) & centre
+        np.fill_diagonal(near, centre)
+        alone = centre & (np.count_nonzero(near, axis=1) == 1)
+        up = np.where(alone, own, -1)
+        for k in np.flatnonzero(centre & ~alone):
+            if up[k] < 0:
+                up[near[k] & (up < 0)] = k
         levels.append(up)
-        centres = centres[np.unique(parent)]
+        centre = up == own
     return levels[::-1]
 
 
@@ -113,17 +120,18 @@ def linked_pairs(one: _Tree, other: _Tree, cosine: float) -> Iterator[tuple[np.n
                 yield from descend(level + 1, x[near], y[near])
 
     radius, other_radius = one.radius[0][one.top], other.radius[0][other.top]
-    # Nodes of single vectors are many and reach little, so they get a bound of their own.
-    wide = other_radius > 0.3
-    for part in (~wide, wide):
-        columns = other.top[part]
-        if not len(columns):
-            continue
-        cosines = one.low[one.top] @ other.low[columns].T
-        furthest = np.minimum(radius + other_radius[part].max() + reach, 2)
-        a, b = np.nonzero(cosines >= (1 - furthest * furthest / 2).astype(np.float32)[:, None])
-        near = _distance(cosines[a, b]) <= radius[a] + other_radius[part][b] + reach
-        yield from descend(0, one.top[a[near]], columns[b[near]])
+    # Most nodes hold a single vector and reach little, so nodes are compared by radius, each band under its own bound.
+    row_bands, column_bands = (np.searchsorted(BANDS, r) for r in (radius, other_radius))
+    for band, next_band in product(np.unique(row_bands), np.unique(column_bands)):
+        band_rows, columns = np.flatnonzero(row_bands == band), np.flatnonzero(column_bands == next_band)
+        furthest = min(radius[band_rows].max() + other_radius[columns].max() + reach, 2)
+        across = other.low[other.top[columns]].T
+        for start in range(0, len(band_rows), ROWS_AT_ONCE):
+            rows = band_rows[start : start + ROWS_AT_ONCE]
+            cosines = one.low[one.top[rows]] @ across
+            a, b = np.divmod(np.flatnonzero(cosines >= np.float32(1 - furthest * furthest / 2)), len(columns))
+            near = _distance(cosines[a, b]) <= radius[rows[a]] + other_radius[columns[b]] + reach
+            yield from descend(0, one.top[rows[a[near]]], other.top[columns[b[near]]])
 
 
 def _block_pairs(cells: dict[int, tuple[int, float]], pivots: np.ndarray, block_rows: int, reach: float):
