@@ -7,6 +7,7 @@ words, shingles and windows are found and hashed for all of them together.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,6 +42,14 @@ class TextSlice:
         return np.diff(self.offsets)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, as Spark keeps Python workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut batches into runs of rows of at most ``limit`` bytes of text, or of one longer text."""
     for batch in batches:
@@ -59,6 +68,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
                 batch.slice(row, stop - row), data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
             )
             row = stop
+    return_memory()
 
 
 class _Powers:
