@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.functions.times import real_date
+from adpulse.operators.joins import settled
+
+# A tag, which may hold commas, and its weight in a stored profile.
+STORED_PAIR = r"(?s)(.+?),([0-9]{1,15})(?:,|\z)"
+
 
 def merge_tag_weights(tags: DataFrame, key: str) -> DataFrame:
     """Sum weights per ``(key, tag)``; zero weights are kept."""
@@ -42,3 +48,41 @@ def latest_profiles(store: DataFrame) -> DataFrame:
     """Each user's stored profile of the greatest day."""
     latest = store.groupBy("user_id").agg(F.max(F.struct("day", "tags")).alias("s"))
     return latest.select("user_id", F.col("s.day").alias("day"), F.col("s.tags").alias("tags"))
+
+
+def long_term_profiles(store: DataFrame, half_life: float = 7.0) -> DataFrame:
+    """Each user's tags over all stored days; a weight halves every ``half_life`` days.
+
+    Age is counted from the latest stored day.  Rows whose day is not a date
+    or whose text is not tag and weight pairs to its end are left out.
+    """
+    pattern = F.lit(STORED_PAIR)
+    date = real_date(F.regexp_replace("day", r"^([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3"))
+    rows = store.select("user_id", "day", "tags", F.when(F.length("day") == 8, date).alias("date"))
+    rows = rows.where(F.col("date").isNotNull() & (F.col("tags") != "") & (F.regexp_replace("tags", pattern, F.lit("")) == ""))
+    tags, weights = (F.regexp_extract_all("tags", pattern, F.lit(group)) for group in (1, 2))
+    pairs = rows.select("user_id", "day", "date", F.inline(F.arrays_zip(tags.alias("tag"), weights.alias("weight"))))
+    daily = pairs.groupBy("user_id", "tag", "day", "date").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+    age = F.date_diff(rows.agg(F.max("date")).scalar(), F.col("date"))
+    return daily.groupBy("user_id", "tag").agg(
+        F.sum(F.col("weight") * F.pow(F.lit(0.5), age / half_life)).alias("weight"),
+        F.count("*").alias("days"),
+        F.max("day").alias("last_day"),
+    )
+
+
+def lookalike_scores(profiles: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Cosine of every other user's profile with the summed profile of the ``seeds``.
+
+    ``seeds`` holds distinct ``user_id``.  Each seed user counts with length
+    one.  The profiles and the seed profile are stored before they are joined,
+    so that Spark can split tags that most users carry.
+    """
+    lengths = profiles.groupBy("user_id").agg(F.sqrt(F.sum(F.pow("weight", F.lit(2)))).alias("length"))
+    marked = lengths.join(seeds.withColumn("seed", F.lit(True)), "user_id", "left")
+    rows = settled(profiles.join(marked, "user_id"))
+    seed_profile = settled(rows.where("seed").groupBy("tag").agg(F.sum(F.col("weight") / F.col("length")).alias("pull")))
+    seed_length = seed_profile.agg(F.sqrt(F.sum(F.pow("pull", F.lit(2))))).scalar()
+    others = rows.where("seed is null").join(seed_profile, "tag", "left")
+    dots = others.groupBy("user_id", "length").agg(F.coalesce(F.sum(F.col("weight") * F.col("pull")), F.lit(0.0)).alias("dot"))
+    return dots.select("user_id", (F.col("dot") / F.col("length") / seed_length).alias("score"))

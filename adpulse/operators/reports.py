@@ -155,6 +155,23 @@ def top_apps_by_spend(events: DataFrame, dictionary: DataFrame, k: int = 10) ->
     )
 
 
+# Which copy of a resent session counts: the greatest in these columns, which are all that the funnel reads.
+COPY_ORDER = [
+    "requestdate", "adorderid", "requestmode", "provincename", "cityname", "iseffective",
+    "isbilling", "processnode", "isbid", "winprice", "iswin", "adpayment",
+]
+
+
+def deduplicated_area_report(events: DataFrame) -> DataFrame:
+    """Funnel per province and city with each session counted once, by its latest copy.
+
+    Events without a session id are no copies of each other; all count.
+    """
+    named = F.coalesce(not_blank(F.col("sessionid")), F.lit(False))
+    latest = events.where(named).groupBy("sessionid").agg(F.max(F.struct(*COPY_ORDER)).alias("copy")).select("copy.*")
+    return area_report(latest.unionByName(events.where(~named).select(*COPY_ORDER)))
+
+
 def area_rollup_report(events: DataFrame) -> DataFrame:
     """Funnel per city, per province and in total, from one scan.
 

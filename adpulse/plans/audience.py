@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adpulse.operators import attribution, bidding
 from adpulse.operators import lookups as L
 from adpulse.operators import reach as A
 from adpulse.plans import inputs
@@ -51,6 +52,26 @@ def new_users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.new_users_by_day(inputs.events(spark, data_dir))
 
 
+def retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users first seen on a day come back one, two or more days later."""
+    return A.retention_by_cohort(inputs.events(spark, data_dir))
+
+
+def frequency_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each ad order reached the same user and how many clicked, for frequency caps."""
+    return attribution.frequency_by_order(inputs.events(spark, data_dir))
+
+
+def attribute_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ad click with the impression that led to it and the seconds between them."""
+    return attribution.attribute_clicks(inputs.events(spark, data_dir))
+
+
+def predict_bid_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last day's bids with their probability of winning, learned from earlier days."""
+    return bidding.predict_bid_wins(inputs.events(spark, data_dir))
+
+
 # --- The same results in SQL ---------------------------------------------------
 
 ID_COLUMNS_SQL = ["imei", "mac", "idfa", "openudid", "androidid"]
@@ -86,3 +107,41 @@ SELECT day, count(*) AS new_users FROM (
     FROM ad_events WHERE {IDENTIFIED_SQL} GROUP BY 1
 ) GROUP BY day
 """
+
+REAL_DAY_SQL = """CASE WHEN regexp_full_match(substr(requestdate, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    THEN TRY_CAST(substr(requestdate, 1, 10) AS DATE) END"""
+
+RETENTION_BY_COHORT_SQL = f"""
+WITH seen AS (SELECT DISTINCT {PRIMARY_ID_SQL} AS u, {REAL_DAY_SQL} AS day FROM ad_events WHERE {IDENTIFIED_SQL}),
+firsts AS (SELECT u, min(day) AS first FROM seen GROUP BY u),
+sizes AS (SELECT first, count(*) AS cohort_users FROM firsts GROUP BY first)
+SELECT CAST(first AS VARCHAR) AS cohort_day, CAST(day - first AS INTEGER) AS days_since, count(*) AS users,
+       any_value(cohort_users) AS cohort_users, count(*) / any_value(cohort_users) AS retention
+FROM seen JOIN firsts USING (u) JOIN sizes USING (first) WHERE day IS NOT NULL GROUP BY first, day
+"""
+
+FREQUENCY_BY_ORDER_SQL = f"""
+SELECT adorderid, impressions, count(*) AS users, count(*) FILTER (WHERE clicks > 0) AS clickers FROM (
+    SELECT adorderid, {PRIMARY_ID_SQL} AS u, count(*) FILTER (WHERE requestmode = 2) AS impressions,
+           count(*) FILTER (WHERE requestmode = 3) AS clicks
+    FROM ad_events WHERE ({IDENTIFIED_SQL}) AND adorderid <> 0 AND iseffective = 1 GROUP BY 1, 2
+) WHERE impressions > 0 GROUP BY 1, 2
+"""
+
+ATTRIBUTED_CLICKS_SQL = f"""
+WITH e AS (
+    SELECT sessionid, {PRIMARY_ID_SQL} AS user_id, adorderid, requestdate, requestmode,
+           CASE WHEN regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN TRY_CAST(requestdate AS TIMESTAMP) END AS at
+    FROM ad_events WHERE iseffective = 1 AND requestmode IN (2, 3)
+),
+c AS (SELECT row_number() OVER () AS n, * FROM e WHERE requestmode = 3),
+m AS (
+    SELECT c.n, e.sessionid, e.requestdate, e.at
+    FROM c JOIN e ON e.requestmode = 2 AND e.user_id = c.user_id AND e.adorderid = c.adorderid AND e.at <= c.at
+    WHERE c.adorderid <> 0 QUALIFY row_number() OVER (PARTITION BY c.n ORDER BY e.at DESC, e.sessionid NULLS LAST) = 1
+)
+SELECT c.sessionid, c.user_id, c.adorderid, c.requestdate AS clickdate, m.sessionid AS impression_sessionid,
+       m.requestdate AS impressiondate, date_diff('second', m.at, c.at) AS seconds
+FROM c LEFT JOIN m USING (n)
+"""

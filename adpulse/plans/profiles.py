@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import profiles as P
+from adpulse.operators.attribution import is_click
 from adpulse.operators.geo import locate
 from adpulse.operators.identity import identified_events, primary_id
 from adpulse.operators.tags import event_tags
@@ -80,6 +81,17 @@ def tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.tag_reach(profile_table(spark, data_dir))
 
 
+def long_term_profiles(spark: SparkSession, data_dir: str, half_life: float = 7.0) -> DataFrame:
+    """Each user's stored daily profiles in one, older days weighing less."""
+    return P.long_term_profiles(read_table(spark, data_dir, "profile_store"), half_life)
+
+
+def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who have not clicked, scored by how much they resemble those who have."""
+    clicks = identified_events(inputs.events(spark, data_dir)).where(is_click())
+    return P.lookalike_scores(profile_table(spark, data_dir), clicks.select(primary_id().alias("user_id")).distinct())
+
+
 PROFILE_STORE_LATEST_SQL = """
 SELECT user_id, max(day) AS day, arg_max(tags, day) AS tags FROM profile_store GROUP BY user_id
 """
@@ -113,3 +125,30 @@ UPSERTED_PROFILE_STORE_SQL = f"""
 SELECT user_id, tags, day FROM profile_store WHERE day <> '{DEFAULT_DAY}'
 UNION ALL SELECT * FROM ({UPSERTED_DAY_SQL})
 """
+
+LONG_TERM_PROFILES_SQL = r"""
+WITH kept AS (
+    SELECT user_id, day, CAST(strptime(day, '%Y%m%d') AS DATE) AS date, tags FROM profile_store
+    WHERE regexp_full_match(day, '[0-9]{8}') AND try_strptime(day, '%Y%m%d') IS NOT NULL
+      AND tags <> '' AND regexp_replace(tags, '(.+?),([0-9]{1,15})(,|$)', '', 'gs') = ''
+),
+pairs AS (
+    SELECT user_id, day, date, unnest(regexp_extract_all(tags, '(?s)(.+?),([0-9]{1,15})(,|$)', 1)) AS tag,
+           unnest(regexp_extract_all(tags, '(?s)(.+?),([0-9]{1,15})(,|$)', 2)) AS weight
+    FROM kept
+)
+SELECT user_id, tag, sum(CAST(weight AS DOUBLE) * pow(0.5, ((SELECT max(date) FROM kept) - date) / 7.0)) AS weight,
+       count(DISTINCT day) AS days, max(day) AS last_day
+FROM pairs GROUP BY user_id, tag
+"""
+
+LOOKALIKE_AUDIENCE_SQL = f"""
+WITH p AS ({PROFILE_ROWS_SQL}),
+seeds AS (SELECT DISTINCT {PRIMARY_ID_SQL} AS user_id FROM ad_events
+          WHERE ({IDENTIFIED_SQL}) AND requestmode = 3 AND iseffective = 1),
+n AS (SELECT user_id, sqrt(sum(weight * weight)) AS length FROM p GROUP BY user_id),
+s AS (SELECT tag, sum(weight / length) AS pull FROM p JOIN n USING (user_id) JOIN seeds USING (user_id) GROUP BY tag)
+SELECT user_id, coalesce(sum(weight * pull), 0) / any_value(length) / (SELECT sqrt(sum(pull * pull)) FROM s) AS score
+FROM p JOIN n USING (user_id) LEFT JOIN s USING (tag)
+WHERE user_id NOT IN (SELECT user_id FROM seeds) GROUP BY user_id
+"""

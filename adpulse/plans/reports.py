@@ -112,6 +112,11 @@ def top_apps_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return R.top_apps_by_spend(_events(spark, data_dir), _dictionary(spark, data_dir), k)
 
 
+def report_area_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel per province and city, resent sessions counted once."""
+    return R.deduplicated_area_report(_events(spark, data_dir))
+
+
 def report_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel per city with province subtotals and the grand total."""
     return R.area_rollup_report(_events(spark, data_dir))
@@ -285,3 +290,14 @@ ALL_DIMENSIONS_FUNNEL_SQL = "\nUNION ALL\n".join(
     + (f", {k2}" if k2 else "")
     for name, k1, k2 in R.REPORT_DIMENSIONS
 )
+
+_COPY_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in R.COPY_ORDER)
+
+DEDUPLICATED_AREA_FUNNEL_SQL = f"""
+WITH counted AS (
+    SELECT * FROM ad_events WHERE {not_blank_sql("sessionid")}
+    QUALIFY row_number() OVER (PARTITION BY sessionid ORDER BY {_COPY_ORDER_SQL}) = 1
+    UNION ALL SELECT * FROM ad_events WHERE NOT coalesce({not_blank_sql("sessionid")}, false)
+)
+SELECT provincename, cityname, {FUNNEL_COLUMNS_SQL} FROM counted GROUP BY ALL
+"""

@@ -75,6 +75,12 @@ PAIRS = [
     (reports.resent_events, reports.RESENT_EVENTS_SQL),
     (reports.report_all_dimensions, reports.ALL_DIMENSIONS_FUNNEL_SQL),
     (audience.new_users_by_day, audience.NEW_USERS_BY_DAY_SQL),
+    (reports.report_area_deduplicated, reports.DEDUPLICATED_AREA_FUNNEL_SQL),
+    (audience.retention_by_cohort, audience.RETENTION_BY_COHORT_SQL),
+    (audience.frequency_by_order, audience.FREQUENCY_BY_ORDER_SQL),
+    (audience.attribute_clicks, audience.ATTRIBUTED_CLICKS_SQL),
+    (profiles.long_term_profiles, profiles.LONG_TERM_PROFILES_SQL),
+    (profiles.lookalike_audience, profiles.LOOKALIKE_AUDIENCE_SQL),
 ]
 
 
