@@ -12,7 +12,10 @@ bytes it covers are removed.
    joined to one string, whose suffixes are put in order by induced sorting,
    see :mod:`adpulse.llm.suffix_order`.  Suffixes with a long common prefix
    are neighbours then.
-3. The repeated stretches return to their documents.
+3. Anchors with more fragments than a group may hold, as around a passage of
+   very many documents, are not grouped: fragments that occur twice are found
+   by their hash, and the strings of all others are counted by hash.
+4. The repeated stretches return to their documents.
 
 Equal fragments of one slice of text travel once, with all their places.
 """
@@ -34,6 +37,8 @@ from adpulse.session import shared_dir
 from adpulse.sources.tables import read_table
 
 GROUP_BYTES = 4 << 20
+# Most of a group that the fragments of one anchor may take, so that groups are of similar size.
+ANCHOR_SHARE = 4
 
 
 def _repeats(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,11 +56,15 @@ def _anchors(length: int):
     return count
 
 
-def _fragments(length: int, repeated: np.ndarray, groups: int):
+def _fragments(length: int, repeated: np.ndarray, groups: int, crowded: np.ndarray | None = None, of_crowded: bool = False):
+    """Fragments whose anchor may be repeated; with a ``crowded`` bitmap only those it lets through, or only the others."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=4 << 20):
             first, starts, anchors = passages(part.data, part.offsets, length)
             open_ = passes(repeated, anchors)
+            if crowded is not None:
+                open_ &= passes(crowded, anchors) == of_crowded
             first, size, anchors = first[open_], starts[open_] + length - 1, anchors[open_]
             same = SubstringHashes(part.data).of(first, first + size)
             _, one, which = np.unique(same, return_index=True, return_inverse=True)
@@ -150,6 +159,59 @@ def _stretches(length: int):
     return compare
 
 
+def _strings(length: int):
+    """Hashes of the ``length``-byte strings of all fragments, once for each fragment and slice."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "bytes"):
+            own, place = _repeats(part.lengths - length + 1)
+            start = part.offsets[own] + place
+            strings, seen = np.unique(SubstringHashes(part.data).of(start, start + length), return_counts=True)
+            yield pa.record_batch({"string": pa.array(strings.astype(np.int64)), "seen": pa.array(seen)})
+
+    return cut
+
+
+def _string_places(length: int, repeated: np.ndarray):
+    """The strings that may be ``repeated``, with their places."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "bytes"):
+            own, place = _repeats(part.lengths - length + 1)
+            start = part.offsets[own] + place
+            strings = SubstringHashes(part.data).of(start, start + length)
+            open_ = passes(repeated, strings)
+            own, start = own[open_], part.rows["start"].to_numpy()[own[open_]] + place[open_]
+            yield pa.record_batch(
+                {
+                    "string": pa.array(strings[open_].astype(np.int64)),
+                    "key": part.rows["key"].take(pa.array(own)),
+                    "check": part.rows["check"].take(pa.array(own)),
+                    "start": pa.array(start),
+                    "end": pa.array(start + length),
+                }
+            )
+
+    return cut
+
+
+def _crowded_stretches(pieces: DataFrame, length: int) -> DataFrame:
+    """What :func:`_stretches` finds, without bringing the fragments of an anchor together."""
+    pieces = pieces.select(F.xxhash64("bytes").alias("fragment"), "bytes", "key", "check", "start").checkpoint()
+    copied = pieces.groupBy("fragment").agg(F.sum(F.size("start")).alias("times")).where("times > 1").checkpoint()
+    places = F.explode(F.arrays_zip("key", "check", "start")).alias("place")
+    whole = pieces.join(copied, "fragment", "left_semi").select(places, F.length("bytes").alias("size"))
+    whole = whole.select("place.key", "place.check", "place.start", (F.col("place.start") + F.col("size")).alias("end"))
+    strings = pieces.select("bytes").mapInArrow(_strings(length), "string long, seen long")
+    strings = strings.groupBy("string").agg(F.sum("seen").alias("seen")).where("seen > 1").checkpoint()
+    # The fragments left have one place each.
+    single = pieces.join(copied, "fragment", "left_anti").select("bytes", *(F.col(c)[0].alias(c) for c in ("key", "check", "start")))
+    parts = single.mapInArrow(
+        _string_places(length, sieve(strings, "string")), "string long, key long, check int, start long, end long"
+    )
+    return whole.union(parts.join(strings, "string", "left_semi").drop("string"))
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, limit=4 << 20):
         raw, removed, spans, kept = part.data.tobytes(), [], [], []
@@ -193,13 +255,20 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
     counts = docs.select("text").mapInArrow(_anchors(length), "anchor long, seen long")
     repeated = counts.groupBy("anchor").agg(F.sum("seen").alias("seen")).where("seen > 1")
     repeated = repeated.checkpoint()
-    fragments = repeated.agg(F.sum("seen")).first()[0] or 0
-    groups = max(1, fragments * 3 * length // 2 // GROUP_BYTES)
-    pieces = keyed.select("text", "key", "check").mapInArrow(
-        _fragments(length, sieve(repeated, "anchor"), groups),
-        "bucket int, anchor long, bytes binary, key array<long>, check array<int>, start array<long>",
-    )
+    fragment_bytes = 3 * length // 2
+    fragments, most = repeated.agg(F.sum("seen"), F.max("seen")).first()
+    groups = max(1, (fragments or 0) * fragment_bytes // GROUP_BYTES)
+    limit = GROUP_BYTES // ANCHOR_SHARE // fragment_bytes
+    open_, crowded = sieve(repeated, "anchor"), None
+    if (most or 0) > limit:
+        crowded = sieve(repeated.where(F.col("seen") > limit), "anchor")
+    texts = keyed.select("text", "key", "check")
+    schema = "bucket int, anchor long, bytes binary, key array<long>, check array<int>, start array<long>"
+    pieces = texts.mapInArrow(_fragments(length, open_, groups, crowded), schema)
     found = pieces.groupBy("bucket").applyInArrow(_stretches(length), "key long, check int, start long, end long")
+    if crowded is not None:
+        pieces = texts.mapInArrow(_fragments(length, open_, groups, crowded, of_crowded=True), schema)
+        found = found.union(_crowded_stretches(pieces, length))
     stretches = found.groupBy("key", "check").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
     stretches = stretches.select([F.col(c).alias(c) for c in stretches.columns])
     joined = keyed.join(stretches, ["key", "check"], "left").select("doc_id", "text", "stretches")

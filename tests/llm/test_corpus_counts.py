@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from fractions import Fraction
 
+from adpulse.llm import repeated_passages
 from adpulse.llm.backoff_scores import backoff_scores
 from adpulse.llm.mixing import mix_sources, share_by_weight, take_mix
 from adpulse.llm.repeated_passages import remove_repeated
@@ -46,6 +47,29 @@ def test_repeated_passages_match_every_string(spark):
     assert found == list(_without_repeats(texts, 100))
 
 
+def test_passage_of_many_documents_fits_into_groups(spark, monkeypatch):
+    most, stretches = 1 << 14, repeated_passages._stretches
+
+    def bounded(length):
+        compare = stretches(length)
+
+        def check(group):
+            held = sum(map(len, group["bytes"].to_pylist()))
+            assert held <= most, f"a group holds {held} bytes"
+            return compare(group)
+
+        return check
+
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", most)
+    monkeypatch.setattr(repeated_passages, "_stretches", bounded)
+    shared = prose(9, 40)
+    texts = [f"{prose(k % 290, 25)} {shared} {prose(k % 290 + 500, 20)}" for k in range(300)]
+    texts += ["ab" * 3000, shared[7:], shared[:-9], prose(800, 25), None, prose(801, 20) + prose(801, 20)]
+    rows = remove_repeated(documents(spark, texts), length=100).orderBy("doc_id").collect()
+    found = [(r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).digest()) for r in rows]
+    assert found == list(_without_repeats(texts, 100))
+
+
 def test_shares_stop_at_the_limit_and_add_up():
     assert share_by_weight([10, 100, 100], [3, 1, 2], Fraction(210), 2) == [20, Fraction(190, 3), Fraction(380, 3)]
     assert share_by_weight([], [], Fraction(0), 2) == []
