@@ -1,9 +1,8 @@
 """Documents packed into training sequences of a fixed number of tokens.
 
 Only documents longer than a sequence are cut; the rest stay whole.  The
-pieces are packed by bin completion: around the largest piece left, the
-fillings that no other filling dominates are tried, the fullest first; a
-branch ends when its waste reaches that of the best packing so far, which is
+pieces are packed by bin completion: around the largest piece left, fillings
+of any number of pieces are tried, the fullest first; a branch ends when its waste reaches that of the best packing so far, which is
 best-fit decreasing at first.  Pieces of one length are alike, so the search
 works on counts per length and repeats a filling as often as they allow.
 
@@ -40,37 +39,40 @@ def _largest_fitting(counts: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(counts > 0, np.arange(len(counts)), 0))
 
 
-def _fillings(counts: np.ndarray, room: int) -> list[Filling]:
-    """Undominated fillings of ``room`` with up to three pieces, the fullest first.
+def _fillings(counts: np.ndarray, room: int) -> Iterator[Filling]:
+    """Fillings of ``room`` with any number of pieces, the fullest first.
 
-    Of fillings that are equally full, the one with fewer and larger pieces
-    dominates, as it leaves the small pieces that fit anywhere.
+    Of fillings that are equally full, those with larger pieces come first, as
+    they leave the small pieces that fit anywhere.
     """
-    fits = _largest_fitting(counts)
-    one = int(fits[room])
-    if one == 0:
-        return [()]
-    if one == room:
-        return [(one,)]
-    found: list[Filling] = [(one,)]
-    firsts = np.flatnonzero(counts[: room + 1])[::-1]
-    seconds = fits[np.minimum(room - firsts, firsts)]
-    twice = (seconds == firsts) & (counts[firsts] < 2)
-    seconds[twice] = fits[firsts[twice] - 1]
-    best = int(np.argmax(firsts + seconds))
-    if seconds[best]:
-        found.append((int(firsts[best]), int(seconds[best])))
-    if sum(found[-1]) < room:
-        a, b = firsts[:, None], firsts[None, :]
-        rest = room - a - b
-        ok = (b <= a) & (rest > 0) & ((a != b) | (counts[a] > 1))
-        third = np.where(ok, fits[np.clip(np.minimum(rest, b), 0, room)], 0)
-        third[(third == b) & (counts[b] < 2 + (a == b))] = 0
-        total = np.where(third > 0, a + b + third, 0)
-        x, y = np.unravel_index(int(np.argmax(total)), total.shape)
-        if total[x, y]:
-            found.append((int(firsts[x]), int(firsts[y]), int(third[x, y])))
-    return sorted(found, key=lambda f: (-sum(f), len(f)))
+    sizes = np.flatnonzero(counts[: room + 1]).tolist()
+    most = [min(int(counts[n]), room // n) for n in sizes]
+    # Bit t of reach[k] tells whether the first k sizes can fill t tokens.
+    reach = [1]
+    for n, left in zip(sizes, most, strict=True):
+        sums, times = reach[-1], 1
+        while left:
+            times = min(times, left)
+            sums |= sums << (n * times)
+            left -= times
+            times *= 2
+        reach.append(sums & ((1 << (room + 1)) - 1))
+
+    def fill(total: int, k: int) -> Iterator[Filling]:
+        if total == 0:
+            yield ()
+            return
+        while k and reach[k] >> total & 1:
+            k -= 1
+            for times in range(min(most[k], total // sizes[k]), 0, -1):
+                rest = total - times * sizes[k]
+                if reach[k] >> rest & 1:
+                    for others in fill(rest, k):
+                        yield (sizes[k],) * times + others
+
+    for total in range(room, -1, -1):
+        if reach[-1] >> total & 1:
+            yield from fill(total, len(sizes))
 
 
 def _take(counts: np.ndarray, filling: Filling) -> int:
@@ -103,25 +105,33 @@ def complete_bins(counts: np.ndarray, room: int, steps: int = SEARCH_STEPS) -> l
     fewest = sum(times for _, times in best)
     total = int((counts * np.arange(len(counts))).sum())
     least = -(-total // room)
-    stack: list[tuple[np.ndarray, list[tuple[Filling, int]], int, int]] = [(counts.copy(), [], 0, 0)]
-    while stack and steps and fewest > least:
-        left, bins, used, waste = stack.pop()
-        # Every sequence more than the best packing may waste is one too many.
-        if waste > (fewest - 1) * room - total:
-            continue
-        if not left.any():
-            best, fewest = bins, used
-            continue
-        steps -= 1
+
+    def branches(left: np.ndarray) -> tuple[int, Iterator[Filling]]:
         largest = int(np.flatnonzero(left)[-1])
         others = left.copy()
         others[largest] -= 1
-        for filling in reversed(_fillings(others, room - largest)):
-            after = left.copy()
-            times = _take(after, (largest, *filling))
-            stack.append(
-                (after, [*bins, ((largest, *filling), times)], used + times, waste + times * (room - largest - sum(filling)))
-            )
+        return largest, _fillings(others, room - largest)
+
+    stack = [(counts.copy(), [], 0, 0, *branches(counts))] if total else []
+    while stack and steps and fewest > least:
+        left, bins, used, waste, largest, fillings = stack[-1]
+        filling = next(fillings, None)
+        # Every sequence more than the best packing may waste is one too many; later fillings waste no less.
+        spare = (fewest - 1) * room - total - waste
+        if filling is None or room - largest - sum(filling) > spare:
+            stack.pop()
+            continue
+        steps -= 1
+        after = left.copy()
+        times = _take(after, (largest, *filling))
+        lost = times * (room - largest - sum(filling))
+        if lost > spare:
+            continue
+        packed = [*bins, ((largest, *filling), times)]
+        if after.any():
+            stack.append((after, packed, used + times, waste + lost, *branches(after)))
+        elif used + times < fewest:
+            best, fewest = packed, used + times
     return best
 
 

@@ -78,6 +78,14 @@ def test_bin_completion_finds_the_fewest_sequences(seed):
     assert sum(times for _, times in bins) == _fewest(lengths.tolist(), 20)
 
 
+def test_sequences_of_many_pieces_are_searched():
+    counts = np.zeros(1025, np.int64)
+    counts[[150, 190]] = 125_000
+    bins = complete_bins(counts, 1024)
+    assert sum(times for _, times in bins) == 41_667
+    assert all(sum(times * f.count(n) for f, times in bins) == 125_000 for n in (150, 190))
+
+
 def test_pieces_lie_side_by_side():
     lengths = np.random.default_rng(3).integers(1, 1025, 5000)
     sequence, offset = pack_lengths(lengths, 1024)
