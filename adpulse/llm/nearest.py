@@ -67,6 +67,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, block_rows: int = BL
 
     queries = rows.where(is_query).select("*", dealt("q", q_blocks)).select("*", each("c", c_blocks))
     candidates = rows.select("*", dealt("c", c_blocks)).select("*", each("q", q_blocks))
+    candidates = candidates.select([F.col(c).alias(c) for c in candidates.columns])  # columns of its own beside those of queries
 
     def tile(q: pa.Table, c: pa.Table) -> pa.Table:
         found = np.zeros(0, np.int64), np.zeros(0, np.int64)

@@ -46,6 +46,11 @@ def test_nearest_match_all_products(spark, block_rows):
     assert [(r["query_id"], r["rank"], r["vec_id"]) for r in rows] == expected
 
 
+def test_nearest_can_be_counted_and_read_by_column(spark):
+    found = nearest(_table(spark, _vectors(3, 40)), "vec_id % 10 = 0", 5)
+    assert found.count() == 20 and found.select("rank").distinct().count() == 5
+
+
 def test_empty_tables(spark):
     none = _table(spark, [])
     assert nearest(none, "true").count() == 0 and group_vectors(none).count() == len(ODD)
