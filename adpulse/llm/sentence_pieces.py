@@ -2,14 +2,13 @@
 
 In a vocabulary whose pieces hold white-space markers only at their start, no
 piece reaches from one marked word into the next.  Texts are therefore cut
-before every marker that follows a visible character.  The words of all texts
-go into one table without repeats, the library segments that table, and the
-ids are joined back to the places of their words.  The result is what the
-library gives for the whole text.
+before every marker that follows a visible character.  A table holds the ids
+of every distinct marked word; the library segments the words that are new to
+it, and the ids are joined back to the places of their words.  The result is
+what the library gives for the whole text.
 
-Documents travel in slices of about a megabyte: a slice lists its distinct
-words, and its documents are numbers into that list, so a word costs one row a
-slice rather than one for each place.
+Each Python worker keeps a table of its own from task to task, so texts never
+move between machines.  A full table starts afresh.
 
 A null text has the ids of an empty one, which are none.  Repeated rows all
 stay.  Columns other than ``doc_id`` and ``text`` are not read.
@@ -19,22 +18,23 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from adpulse.llm.texts import SubstringHashes, return_memory, text_slices
 from adpulse.llm.tokens import tokenizer_file
-from adpulse.operators.joins import settled
-from adpulse.session import fresh_path
 from adpulse.sources.tables import read_table
 
 MARKER = "▁"
 
+# Words remembered by one Python worker, about 30 bytes each.
+REMEMBERED_WORDS = 1_500_000
+
 
 @functools.lru_cache(maxsize=2)
 def _model(path: str) -> SentencePieceProcessor:
@@ -69,71 +69,64 @@ def marked_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return starts + own_marker[starts], ends, np.searchsorted(starts, offsets)
 
 
-def _code_type(words: int) -> type:
-    return np.uint16 if words <= 1 << 16 else np.uint32
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of distinct words (``code``, ``word``) and of documents (``doc_id``, ``codes``), slice by slice."""
-    number = TaskContext.get().partitionId() << 32
-    for part in text_slices(batches):
-        starts, ends, firsts = marked_words(part.data, part.offsets)
-        keys, first, codes = np.unique(SubstringHashes(part.data).of(starts, ends), return_index=True, return_inverse=True)
-        raw, codes = part.data.tobytes(), codes.astype(_code_type(len(keys)))
-        words = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-        docs = [codes[a:b].tobytes() for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True)]
-        n, m = len(words), len(docs)
-        yield pa.record_batch(
-            {
-                "slice": np.full(n + m, number),
-                "code": pa.concat_arrays([pa.array(np.arange(n, dtype=np.int32)), pa.nulls(m, pa.int32())]),
-                "word": pa.array(words + [None] * m, pa.binary()),
-                "doc_id": pa.concat_arrays([pa.nulls(n, pa.int64()), part.rows["doc_id"].cast(pa.int64())]),
-                "codes": pa.array([None] * n + docs, pa.binary()),
-            }
-        )
-        number += 1
-
-
-def _segment(path: str):
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(path)
-        for batch in batches:
-            words = [w.decode("utf-8", "replace") for w in batch["word"].to_pylist()]
-            # The library puts a marker before every text but an empty one.
-            ids = [found or [model.piece_to_id(MARKER)] for found in model.encode(words, num_threads=1)]
-            yield pa.record_batch({"word": batch["word"], "ids": pa.array(ids, pa.list_(pa.int32()))})
-
-    return segment
+class WordTable:
+    """The ids of distinct words, found by the words' hashes."""
+
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
+        self._model, self._remembered = SentencePieceProcessor(model_file=path), remembered
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes = np.zeros(0, np.uint64)
+        self._begins = self._sizes = np.zeros(0, np.int32)
+        self._ids = np.zeros(0, np.int32)
+
+    def _segment(self, words: list[str]) -> list[list[int]]:
+        # The library puts a marker before every text but an empty one.
+        return [ids or [self._model.piece_to_id(MARKER)] for ids in self._model.encode(words, num_threads=1)]
+
+    def _add(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = self._segment(words)
+        sizes = np.fromiter(map(len, found), np.int32, len(found))
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._begins = np.insert(self._begins, at, len(self._ids) + np.cumsum(sizes, dtype=np.int32) - sizes)
+        self._sizes = np.insert(self._sizes, at, sizes)
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))])
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and where each text's ids begin."""
+        starts, ends, firsts = marked_words(data, offsets)
+        hashes, first, word = np.unique(SubstringHashes(data).of(starts, ends), return_index=True, return_inverse=True)
+        if len(self._hashes) + len(hashes) > self._remembered:
+            self._forget()
+        new = np.flatnonzero(~np.isin(hashes, self._hashes, assume_unique=True))
+        raw = data.tobytes()
+        spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+        self._add(hashes[new], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
+        place = np.searchsorted(self._hashes, hashes)[word]
+        size = self._sizes[place]
+        before = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+        ids = self._ids[np.arange(before[-1]) + np.repeat(self._begins[place] - before[:-1], size)]
+        return ids, before[firsts]
 
 
-def _join_back(docs: pa.Table, words: pa.Table) -> pa.Table:
-    """The ids of a slice's documents, taken from its words by their numbers."""
-    words = words.sort_by("code")
-    pieces = words["ids"].combine_chunks()
-    sizes, flat = pieces.value_lengths().to_numpy(zero_copy_only=False), pieces.flatten().to_numpy()
-    begins = np.cumsum(sizes, dtype=np.int64) - sizes
-    raw = docs["codes"].to_pylist()
-    code = np.frombuffer(b"".join(raw), _code_type(len(words)))
-    size = sizes[code]
-    ends = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
-    ids = flat[np.arange(ends[-1]) - np.repeat(ends[:-1] - begins[code], size)]
-    places = np.cumsum([0, *map(len, raw)]) // code.itemsize
-    return pa.table({"doc_id": docs["doc_id"], "ids": pa.LargeListArray.from_arrays(ends[places], ids).cast(pa.list_(pa.int32()))})
+@functools.lru_cache(maxsize=2)
+def _table(path: str) -> WordTable:
+    return WordTable(path)
 
 
 def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id`` and ``ids`` of every row of ``docs``; ``model`` is the path of a SentencePiece model."""
     check_model(model)
-    path = fresh_path(docs.sparkSession, "marked-words")
-    schema = "slice long, code int, word binary, doc_id long, codes binary"
-    docs.select("doc_id", "text").mapInArrow(_cut, schema).write.parquet(path)
-    cut = docs.sparkSession.read.schema(schema).parquet(path)
-    places = cut.where("code is not null").select("slice", "code", "word")
-    table = settled(places.select("word").distinct().mapInArrow(_segment(model), "word binary, ids array<int>"))
-    found = places.join(table, "word").select("slice", "code", "ids")
-    texts = cut.where("code is null").select(F.col("slice").alias("part"), F.col("doc_id").alias("doc_id"), F.col("codes").alias("codes"))
-    return texts.groupBy("part").cogroup(found.groupBy("slice")).applyInArrow(_join_back, "doc_id long, ids array<int>")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            ids, begins = _table(model).encode(part.data, part.offsets)
+            lists = pa.ListArray.from_arrays(begins.astype(np.int32), ids)
+            yield pa.record_batch({"doc_id": part.rows["doc_id"], "ids": lists})
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, model: str) -> DataFrame:

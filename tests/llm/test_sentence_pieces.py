@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from adpulse.llm.sentence_pieces import decode_ids, encode_texts
+from adpulse.llm.sentence_pieces import WordTable, decode_ids, encode_texts
 from adpulse.llm.tokens import tokenizer_file
 from tests.llm.helpers import documents, odd_texts
 
@@ -38,3 +39,11 @@ def test_documents_match_the_library(spark, sf_small, model):
 
 def test_no_documents(spark, model):
     assert decode_ids(encode_texts(documents(spark, []), model), model).count() == 0
+
+
+def test_a_full_table_starts_afresh(model):
+    library = SentencePieceProcessor(model_file=model)
+    table = WordTable(model, remembered=5)
+    for text in ("a b c", "d e f", "a b c", "g h i j k l m"):
+        ids, begins = table.encode(np.frombuffer(text.encode(), np.uint8), np.array([0, 2, len(text)]))
+        assert np.split(ids, begins[1:-1])[1].tolist() == library.encode(text[2:])
