@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from adpulse.operators import profiles as P
 from adpulse.sources.profile_store import ProfileStore
 
@@ -56,3 +58,59 @@ def test_upsert_into_a_new_store(spark, scratch):
     assert store.read().count() == 0
     store.upsert(spark.createDataFrame([("u1", "A,1")], "user_id string, tags string"), "d1")
     assert sorted_rows(store.read()) == [("u1", "A,1", "d1")]
+
+
+def _rows(spark, rows):
+    return spark.createDataFrame(rows, "user_id string, tags string")
+
+
+def test_an_upsert_writes_only_its_own_rows(spark, scratch):
+    old = spark.range(100).selectExpr("concat('u', id) AS user_id", "'A,1' AS tags", "concat('d', id % 2) AS day")
+    store = ProfileStore.create(spark, os.path.join(scratch, "store"), old)
+    store.upsert(_rows(spark, [("u1", "B,2"), ("new", "C,3")]), "d1")
+    newest = store.versions()["d1"][-1]
+    assert spark.read.parquet(f"{store.path}/version={newest}").count() == 2
+    assert len(store.versions()["d0"]) == 1
+    got = {(r.user_id, r.day): r.tags for r in store.read().collect()}
+    assert len(got) == 101 and got["u1", "d1"] == "B,2" and got["new", "d1"] == "C,3" and got["u3", "d1"] == "A,1"
+
+
+def test_a_write_that_dies_changes_nothing(spark, scratch, monkeypatch):
+    store = ProfileStore(spark, os.path.join(scratch, "store"))
+    store.upsert(_rows(spark, [("u1", "A,1")]), "d1")
+
+    def die(*_):
+        raise OSError("made up: the machine is gone")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ProfileStore, "_commit", die)
+        with pytest.raises(OSError):
+            store.upsert(_rows(spark, [("u1", "lost,1")]), "d1")
+    assert sorted_rows(ProfileStore(spark, store.path).read()) == [("u1", "A,1", "d1")]
+    store.upsert(_rows(spark, [("u2", "B,1")]), "d1")
+    assert sorted_rows(store.read()) == [("u1", "A,1", "d1"), ("u2", "B,1", "d1")]
+
+
+def test_the_second_of_two_writers_fails(spark, scratch, monkeypatch):
+    one, other = (ProfileStore(spark, os.path.join(scratch, "store")) for _ in range(2))
+    commit = ProfileStore._commit
+
+    def after_the_other(self, number, versions):
+        monkeypatch.setattr(ProfileStore, "_commit", commit)
+        other.upsert(_rows(spark, [("u2", "B,1")]), "d1")
+        commit(self, number, versions)
+
+    monkeypatch.setattr(ProfileStore, "_commit", after_the_other)
+    with pytest.raises(FileExistsError):
+        one.upsert(_rows(spark, [("u1", "A,1")]), "d1")
+    assert sorted_rows(one.read()) == [("u2", "B,1", "d1")]
+
+
+def test_many_versions_are_merged_and_deleted(spark, scratch):
+    store = ProfileStore(spark, os.path.join(scratch, "store"), merge_after=2)
+    for k in range(8):
+        store.upsert(_rows(spark, [("u", f"A,{k}"), (f"u{k}", "B,1")]), "d1")
+        assert len(store.versions()["d1"]) <= 2
+    assert sorted_rows(store.read()) == [("u", "A,7", "d1")] + [(f"u{k}", "B,1", "d1") for k in range(8)]
+    kept = [name for name in os.listdir(store.path) if name.startswith("version=")]
+    assert len(kept) < 8
