@@ -47,20 +47,23 @@ def in_box(
     return (lon >= min_lon) & (lon <= max_lon) & (lat > min_lat) & (lat < max_lat)
 
 
+def _with_point(events: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+    """Events with ``lon`` and ``lat`` parsed once.
+
+    The point is produced through a one-row ``inline``, so later steps test the
+    parsed values instead of Spark copying the parse into every comparison.
+    """
+    point = F.struct(java_double(F.col("long")).alias("lon"), java_double(F.col("lat")).alias("lat"))
+    return events.select(*keep, F.inline(F.array(point)))
+
+
 def locate(
     events: DataFrame,
     keep: Sequence[str] = ("sessionid",),
     box: tuple[float, float, float, float] = (BOX_MIN_LON, BOX_MAX_LON, BOX_MIN_LAT, BOX_MAX_LAT),
 ) -> DataFrame:
-    """In-box events with parsed ``lon``, ``lat`` and their geohash ``cell``.
-
-    The point is parsed once and produced through a one-row ``inline``, so the
-    box filter tests the parsed values instead of Spark copying the parse
-    into the filter once per comparison.
-    """
-    point = F.struct(java_double(F.col("long")).alias("lon"), java_double(F.col("lat")).alias("lat"))
-    parsed = events.select(*keep, F.inline(F.array(point)))
-    boxed = parsed.where(in_box(F.col("lon"), F.col("lat"), *box))
+    """In-box events with parsed ``lon``, ``lat`` and their geohash ``cell``."""
+    boxed = _with_point(events, keep).where(in_box(F.col("lon"), F.col("lat"), *box))
     located = with_geohash(boxed, "lon", "lat", "cell", CELL_PRECISION)
     # Every row here has a point, so the cell is never NULL.  Saying so keeps
     # the optimizer from inferring a NULL filter on the cell and copying the
@@ -68,6 +71,19 @@ def locate(
     return located.withColumn("cell", F.coalesce(F.col("cell"), F.lit("")))
 
 
+def with_cell(events: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+    """All events with their ``cell``, which is a few characters of no cell outside the service box.
+
+    Such values differ between events, so that a join on the cell spreads them.
+    """
+    points = _with_point(events, keep)
+    inside = in_box(F.col("lon"), F.col("lat"))
+    points = points.withColumns({c: F.when(inside, F.col(c)) for c in ("lon", "lat")})
+    nowhere = F.concat(F.lit("-"), F.pmod(F.monotonically_increasing_id(), F.lit(1000)).cast("string"))
+    located = with_geohash(points, "lon", "lat", "cell", CELL_PRECISION)
+    return located.withColumn("cell", F.coalesce("cell", nowhere)).drop("lon", "lat")
+
+
 def response_areas(body: Column) -> Column:
     """Business-area names of one answer: status 1, items that are objects with a text name."""
     # The parser ignores text after a complete value.  Inside an array and

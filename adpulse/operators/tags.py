@@ -12,8 +12,8 @@ Each family turns an event into zero or more tags of weight 1:
 * keyword     ``K`` + each '|'-separated piece of 3 to 8 characters not on the stop list
 * area        each distinct business-area name of the event's location, unprefixed
 
-The six single-valued families are computed in one projection and exploded
-together; keywords and areas are generated separately and unioned.
+:func:`event_tags` gives all families from one scan of the events; the others
+give one family each.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import not_blank
+from adpulse.operators.geo import with_cell
 from adpulse.operators.reports import label_code
 
 # Tag for an app whose name is blank and which the dictionary does not know.
@@ -164,12 +165,15 @@ def area_tags(located: DataFrame, keys: Sequence[str], cell_areas: DataFrame) ->
     )
 
 
+def _marked(tags: Column, word: bool) -> Column:
+    return F.transform(tags, lambda tag: F.struct(tag.alias("tag"), F.lit(word).alias("_word")))
+
+
 def event_tags(
     events: DataFrame,
     keys: Sequence[str],
     dictionary: DataFrame,
     stop_words: DataFrame,
-    located: DataFrame | None,
     cell_areas: DataFrame | None,
     app_fallback: str = "dictionary",
     stop_mode: str = "drop",
@@ -177,31 +181,47 @@ def event_tags(
 ) -> DataFrame:
     """All tags of every event as ``(*keys, tag, weight)`` rows, repeats kept.
 
-    ``located``/``cell_areas`` give the area family; pass ``None`` to skip it.
-    ``extra_families`` adds families of one's own: a string ``Column`` (one
-    tag per event, NULL for none) joins the single-valued families in the
-    same projection; a function from the events to ``(*keys, tag, weight)``
-    rows is unioned as it is.
+    The events are read once: dictionary and areas are joined to them, and the
+    tags of all families leave in one list per event.  ``cell_areas`` gives
+    the area family; pass ``None`` to skip it.  ``extra_families`` adds
+    families of one's own: a string ``Column`` (one tag per event, NULL for
+    none) joins the list; a function from the events to ``(*keys, tag,
+    weight)`` rows is unioned as it is.
     """
-    if app_fallback == "dictionary":
-        base = with_dictionary_name(events, dictionary)
-        app = app_tag()
-    elif app_fallback == "constant":
-        base = events
-        app = app_tag_constant_fallback()
-    else:
+    if app_fallback not in ("dictionary", "constant"):
         raise ValueError("app_fallback must be 'dictionary' or 'constant'")
-    extra_columns = [f for f in extra_families if isinstance(f, Column)]
-    extra_tables = [f for f in extra_families if not isinstance(f, Column)]
-    single = F.array_compact(
-        F.array(ad_type_tag(), ad_name_tag(), channel_tag(), app, os_tag(), network_tag(), carrier_tag(), *extra_columns)
+    if stop_mode not in ("drop", "keep"):
+        raise ValueError("stop_mode must be 'drop' or 'keep'")
+    own = [f for f in extra_families if isinstance(f, Column)]
+    single = F.array(ad_type_tag(), ad_name_tag(), channel_tag(), os_tag(), network_tag(), carrier_tag(), *own)
+    pieces = F.filter(
+        F.split("keywords", r"\|", -1), lambda p: F.length(p).between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH)
     )
-    fixed = base.select(*keys, F.explode(single).alias("tag"), F.lit(1).cast("long").alias("weight"))
-    parts = [fixed, keyword_tags(events, keys, stop_words, stop_mode)]
-    if located is not None and cell_areas is not None:
-        parts.append(area_tags(located, keys, cell_areas))
-    parts += [family(events).select(*keys, "tag", F.col("weight").cast("long")) for family in extra_tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    kept = [F.col(k).alias(f"_key{n}") for n, k in enumerate(keys)]
+    kept += [F.col("appid"), F.col("appname"), single.alias("_single"), pieces.alias("_pieces")]
+    if cell_areas is None:
+        rows = events.select(*kept, F.lit(None).cast("array<string>").alias("_areas"))
+    else:
+        areas = cell_areas.select("cell", F.array_distinct("areas").alias("_areas"))
+        rows = with_cell(events, kept).join(areas, "cell", "left")
+    if app_fallback == "dictionary":
+        rows, app = with_dictionary_name(rows, dictionary), app_tag()
+    else:
+        app = app_tag_constant_fallback()
+    plain = F.array_compact(F.concat("_single", F.array(app), F.coalesce("_areas", F.array().cast("array<string>"))))
+    words = F.coalesce(F.transform("_pieces", lambda p: F.concat(F.lit("K"), p)), F.array().cast("array<string>"))
+    marked = F.concat(_marked(plain, False), _marked(words, True))
+    names = [F.col(f"_key{n}").alias(k) for n, k in enumerate(keys)]
+    rows = rows.select(*names, F.inline(marked))
+    # Tags of other families look up a word that no list has.
+    stops = stop_words.select(F.concat(F.lit("K"), "word").alias("_stop"), F.lit(True).alias("_listed"))
+    # A word listed twice can't drop a tag twice, but would keep it twice.
+    stops = stops.distinct() if stop_mode == "keep" else stops
+    look_up = F.when(F.col("_word"), F.col("tag")).otherwise(F.concat(F.lit("-"), "tag"))
+    rows = rows.withColumn("_look_up", look_up).join(stops, F.col("_look_up") == F.col("_stop"), "left")
+    wanted = F.col("_listed").isNull() if stop_mode == "drop" else F.col("_listed").isNotNull() | ~F.col("_word")
+    out = rows.where(wanted).select(*keys, "tag", F.lit(1).cast("long").alias("weight"))
+    for family in extra_families:
+        if not isinstance(family, Column):
+            out = out.unionByName(family(events).select(*keys, "tag", F.col("weight").cast("long")))
     return out

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import identity as I
 from adpulse.operators.components import connected_components
-from adpulse.operators.geo import locate
 from adpulse.operators.profiles import merge_tag_weights
 from adpulse.operators.tags import event_tags
 from adpulse.plans import inputs
@@ -83,7 +82,6 @@ def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         ["first_id"],
         inputs.dictionary(spark, data_dir),
         inputs.stop_words(spark, data_dir),
-        locate(events, ["first_id"]),
         inputs.cell_areas(spark, data_dir),
     )
     per_first = merge_tag_weights(tags, "first_id")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import profiles as P
 from adpulse.operators.attribution import is_click
-from adpulse.operators.geo import locate
 from adpulse.operators.identity import identified_events, primary_id
 from adpulse.operators.tags import event_tags
 from adpulse.plans import inputs
@@ -28,7 +27,6 @@ def user_tag_rows(spark: SparkSession, data_dir: str, events: DataFrame | None =
         ["user_id"],
         inputs.dictionary(spark, data_dir),
         inputs.stop_words(spark, data_dir),
-        locate(users, ["user_id"]),
         inputs.cell_areas(spark, data_dir),
     )
 

@@ -83,7 +83,6 @@ def event_tags(spark: SparkSession, data_dir: str) -> DataFrame:
         KEY,
         inputs.dictionary(spark, data_dir),
         inputs.stop_words(spark, data_dir),
-        locate(events, KEY),
         inputs.cell_areas(spark, data_dir),
     )
 

@@ -114,7 +114,7 @@ def test_extra_tag_families(spark):
     events = event_rows(spark, [{"sessionid": "e", "provincename": "P"}])
     extra = [F.concat(F.lit("PR"), F.col("provincename")), lambda df: df.select("sessionid", F.lit("X").alias("tag"), F.lit(2).alias("weight"))]
     rows = event_tags(
-        events, ["sessionid"], load_app_dictionary(lines(spark, [])), load_stop_words(lines(spark, [])), None, None,
+        events, ["sessionid"], load_app_dictionary(lines(spark, [])), load_stop_words(lines(spark, [])), None,
         extra_families=extra,
     ).collect()
     got = {r.tag: r.weight for r in rows}

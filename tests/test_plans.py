@@ -62,3 +62,8 @@ def test_no_pair_joins_and_no_python(spark, sf_small, job):
     text = plan_text(job(spark, sf_small))
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert node not in text
+
+
+@pytest.mark.parametrize("job", [tags.event_tags, profiles.encode_profiles])
+def test_tagging_reads_the_events_once(spark, sf_small, job):
+    assert plan_text(job(spark, sf_small)).count("ad_events.parquet") == 1

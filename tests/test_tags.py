@@ -1,5 +1,4 @@
 from adpulse.operators import tags as T
-from adpulse.operators.geo import locate
 from adpulse.operators.lookups import load_app_dictionary, load_stop_words
 
 from .helpers import event_rows, lines
@@ -38,7 +37,7 @@ def _tags(df):
 
 def test_default_settings(spark):
     events, dictionary, stop, cache = _inputs(spark)
-    got = _tags(T.event_tags(events, ["sessionid"], dictionary, stop, locate(events), cache))
+    got = _tags(T.event_tags(events, ["sessionid"], dictionary, stop, cache))
     assert got == {
         "LC03": 1, "LN全屏": 1, "CN100001": 1, "D00010002": 1, "D00020005": 1, "D00030002": 1,
         "North": 1, "South": 1, "APPMaps": 1, "Knews": 2,
@@ -48,7 +47,7 @@ def test_default_settings(spark):
 def test_as_written_settings(spark):
     events, dictionary, stop, cache = _inputs(spark)
     got = _tags(
-        T.event_tags(events, ["sessionid"], dictionary, stop, locate(events), cache, app_fallback="constant", stop_mode="keep")
+        T.event_tags(events, ["sessionid"], dictionary, stop, cache, app_fallback="constant", stop_mode="keep")
     )
     assert got["其他"] == 1 and got["Kthe"] == 1
     assert "APPMaps" not in got and "Knews" not in got
