@@ -10,6 +10,7 @@ stored, so placeholder ids shared by many devices are ordinary ids.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,10 +46,10 @@ def event_user_ids(events: DataFrame) -> DataFrame:
     )
 
 
-def identity_links(events: DataFrame) -> DataFrame:
+def identity_links(events: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """One ``(src, dst)`` row per event and id: its first id linked to each of its ids, repeats kept."""
-    ids = identified_events(events).select(all_ids().alias("ids"))
-    return ids.select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst"))
+    ids = identified_events(events).select(*keep, all_ids().alias("_ids"))
+    return ids.select("*", F.get("_ids", 0).alias("src"), F.explode("_ids").alias("dst")).drop("_ids")
 
 
 def identity_edges(events: DataFrame) -> DataFrame:
@@ -62,3 +63,20 @@ def identity_vertices(events: DataFrame) -> DataFrame:
     return ids.select("sessionid", F.posexplode("ids").alias("pos", "vertex_id")).select(
         "sessionid", "vertex_id", F.col("pos").cast("int").alias("pos")
     )
+
+
+def placeholder_ids(events: DataFrame, min_partners: int = 10) -> DataFrame:
+    """Ids that occur with at least ``min_partners`` different ids of one other kind.
+
+    A device has few ids of each kind, while a placeholder such as an all-zero
+    id meets those of many devices.  Events are first counted per list of ids,
+    which repeats for as long as a device is in use, and then per pair of ids,
+    so a placeholder found in most events is spread over its partners.
+    """
+    lists = identified_events(events).groupBy(all_ids().alias("ids")).agg(F.count("*").alias("n"))
+    pairs = lists.select("n", "ids", F.explode("ids").alias("device_id")).select("n", "device_id", F.explode("ids").alias("other"))
+    met = pairs.groupBy("device_id", "other").agg(F.sum("n").alias("n"))
+    partner = F.col("other") != F.col("device_id")
+    kinds = [F.count_if(partner & F.col("other").startswith(prefix)) for _, prefix in DEVICE_ID_COLUMNS]
+    per_id = met.groupBy("device_id").agg(F.greatest(*kinds).alias("partners"), F.max(F.when(~partner, F.col("n"))).alias("events"))
+    return per_id.where(F.col("partners") >= min_partners)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.functions.times import real_date
 from adpulse.operators import identity as I
 from adpulse.operators.components import connected_components
 from adpulse.operators.profiles import merge_tag_weights
@@ -15,6 +16,8 @@ from adpulse.plans.graph import components_sql
 from adpulse.plans.reports import not_blank_sql
 from adpulse.plans.tags import event_tag_rows_sql
 from adpulse.schema import DEVICE_ID_COLUMNS
+from adpulse.session import fresh_path
+from adpulse.sources.component_store import ComponentStore
 
 
 def event_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +69,32 @@ def identity_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def identity_changes_by_day(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Persons whose label changes each day, because that day's events link their ids to others.
+
+    The days are taken in one after the other, as a nightly job would with its
+    new events; ``store`` is the folder of the components, by default a new one.
+    Events without a real date are left out.
+    """
+    day = F.when(real_date(F.substring("requestdate", 1, 10)).isNotNull(), F.substring("requestdate", 1, 10))
+    links = I.identity_links(inputs.events(spark, data_dir), [day.alias("day")]).where("day is not null").distinct()
+    path = fresh_path(spark, "daily-links")
+    links.write.partitionBy("day").parquet(path)
+    links = spark.read.schema("src string, dst string, day string").parquet(path)
+    components = ComponentStore(spark, store or fresh_path(spark, "identity-components"))
+    schema = "day string, old_component string, new_component string, ids long"
+    changes = spark.createDataFrame([], schema)
+    for date in sorted(r["day"] for r in links.select("day").distinct().collect()):
+        changed = components.update(links.where(F.col("day") == date))
+        changes = changes.unionByName(changed.withColumn("day", F.lit(date)))
+    return changes
+
+
+def placeholder_device_ids(spark: SparkSession, data_dir: str, min_partners: int = 10) -> DataFrame:
+    """Device ids that many devices share, with their greatest number of partners of one kind and their events."""
+    return I.placeholder_ids(inputs.events(spark, data_dir), min_partners)
+
+
 def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag weights per identity component, with member ids as zero-weight tags.
 
@@ -137,3 +166,15 @@ SELECT component, tag, CAST(sum(w) AS BIGINT) AS weight FROM (
     UNION ALL SELECT component, vertex_id, 0 FROM comps
 ) GROUP BY component, tag
 """
+
+PLACEHOLDER_DEVICE_IDS_SQL = f"""
+WITH rows AS (SELECT row_number() OVER () AS r, {ALL_IDS_SQL} AS ids FROM ad_events WHERE {IDENTIFIED_SQL}),
+     ids AS (SELECT r, unnest(ids) AS id FROM rows),
+     met AS (
+        SELECT a.id, split_part(b.id, ':', 1) AS kind, count(DISTINCT b.id) AS n
+        FROM ids a JOIN ids b USING (r) WHERE split_part(a.id, ':', 1) <> split_part(b.id, ':', 1) GROUP BY 1, 2
+     )
+SELECT m.id AS device_id, m.partners, e.events
+FROM (SELECT id, max(n) AS partners FROM met GROUP BY id HAVING max(n) >= 10) m
+JOIN (SELECT id, count(*) AS events FROM ids GROUP BY id) e USING (id)
+"""

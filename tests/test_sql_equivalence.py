@@ -48,6 +48,7 @@ PAIRS = [
     (identity.identity_vertices, identity.IDENTITY_VERTICES_SQL),
     (identity.identity_components, identity.IDENTITY_COMPONENTS_SQL),
     (identity.identity_component_sizes, identity.IDENTITY_COMPONENT_SIZES_SQL),
+    (identity.placeholder_device_ids, identity.PLACEHOLDER_DEVICE_IDS_SQL),
     (identity.unified_profiles, identity.UNIFIED_PROFILES_SQL),
     (graph.connected_components, graph.PERSON_COMPONENTS_SQL),
     (graph.attach_component, graph.PERSON_WITH_COMPONENT_SQL),
