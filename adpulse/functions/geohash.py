@@ -91,3 +91,22 @@ def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "cell", precision
     staged = staged.withColumn(t_code, code)
     cell = F.when(F.col(lon).isNotNull() & F.col(lat).isNotNull(), _characters(F.col(t_code), precision))
     return staged.withColumn(out, cell).drop(t_qlon, t_qlat, t_code)
+
+
+def cell_centre(cell: Column, precision: int = 8) -> Column:
+    """The middle of a cell as a struct of ``lon`` and ``lat``; NULL if it is no geohash of this length."""
+    bits = 5 * precision
+    lon_bits, lat_bits = (bits + 1) // 2, bits // 2
+    code = F.conv(F.translate(cell, GEOHASH_ALPHABET, _CONV_DIGITS), 32, 10).cast("long")
+
+    def middle(first_bit: int, low: float, span: float, size: int) -> Column:
+        # Every second bit of the code belongs to the same axis.
+        index = F.lit(0).cast("long")
+        for k in range(size):
+            index += F.shiftright(code, first_bit + k).bitwiseAND(F.lit(1 << k))
+        return (index + 0.5) * (span / (1 << size)) + low
+
+    # The last bit is one of latitude if the number of bits is even.
+    lon = middle(1 - bits % 2, -180.0, 360.0, lon_bits)
+    lat = middle(bits % 2, -90.0, 180.0, lat_bits)
+    return F.when(cell.rlike(f"^[{GEOHASH_ALPHABET}]{{{precision}}}\\z"), F.named_struct(F.lit("lon"), lon, F.lit("lat"), lat))

@@ -9,14 +9,17 @@ reverse-geocoder answers for cells that events need.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.funnel import COUNT_MEASURES, count_conditions, qualifying_payment, qualifying_win_price
-from adpulse.functions.geohash import with_geohash
+from adpulse.functions.geohash import cell_centre, with_geohash
 from adpulse.functions.numbers import java_double
+from adpulse.operators.identity import identified_events, primary_id
+from adpulse.operators.joins import settled
 
 # Service box: 73 <= longitude <= 135 (closed), 3 < latitude < 54 (open).
 BOX_MIN_LON = 73.0
@@ -26,6 +29,8 @@ BOX_MAX_LAT = 54.0
 
 CELL_PRECISION = 8
 
+EARTH_RADIUS_METRES = 6_371_000.0
+
 # Shape of a geocoder answer as far as business areas are concerned; items
 # stay raw JSON text so one odd item cannot hide the others.
 BUSINESS_AREAS = "$[0].regeocode.addressComponent.businessAreas"
@@ -200,3 +205,43 @@ def geocode_missing_cells(
     """New cache entries for needed cells the cache lacks: the non-empty answers only."""
     answers = fetch_answers(missing_cells(located, cache), fetch)
     return non_empty_entries(flatten_geocoder_responses(answers))
+
+
+def distance_metres(lon: Column, lat: Column, other_lon: Column, other_lat: Column) -> Column:
+    """Length of the great circle between two points given in degrees."""
+    a, b = F.radians(lat), F.radians(other_lat)
+    half = F.pow(F.sin((b - a) / 2), F.lit(2)) + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(other_lon - lon) / 2), F.lit(2))
+    return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def reach_near_areas(events: DataFrame, cell_areas: DataFrame, metres: float = 3000.0) -> DataFrame:
+    """Users and events within ``metres`` of each business area, areas without any included.
+
+    An area's places are the centres of the cells that list it.  Places and
+    points fall into squares at least ``metres`` wide, and a place is looked
+    for from its own square and the eight around it.  Each point is measured
+    once, however many events it has, and meets an area once, however many of
+    its places are near.
+    """
+    named = cell_areas.select(cell_centre(F.col("cell"), CELL_PRECISION).alias("centre"), F.explode("areas").alias("area"))
+    places = settled(named.where("centre is not null and area is not null").select("area", "centre.lon", "centre.lat").distinct())
+    # The squares' width in degrees; a degree of longitude is shortest at the edge of the box.
+    high = math.degrees(metres / EARTH_RADIUS_METRES) * (1 + 1e-9)
+    shortest = math.cos(math.radians(BOX_MAX_LAT + high))
+    wide = math.degrees(2 * math.asin(min(math.sin(metres / EARTH_RADIUS_METRES / 2) / shortest, 1.0))) * (1 + 1e-9)
+    column, row = F.floor(F.col("lon") / wide), F.floor(F.col("lat") / high)
+
+    def around(place: Column) -> Column:
+        return F.explode(F.sequence(place - 1, place + 1))
+
+    squares = places.select("area", F.col("lon").alias("place_lon"), F.col("lat").alias("place_lat"), around(column).alias("x"), row.alias("y"))
+    squares = squares.select("area", "place_lon", "place_lat", "x", around(F.col("y")).alias("y"))
+    users = locate(identified_events(events).withColumn("user_id", primary_id()), ["user_id"])
+    users = settled(users.groupBy("user_id", "lon", "lat").agg(F.count("*").alias("events")))
+    points = users.select("lon", "lat").distinct().select("lon", "lat", column.alias("x"), row.alias("y"))
+    apart = distance_metres(F.col("lon"), F.col("lat"), F.col("place_lon"), F.col("place_lat"))
+    near = settled(points.join(squares, ["x", "y"]).where(apart <= metres).select("lon", "lat", "area").distinct())
+    per_user = users.join(near, ["lon", "lat"]).groupBy("area", "user_id").agg(F.sum("events").alias("events"))
+    reached = per_user.groupBy("area").agg(F.count("*").alias("users"), F.sum("events").alias("events"))
+    none = places.select("area", F.lit(0).cast("long").alias("users"), F.lit(0).cast("long").alias("events")).distinct()
+    return reached.unionByName(none).groupBy("area").agg(F.max("users").alias("users"), F.max("events").alias("events"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,3 +87,28 @@ def lookalike_scores(profiles: DataFrame, seeds: DataFrame) -> DataFrame:
     others = rows.where("seed is null").join(seed_profile, "tag", "left")
     dots = others.groupBy("user_id", "length").agg(F.coalesce(F.sum(F.col("weight") * F.col("pull")), F.lit(0.0)).alias("dot"))
     return dots.select("user_id", (F.col("dot") / F.col("length") / seed_length).alias("score"))
+
+
+def common_tag_sets(profiles: DataFrame, one_in: int = 10) -> DataFrame:
+    """Every set of two or more tags that at least one user ``one_in`` so many has, with its users and lift.
+
+    ``profiles`` holds a user's tag once.  Only tags that are common alone can
+    be part of a common set, so each user is reduced to those: on average a
+    user has at most as many tags as profiles are long, and there are at most
+    ``one_in`` times as many common tags.
+    """
+    rows = settled(profiles.select("user_id", "tag"))
+    users = rows.select("user_id").distinct().count()
+    least = -(-users // one_in)
+    # At most ``one_in`` times the mean number of tags of a user.
+    common = {r["tag"]: r["n"] for r in rows.groupBy("tag").agg(F.count("*").alias("n")).where(F.col("n") >= least).collect()}
+    schema = "tags array<string>, users long, lift double"
+    if len(common) < 2:
+        return profiles.sparkSession.createDataFrame([], schema)
+    baskets = settled(rows.where(F.col("tag").isin(list(common))).groupBy("user_id").agg(F.collect_list("tag").alias("items")).select("items"))
+    # Half a user less, as the share is turned into a number of users again and rounded up.
+    found = FPGrowth(minSupport=max(least - 0.5, 0.5) / baskets.count(), minConfidence=1.0).fit(baskets).freqItemsets
+    shares = F.create_map(*[F.lit(x) for tag, n in common.items() for x in (tag, n / users)])
+    tags = F.array_sort("items")
+    expected = F.aggregate(tags, F.lit(1.0), lambda product, tag: product * shares[tag])
+    return found.where(F.size("items") > 1).select(tags.alias("tags"), F.col("freq").alias("users"), (F.col("freq") / users / expected).alias("lift"))

@@ -72,6 +72,16 @@ def predict_bid_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return bidding.predict_bid_wins(inputs.events(spark, data_dir))
 
 
+def credit_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credit for ad clicks divided among the ad platforms whose impressions led up to them."""
+    return attribution.credit_channels(inputs.events(spark, data_dir))
+
+
+def win_rate_by_bid_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ad platform, the share of bids won at each bid price, as a curve that never falls."""
+    return bidding.win_rate_by_bid_price(inputs.events(spark, data_dir))
+
+
 # --- The same results in SQL ---------------------------------------------------
 
 ID_COLUMNS_SQL = ["imei", "mac", "idfa", "openudid", "androidid"]

@@ -67,6 +67,11 @@ def report_business_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.business_area_report(located, inputs.cell_areas(spark, data_dir))
 
 
+def reach_near_business_areas(spark: SparkSession, data_dir: str, metres: float = 3000.0) -> DataFrame:
+    """Users and events near each business area of the refreshed cache."""
+    return G.reach_near_areas(inputs.events(spark, data_dir), refreshed_area_cache(spark, data_dir), metres)
+
+
 # --- The same results in SQL ---------------------------------------------------
 
 

@@ -90,6 +90,11 @@ def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.lookalike_scores(profile_table(spark, data_dir), clicks.select(primary_id().alias("user_id")).distinct())
 
 
+def common_tag_sets(spark: SparkSession, data_dir: str, one_in: int = 10) -> DataFrame:
+    """All combinations of profile tags that at least one user in ten has."""
+    return P.common_tag_sets(profile_table(spark, data_dir), one_in)
+
+
 PROFILE_STORE_LATEST_SQL = """
 SELECT user_id, max(day) AS day, arg_max(tags, day) AS tags FROM profile_store GROUP BY user_id
 """

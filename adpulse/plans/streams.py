@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.plans import inputs
+from adpulse.plans.audience import IDENTIFIED_SQL, PRIMARY_ID_SQL
 from adpulse.plans.profiles import DEFAULT_DAY, open_store, user_tag_rows
 from adpulse.session import fresh_path
 from adpulse.sources.tables import table_path
 from adpulse.streaming.area_report import latest_area_report, start_area_report_stream
 from adpulse.streaming.profiles import start_profile_stream
+from adpulse.streaming.visits import latest_visits, start_visit_stream
 
 EVENTS_TABLE = "ad_events"
 
@@ -73,3 +75,34 @@ def stream_user_profiles(
     )
     query.awaitTermination()
     return target.read_day(day)
+
+
+def stream_user_visits(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Run the visit stream over the folder's event files until they are all processed; return the visits."""
+    work_dir = work_dir or fresh_path(spark, "stream_user_visits")
+    source, file_glob = event_source(spark, data_dir)
+    schema = inputs.events(spark, data_dir).schema
+    start_visit_stream(spark, source, schema, work_dir, file_glob, files_per_batch).awaitTermination()
+    return latest_visits(spark, work_dir)
+
+
+# --- The same results in SQL ---------------------------------------------------
+
+USER_VISITS_SQL = f"""
+WITH rows AS (
+    SELECT {PRIMARY_ID_SQL} AS user_id, requestdate, try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') AS t,
+           CASE WHEN requestmode = 3 AND iseffective = 1 THEN 1 ELSE 0 END AS click
+    FROM ad_events WHERE ({IDENTIFIED_SQL})
+      AND regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+),
+marked AS (
+    SELECT *, CASE WHEN epoch(t) - epoch(lag(t) OVER w) <= 1800 THEN 0 ELSE 1 END AS begins
+    FROM rows WHERE t IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY t)
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY t) AS visit FROM marked)
+SELECT user_id, min(requestdate) AS visit_start, max(requestdate) AS visit_end,
+       CAST(epoch(max(t)) - epoch(min(t)) AS BIGINT) AS seconds, count(*) AS events, CAST(sum(click) AS BIGINT) AS clicks
+FROM numbered GROUP BY user_id, visit
+"""

@@ -1,8 +1,13 @@
 """Win probabilities on bids built for the test."""
 
 import math
+import random
+from fractions import Fraction
+from itertools import accumulate
 
-from adpulse.operators.bidding import predict_bid_wins
+import pytest
+
+from adpulse.operators.bidding import predict_bid_wins, win_rate_by_bid_price
 
 from .helpers import event_rows
 
@@ -33,3 +38,48 @@ def test_one_outcome_or_no_earlier_bids(spark):
     assert [r.probability for r in predict_bid_wins(event_rows(spark, [*lost, _bid(1, 2)])).collect()] == [0.0]
     assert {r.probability for r in predict_bid_wins(event_rows(spark, lost)).collect()} == {None}
     assert predict_bid_wins(event_rows(spark, lost[:1])).where("won = 1").count() == 0
+
+
+def _fitted(groups):
+    """The least-squares curve that never falls: the greatest of the least means of runs around each group."""
+    bids, wins = ([0, *accumulate(g[k] for g in groups)] for k in (0, 1))
+    n = len(groups)
+    least = [[Fraction(wins[b] - wins[a], bids[b] - bids[a]) for b in range(a + 1, n + 1)] for a in range(n)]
+    return [float(max(min(least[a][k - a :]) for a in range(k + 1))) for k in range(n)]
+
+
+def _check_curves(spark, events):
+    counts = {}
+    for r in events.where("iseffective = 1 and isbilling = 1 and isbid = 1").select("adplatformproviderid", "bidprice", "iswin").collect():
+        if r.bidprice is not None and not math.isnan(r.bidprice):
+            own = counts.setdefault(r.adplatformproviderid, {}).setdefault(r.bidprice, [0, 0])
+            own[0] += 1
+            own[1] += r.iswin == 1
+    expected = []
+    for channel, prices in counts.items():
+        ordered = sorted(prices.items())
+        rates = _fitted([n for _, n in ordered])
+        expected += [(channel, price, *n, rate) for (price, n), rate in zip(ordered, rates, strict=True)]
+    found = [tuple(r) for r in win_rate_by_bid_price(events).collect()]
+
+    def order(row):
+        return row[0] or -1, row[1]
+
+    found, expected = sorted(found, key=order), sorted(expected, key=order)
+    assert [r[:4] for r in found] == [r[:4] for r in expected]
+    assert [r[4] for r in found] == pytest.approx([r[4] for r in expected], abs=1e-12)
+
+
+def test_win_rates_match_the_plain_formula(spark):
+    rng = random.Random(9)
+    rows = []
+    for n in range(900):
+        price = rng.choice([float(rng.randrange(60)), rng.random() * 60])
+        rows.append(_bid(n, 1, adplatformproviderid=rng.choice([None, 1, 1, 1, 2]), bidprice=price, iswin=int(rng.random() * 80 < price)))
+    rows += [_bid(1, 1, bidprice=x) for x in (None, float("nan"), float("inf"), -1.0, 0.0, -0.0)]
+    _check_curves(spark, event_rows(spark, rows).repartition(6))
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_win_rates_of_logged_bids(spark, request, folder):
+    _check_curves(spark, spark.read.parquet(f"{request.getfixturevalue(folder)}/ad_events.parquet"))

@@ -1,8 +1,15 @@
+import random
+import re
+
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
 
+from adpulse.functions.geohash import cell_centre
 from adpulse.operators import geo as G
+from adpulse.operators.identity import identified_events, primary_id
+from adpulse.plans.geo import reach_near_business_areas, refreshed_area_cache
 
 from .helpers import event_rows
 
@@ -134,3 +141,69 @@ def test_only_text_names_of_objects_count(spark, names, expected):
     rows = [("a", body), ("b", body + " x"), ("c", body + "]"), ("d", body.replace('"', "'")), ("e", body + ",{}")]
     found = G.flatten_geocoder_responses(spark.createDataFrame(rows, "cell string, body string")).collect()
     assert {r["cell"]: r["areas"] for r in found} == {"a": expected, "b": [], "c": [], "d": [], "e": []}
+
+
+def _decoded(cell):
+    """The middle of a geohash cell by halving intervals."""
+    sides, turn = [[-180.0, 180.0], [-90.0, 90.0]], 0
+    for char in cell:
+        for bit in f"{'0123456789bcdefghjkmnpqrstuvwxyz'.index(char):05b}":
+            low, high = sides[turn]
+            sides[turn] = [(low + high) / 2, high] if bit == "1" else [low, (low + high) / 2]
+            turn = 1 - turn
+    return tuple(sum(side) / 2 for side in sides)
+
+
+@pytest.mark.parametrize("precision", [1, 7, 8])
+def test_cell_centres(spark, precision):
+    rng = random.Random(precision)
+    cells = ["".join(rng.choices("0123456789bcdefghjkmnpqrstuvwxyz", k=precision)) for _ in range(50)]
+    odd = ["", "a" * precision, "0" * (precision + 1), "0" * precision + "\n", None]
+    rows = spark.createDataFrame([(c,) for c in cells + odd], "cell string").select("cell", cell_centre(F.col("cell"), precision).alias("centre"))
+    for row in rows.collect():
+        assert row["centre"] == (None if row["cell"] in odd else _decoded(row["cell"]))
+
+
+def _near(events, areas, metres):
+    """Users and events by measuring every event against every place."""
+    expected = {}
+    for area, places in areas.items():
+        lon, lat = np.radians(np.array(places)).T
+        users, count = set(), 0
+        for user, *point in events:
+            x, y = np.radians(point)
+            half = np.sin((lat - y) / 2) ** 2 + np.cos(lat) * np.cos(y) * np.sin((lon - x) / 2) ** 2
+            if (2 * 6371000 * np.arcsin(np.sqrt(half)) <= metres).any():
+                users.add(user)
+                count += 1
+        expected[area] = (len(users), count)
+    return expected
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_reach_near_areas_matches_all_pairs(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    events = spark.read.parquet(f"{data_dir}/ad_events.parquet")
+    located = G.locate(identified_events(events).withColumn("user", primary_id()), ["user"]).select("user", "lon", "lat").collect()
+    areas = {}
+    for row in refreshed_area_cache(spark, data_dir).collect():
+        if re.fullmatch("[0-9b-hjkmnp-z]{8}", row["cell"]):
+            for area in row["areas"]:
+                areas.setdefault(area, []).append(_decoded(row["cell"]))
+    areas.pop(None, None)
+    found = {r["area"]: (r["users"], r["events"]) for r in reach_near_business_areas(spark, data_dir).collect()}
+    assert found == _near(located, areas, 3000)
+
+
+def test_reach_over_the_borders_of_squares(spark):
+    rng = random.Random(8)
+    # The highest latitude of the service box, where a square is widest in degrees.
+    points = [(f"{rng.randrange(9)}", 100 + rng.random() / 5, 53.99 - rng.random() / 5) for _ in range(300)]
+    events = event_rows(spark, [{"imei": user, "long": str(lon), "lat": str(lat)} for user, lon, lat in points])
+    cells = [r["cell"] for r in G.locate(events).limit(12).collect()] + ["zzzzzzzz", "bad"]
+    table = spark.createDataFrame([(c, [f"area{k % 4}", None]) for k, c in enumerate(cells)], "cell string, areas array<string>")
+    areas = {}
+    for k, cell in enumerate(cells[:-1]):
+        areas.setdefault(f"area{k % 4}", []).append(_decoded(cell))
+    found = {r["area"]: (r["users"], r["events"]) for r in G.reach_near_areas(events, table).collect()}
+    assert found == _near(points, areas, 3000)

@@ -1,4 +1,6 @@
+import math
 import os
+import random
 
 import pytest
 
@@ -114,3 +116,34 @@ def test_many_versions_are_merged_and_deleted(spark, scratch):
     assert sorted_rows(store.read()) == [("u", "A,7", "d1")] + [(f"u{k}", "B,1", "d1") for k in range(8)]
     kept = [name for name in os.listdir(store.path) if name.startswith("version=")]
     assert len(kept) < 8
+
+
+def _common(baskets, least):
+    """Every common set and its users, grown by one tag at a time."""
+    found, level = {}, {frozenset([tag]) for basket in baskets for tag in basket}
+    while level:
+        counts = {tags: sum(tags <= basket for basket in baskets) for tags in level}
+        kept = {tags: n for tags, n in counts.items() if n >= least}
+        found |= kept
+        singles = {tag for tags in kept for tag in tags}
+        level = {tags | {tag} for tags in kept for tag in singles - tags}
+    return found
+
+
+@pytest.mark.parametrize("users", [7, 30, 101])
+def test_common_tag_sets(spark, users):
+    rng = random.Random(users)
+    baskets = [frozenset(t for t in "abcdefgH é" if rng.random() < 0.35) | {f"own{k}"} for k in range(users)]
+    rows = [(f"u{k}", tag) for k, basket in enumerate(baskets) for tag in basket]
+    counts = _common(baskets, -(-users // 10)) if users > 10 else _common(baskets, 1)
+    expected = {}
+    for tags, n in counts.items():
+        if len(tags) > 1:
+            expected[tuple(sorted(tags))] = (n, n / users / math.prod(counts[frozenset([t])] / users for t in tags))
+    found = {tuple(r["tags"]): (r["users"], r["lift"]) for r in P.common_tag_sets(spark.createDataFrame(rows, "user_id string, tag string")).collect()}
+    assert found.keys() == expected.keys()
+    assert all(found[tags] == (n, pytest.approx(lift)) for tags, (n, lift) in expected.items())
+
+
+def test_no_common_tags(spark):
+    assert P.common_tag_sets(spark.createDataFrame([], "user_id string, tag string")).isEmpty()

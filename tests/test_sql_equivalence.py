@@ -71,6 +71,7 @@ PAIRS = [
     (sinks.report_area_partitioned, reports.AREA_FUNNEL_SQL),
     (streams.stream_report_area, reports.AREA_FUNNEL_SQL),
     (streams.stream_user_profiles, profiles.UPSERTED_DAY_SQL),
+    (streams.stream_user_visits, streams.USER_VISITS_SQL),
     (reports.report_area_rollup, reports.AREA_ROLLUP_FUNNEL_SQL),
     (reports.report_hourly, reports.HOURLY_FUNNEL_SQL),
     (reports.resent_events, reports.RESENT_EVENTS_SQL),

@@ -4,13 +4,15 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.profiles import encode_profiles, merge_tag_weights
 from adpulse.operators.reports import area_report
+from adpulse.operators.visits import add_slots, visit_slots, visits
 from adpulse.plans.profiles import user_tag_rows
 from adpulse.sources.profile_store import ProfileStore
 from adpulse.sources.tables import read_table
 from adpulse.streaming.area_report import latest_area_report, start_area_report_stream
 from adpulse.streaming.profiles import start_profile_stream
+from adpulse.streaming.visits import latest_visits, start_visit_stream
 
-from .helpers import sorted_rows
+from .helpers import event_rows, sorted_rows
 
 
 def _split_events(spark, data_dir, folder, parts):
@@ -108,3 +110,29 @@ def test_profile_stream_starts_with_a_batch_of_unidentified_events(spark, sf_sma
         ).awaitTermination()
     expected = encode_profiles(merge_tag_weights(user_tag_rows(spark, sf_small, events=events), "user_id"))
     assert sorted_rows(store.read_day("20260301").select("user_id", "tags")) == sorted_rows(expected)
+
+
+def test_visits_are_the_same_in_any_order_and_after_a_restart(spark, sf_small, scratch):
+    events, paths = _split_events(spark, sf_small, os.path.join(scratch, "parts"), 5)
+    expected = sorted_rows(visits(visit_slots(events)))
+    for order, first in ((paths, 2), (paths[::-1], 3)):
+        work = os.path.join(scratch, f"work{first}")
+        for part in (order[:first], order[first:]):
+            _stage(part, f"{work}/source")
+            start_visit_stream(spark, f"{work}/source", events.schema, f"{work}/state", files_per_batch=1, merge_every=2).awaitTermination()
+        # A batch that is repeated after a failure replaces what its first try wrote.
+        for name in ("4", ".4.crc"):
+            os.remove(os.path.join(work, "state", "checkpoint", "commits", name))
+        start_visit_stream(spark, f"{work}/source", events.schema, f"{work}/state", files_per_batch=1, merge_every=2).awaitTermination()
+        assert sorted_rows(latest_visits(spark, f"{work}/state")) == expected
+
+
+def test_a_late_event_joins_two_visits(spark):
+    def rows(*times):
+        return [{"imei": "1", "requestdate": f"2026-03-01 {t}"} for t in times]
+
+    early = visit_slots(event_rows(spark, rows("10:00:00", "11:00:00")))
+    late = visit_slots(event_rows(spark, rows("10:30:00") + [{"imei": "1", "requestdate": "soon"}, {"requestdate": "2026-03-01 10:00:00"}]))
+    assert visits(early).count() == 2
+    both = add_slots(early.union(late))
+    assert sorted_rows(visits(both)) == [("imei:1", "2026-03-01 10:00:00", "2026-03-01 11:00:00", 3600, 3, 0)]
