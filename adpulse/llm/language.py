@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.columns import set_aside
 from adpulse.llm.texts import SEPARATORS, TextSlice, text_slices
 from adpulse.sources.tables import read_table
 
@@ -169,8 +170,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_known_languages(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     """Drop texts in no language the labels know, and put the predicted one in ``lang`` for the rest."""
-    found = identify(docs, train(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    rows, restored = set_aside(docs, ["text", "lang"])
+    found = identify(rows, train(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
+    return found.withColumn("lang", F.col("lang_pred")).select(*restored)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

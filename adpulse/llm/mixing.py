@@ -19,6 +19,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adpulse.llm.columns import set_aside
 from adpulse.session import shared_dir
 from adpulse.sources.tables import read_table
 
@@ -121,9 +122,10 @@ def mix_sources(
 
 def take_mix(docs: DataFrame) -> DataFrame:
     """The rows of the mix, each as often as it is taken, with the columns of ``docs``."""
-    mixed = mix_sources(docs).where("taken > 0")
+    rows, restored = set_aside(docs, ["doc_id", "source", "text"])
+    mixed = mix_sources(rows).where("taken > 0")
     times = F.explode(F.array_repeat(F.lit(0), (F.col("taken") / F.col("size")).cast("int")))
-    return mixed.select(*docs.columns, times.alias("_copy")).drop("_copy")
+    return mixed.select("*", times.alias("_copy")).select(*restored)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

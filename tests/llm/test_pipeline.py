@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -11,3 +13,13 @@ def test_every_stage_but_the_last_returns_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(60), odd_dir).columns == docs.columns
+
+
+def test_columns_of_the_caller_come_out_unchanged(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").limit(60)
+    own = {name: F.col("doc_id") for name in ("size", "source_size", "target", "taken", "score", "lang_pred", "_kept_id")}
+    docs = docs.withColumns(own)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, sf_small)
+        assert found.columns == docs.columns
+        assert found.where(" or ".join(f"not {name} <=> doc_id" for name in own)).isEmpty() and not found.isEmpty()
