@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.times import second_number
 from adpulse.operators.identity import identified_events, primary_id
+from adpulse.operators.joins import settled
 
 
 def is_impression() -> Column:
@@ -93,7 +94,7 @@ def channel_steps(events: DataFrame) -> DataFrame:
     rows = rows.where("user_id is not null and advertisersid is not null and at is not null")
     # Clicks sort after impressions; NULL platforms sort first.
     rows = rows.groupBy(*path, F.struct("at", "click", "channel").alias("event")).agg(F.count("*").alias("n"))
-    rows = rows.withColumn("hour", F.floor(F.col("event.at") / 3600))
+    rows = settled(rows.withColumn("hour", F.floor(F.col("event.at") / 3600)))
     hours = rows.groupBy(*path, "hour").agg(F.max("event").alias("last"))
     before = F.lag("last").over(Window.partitionBy(*path).orderBy("hour"))
     hours = hours.select(*path, "hour", before.alias("before"))
