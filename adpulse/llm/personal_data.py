@@ -1,13 +1,15 @@
 """Personal data and credentials in texts, by rules and weak supervision.
 
 E-mail and IP addresses, card numbers and international phone numbers have
-strict forms and are always reported.  Other strings with digits are
-candidates: opaque keys, values assigned to a name, and grouped numbers such
-as national phone or identity numbers.  Nobody has labelled them, so several
-labelers vote on each one by its form, by cue words before it and by its
-surroundings.  Expectation-maximisation estimates from their agreement how
-reliable each labeler is and how likely each candidate is private; a logistic
-classifier of the spans is trained on these probabilities and decides.
+strict forms and are always reported.  Other strings are candidates: values
+assigned to a name, opaque keys, grouped numbers such as national phone or
+identity numbers, and what the gazetteers know, persons by their given names
+and addresses by their street words.  Nobody has labelled them, so several
+labelers vote on each one: by its form, by the gazetteers, by cue words before
+it and by its surroundings.  Expectation-maximisation estimates from their
+agreement how reliable each labeler is and how likely each candidate is
+private; a logistic classifier of the spans is trained on these probabilities
+and decides.
 
 Votes and features have few values, so the corpus reaches the driver as counts
 of their combinations, and the classifier as the set of accepted ones.
@@ -27,7 +29,27 @@ from pyspark.sql import functions as F
 from adpulse.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-MORE_KINDS = ("secret", "key", "number")
+MORE_KINDS = ("secret", "key", "number", "address", "person")
+
+# Frequent given names in English, French, German and Spanish.
+GIVEN_NAMES = frozenset(
+    """
+    Alejandro Alexander Alice Ana Andrea Andreas Andrew Anna Anne Anthony Antonio Barbara Ben Brian Camille Carlos
+    Carmen Catherine Charles Charlotte Chloé Christian Christine Christopher Claire Claudia Daniel David Diego Dominique
+    Eduardo Elena Elizabeth Emily Emma Eric Fernando Francisco Franz François Frank George Hans Heinrich Helen Henry
+    Inés Isabel Jacques James Jane Javier Jean Jennifer Jessica Joachim Johann John Jorge Joseph José Juan Julia Julie
+    Karen Karin Karl Katharina Kevin Klaus Laura Linda Lisa Louis Lucas Lucía Luis Manuel Marc Maria Marie Mark Markus
+    Martin Mary María Matthew Michael Michel Miguel Monika Nancy Nathalie Nicolas Olivier Pablo Patricia Patrick Paul
+    Pedro Peter Philippe Pierre Rafael Richard Robert Rosa Ruth Sabine Sandra Sarah Sofía Sophie Stefan Stephen Steven
+    Susan Teresa Thomas Ursula Wolfgang
+    """.split()
+)
+# Street words after a house number and a name, before a name, and at the end of a name.
+STREETS_AFTER = "Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Court|Square|Terrace"
+STREETS_BEFORE = "[Cc]alle|[Aa]venida|[Pp]laza|[Pp]aseo|[Rr]ue|[Aa]venue|[Bb]oulevard|[Pp]lace|[Qq]uai"
+STREETS_WITHIN = "straße|strasse|weg|platz|gasse|allee"
+# Words that stand where a secret would, but are none.
+STAND_INS = frozenset("disabled encrypted incorrect mandatory optional password placeholder protected redacted required undefined".split())
 
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -37,22 +59,35 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _CANDIDATES = (
-    ("secret", re.compile(r"(?<![A-Za-z_])[A-Za-z_]{2,24} ?[=:] ?[\"']?([A-Za-z0-9+/_-]{8,})")),
+    ("secret", re.compile(r"(?<![A-Za-z_])[A-Za-z_ñ]{2,24} ?[=:] ?[\"']?([A-Za-z0-9+/_-]{8,})")),
     ("key", re.compile(r"(?<![A-Za-z0-9])((?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{16,})")),
     ("number", re.compile(r"(?<![0-9A-Za-z.,+-])(\(?[0-9]{2,4}\)?(?:[ .-][0-9]{2,5}){1,4})(?![0-9A-Za-z,])")),
+    (
+        "address",
+        re.compile(
+            rf"\b([0-9]{{1,5}} (?:[A-Z][\w'-]{{1,30}} ){{1,3}}(?:{STREETS_AFTER})"
+            rf"|(?:{STREETS_BEFORE}) (?:[\w'-]{{1,30}} ){{0,3}}[A-Z][\w'-]{{1,30}},? [0-9]{{1,4}}"
+            rf"|[A-Z]\w{{1,30}}(?:{STREETS_WITHIN}) [0-9]{{1,4}})\b"
+        ),
+    ),
+    ("person", re.compile(r"\b([A-Z][^\W\d_]+(?: [A-Z]\.)?(?:[ -][A-Z][^\W\d_]+){1,3})\b")),
 )
+SECRET, _, NUMBER, ADDRESS, PERSON = range(len(_CANDIDATES))
+_PASSWORD_CUES = re.compile(r"(?:pass(?:word|wd|wort|phrase)?|pwd|token|secret|contraseña)\W{0,5}$", re.I)
 _PRIVATE_CUES = re.compile(
-    r"(?:pass(?:word|wd|wort)?|pwd|token|secret|key|auth|contraseña|ssn|iban|konto|tel|phone|mobile|fax|telefon|teléfono|téléphone)\W{0,5}$",
+    r"(?:pass(?:word|wd|wort|phrase)?|pwd|token|secret|key|auth|contraseña|ssn|iban|konto|tel|phone|mobile|fax|telefon|teléfono|téléphone"
+    r"|address|adresse|dirección|lives at|wohnhaft|domicilio|domicile"
+    r"|\b(?:name|nombre|nom|contact|kontakt|contacto|patient|paciente|customer|kunde|cliente|client))\W{0,5}$",
     re.I,
 )
 _PUBLIC_CUES = re.compile(r"(?:version|page|isbn|issn|figure|table|date|order|release|seite|página)\W{0,5}$", re.I)
 _STRICT = re.compile(r"[0-9a-f]{16,}|[A-Z0-9]{16,}|\(?[0-9]{3}\)?[ .-][0-9]{2,3}[ .-][0-9]{4}")
 _DATE = re.compile(r"(?:19|20)[0-9]{2}[ .-][0-9]{2}(?:[ .-][0-9]{2})?|[0-9]{2}[ .-][0-9]{2}[ .-](?:19|20)[0-9]{2}")
 
-# Digits that a candidate of each kind has at least.
-LEAST_DIGITS = (1, 1, 7)
-LABELERS = 5
-FEATURES = (len(MORE_KINDS), 3, 4, 2)
+# Characters within which other personal data count as near.
+NEARBY = 80
+LABELERS = 7
+FEATURES = (len(MORE_KINDS), 3, 4, 2, 3, 2)
 
 Span = tuple[int, int, int]
 
@@ -90,41 +125,64 @@ def strict_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _votes(text: str, start: int, end: int) -> list[int]:
+def _is_candidate(kind: int, text: str, start: int, end: int) -> bool:
+    value = text[start:end]
+    if kind == PERSON:
+        return re.split("[ -]", value, maxsplit=1)[0] in GIVEN_NAMES
+    if kind == NUMBER:
+        return len(_digits(value)) >= 7
+    if kind != SECRET or _digits(value):
+        return True
+    return value.lower() not in STAND_INS and bool(_PASSWORD_CUES.search(text[max(0, start - 24) : start]))
+
+
+def _cue(before: str) -> int:
+    return 2 if _PRIVATE_CUES.search(before) else 0 if _PUBLIC_CUES.search(before) else 1
+
+
+def _votes(kind: int, text: str, start: int, end: int, near: bool) -> list[int]:
     """One vote per labeler: 2 private, 0 public, 1 abstains."""
     value, before = text[start:end], text[max(0, start - 24) : start]
+    known = kind in (ADDRESS, PERSON)
     varied = len(set(value)) / min(len(value), 16)
+    cue = _cue(before)
     return [
         2 if _STRICT.fullmatch(value) else 1,
-        2 if _PRIVATE_CUES.search(before) else 0 if _PUBLIC_CUES.search(before) else 1,
+        2 if known else 1,
+        # Most persons that a text just mentions are no secret.
+        0 if kind == PERSON and cue == 1 else cue,
         2 if before.rstrip("\"' ")[-1:] in ("=", ":") else 1,
-        2 if varied >= 0.5 else 0 if varied < 0.25 else 1,
-        0 if _DATE.fullmatch(value) or len(_digits(value)) < 5 else 1,
+        1 if known else 2 if varied >= 0.5 else 0 if varied < 0.25 else 1,
+        0 if _DATE.fullmatch(value) or kind < ADDRESS and 0 < len(_digits(value)) < 5 else 1,
+        2 if near else 0 if kind == PERSON else 1,
     ]
 
 
-def _features(kind: int, text: str, start: int, end: int) -> list[int]:
+def _features(kind: int, text: str, start: int, end: int, near: bool) -> list[int]:
     value = text[start:end]
     length = 0 if end - start < 12 else 1 if end - start < 20 else 2
     letters = 2 * any("A" <= c <= "Z" for c in value) + any("a" <= c <= "z" for c in value)
-    return [kind, length, letters, int(text[max(0, start - 1) : start] in ("=", '"', "'", ":"))]
+    assigned = text[max(0, start - 1) : start] in ("=", '"', "'", ":")
+    return [kind, length, letters, int(assigned), _cue(text[max(0, start - 24) : start]), int(near)]
 
 
 def candidate_spans(text: str, taken: list[Span]) -> list[tuple[Span, int]]:
     """Candidates clear of ``taken`` and of each other, each with the code of its votes and features."""
     found: list[tuple[Span, int]] = []
-    busy = [(a, b) for a, _, b in taken]
+    # One byte per character: 1 if a span covers it.  Work stays in proportion to the text.
+    strict = bytearray(len(text))
+    for start, _, end in taken:
+        strict[start:end] = b"\1" * (end - start)
+    busy = bytearray(strict)
     for kind, (_, pattern) in enumerate(_CANDIDATES):
-        own = []
         for m in pattern.finditer(text):
             start, end = m.span(1)
-            if len(_digits(m[1])) >= LEAST_DIGITS[kind] and not any(a < end and start < b for a, b in busy):
-                code = np.ravel_multi_index(
-                    _votes(text, start, end) + _features(kind, text, start, end), (3,) * LABELERS + FEATURES
-                )
-                own.append(((start, len(KINDS) + kind, end), int(code)))
-        busy += [(a, b) for (a, _, b), _ in own]
-        found += own
+            if busy.find(1, start, end) >= 0 or not _is_candidate(kind, text, start, end):
+                continue
+            near = strict.find(1, max(0, start - NEARBY), end + NEARBY) >= 0
+            values = _votes(kind, text, start, end, near) + _features(kind, text, start, end, near)
+            found.append(((start, len(KINDS) + kind, end), int(np.ravel_multi_index(values, (3,) * LABELERS + FEATURES))))
+            busy[start:end] = b"\1" * (end - start)
     return found
 
 
@@ -136,7 +194,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             for text in part["text"].to_pylist():
                 text = text or ""
                 strict = strict_spans(text) if mark.search(text) else []
-                found.append((text, strict, candidate_spans(text, strict) if mark.search(text) else []))
+                found.append((text, strict, candidate_spans(text, strict)))
             yield part, found
 
 
@@ -227,17 +285,17 @@ def _with_spans(docs: DataFrame, model: SpanModel, names: dict[str, str], values
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """Add the number of spans of each strict kind, ``strict`` and ``spans`` to ``docs``.
+    """Add the number of spans of each strict kind, ``strict``, ``spans`` and their number ``n_spans`` to ``docs``.
 
-    Both list ``kind:start:end`` in order of start, in characters, the end
+    ``strict`` and ``spans`` list ``kind:start:end`` in order of start, in characters, the end
     exclusive; ``spans`` has the accepted candidates as well.  A null text
     has no spans.
     """
 
     def values(text: str, strict: list[Span], spans: list[Span]) -> list:
-        return [*(sum(s[1] == k for s in strict) for k in range(len(KINDS))), _listed(strict), _listed(spans)]
+        return [*(sum(s[1] == k for s in strict) for k in range(len(KINDS))), _listed(strict), _listed(spans), len(spans)]
 
-    names = {f"n_{k}": "long" for k in KINDS} | {"strict": "string", "spans": "string"}
+    names = {f"n_{k}": "long" for k in KINDS} | {"strict": "string", "spans": "string", "n_spans": "long"}
     return _with_spans(docs, model, names, values)
 
 
@@ -260,4 +318,4 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = find_personal_data(docs, learn_spans(docs))
-    return found.select("doc_id", *[f"n_{k}" for k in KINDS], F.sha2("strict", 256).alias("base_sha256"), "spans")
+    return found.select("doc_id", *[f"n_{k}" for k in KINDS], F.sha2("strict", 256).alias("base_sha256"), "spans", "n_spans")
