@@ -52,6 +52,11 @@ def new_users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.new_users_by_day(inputs.events(spark, data_dir))
 
 
+def plan_app_reach(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The apps that together reach many users, each adding the most people not reached yet."""
+    return A.plan_app_reach(inputs.events(spark, data_dir), inputs.dictionary(spark, data_dir), k)
+
+
 def retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the users first seen on a day come back one, two or more days later."""
     return A.retention_by_cohort(inputs.events(spark, data_dir))

@@ -23,9 +23,9 @@ def flatten_geocoder_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.flatten_geocoder_responses(read_table(spark, data_dir, "geo_responses"))
 
 
-def refreshed_area_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+def refreshed_area_cache(spark: SparkSession, data_dir: str, events: DataFrame | None = None) -> DataFrame:
     """The refreshed cache without writing it: kept non-empty entries plus stored answers for needed cells."""
-    needed = G.locate(inputs.events(spark, data_dir), []).select("cell")
+    needed = G.locate(inputs.events(spark, data_dir) if events is None else events, []).select("cell")
     return G.refresh_area_cache(needed, inputs.area_cache(spark, data_dir), inputs.geocoder_answers(spark, data_dir))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.operators import profiles as P
 from adpulse.operators.attribution import is_click
 from adpulse.operators.identity import identified_events, primary_id
+from adpulse.operators.segments import segment_users as divide_users
 from adpulse.operators.tags import event_tags
 from adpulse.plans import inputs
 from adpulse.plans.audience import IDENTIFIED_SQL, PRIMARY_ID_SQL
@@ -95,6 +96,11 @@ def common_tag_sets(spark: SparkSession, data_dir: str, one_in: int = 10) -> Dat
     return P.common_tag_sets(profile_table(spark, data_dir), one_in)
 
 
+def segment_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """All users divided into ``k`` segments of similar profiles."""
+    return divide_users(profile_table(spark, data_dir), k)
+
+
 PROFILE_STORE_LATEST_SQL = """
 SELECT user_id, max(day) AS day, arg_max(tags, day) AS tags FROM profile_store GROUP BY user_id
 """
