@@ -23,39 +23,50 @@ def is_click() -> Column:
     return (F.col("requestmode") == 3) & (F.col("iseffective") == 1)
 
 
+def latest_impressions(events: DataFrame) -> DataFrame:
+    """The latest impression (``shown``) at or before each second in which a user clicked on an order.
+
+    Events of a user, order and second are one row before anything is
+    ordered, and an hour is ordered on its own after the latest impression of
+    the hours before it.  So a task orders 3,600 rows of a user and order at
+    most, however busy a device id is.
+    """
+    at = second_number(F.col("requestdate"))
+    rows = events.where(is_click() | is_impression()).select(
+        "sessionid", primary_id().alias("user_id"), "adorderid", "requestdate", at.alias("at"), is_impression().alias("impression")
+    )
+    rows = rows.where("user_id is not null and adorderid <> 0 and at is not null").withColumn("hour", F.floor(F.col("at") / 3600))
+    hour = ["user_id", "adorderid", "hour"]
+    seconds = rows.groupBy(*hour, "at").agg(
+        F.min("requestdate").alias("requestdate"),
+        F.min(F.when(F.col("impression"), F.col("sessionid"))).alias("sessionid"),
+        F.bool_or("impression").alias("impression"),
+        F.bool_or(~F.col("impression")).alias("clicked"),
+    )
+    seconds = seconds.select(*hour, "at", "clicked", F.when(F.col("impression"), F.struct("at", "requestdate", "sessionid")).alias("own"))
+    earlier = Window.partitionBy("user_id", "adorderid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = seconds.groupBy(*hour).agg(F.max("own").alias("latest"))
+    hours = hours.select(*hour, F.last("latest", ignorenulls=True).over(earlier).alias("before"))
+    so_far = Window.partitionBy(*hour).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = seconds.withColumn("own", F.last("own", ignorenulls=True).over(so_far)).where("clicked").join(hours, hour)
+    return found.select("user_id", "adorderid", "at", F.coalesce("own", "before").alias("shown"))
+
+
 def attribute_clicks(events: DataFrame) -> DataFrame:
     """Every click with the latest impression of its user and order at or before it.
 
-    Events are matched within an hour.  Each hour also gets the latest
-    impression of the hours before it, so a task holds one hour of a user and
-    order at most.  Impressions of the same second are one row: the smallest
-    session id.
+    Impressions of the same second count as the one with the smallest session
+    id.  The impressions are found once per second and stored before the
+    clicks are joined to them, so adaptive execution can split a busy second.
     """
-    rows = events.select(
-        "sessionid", primary_id().alias("user_id"), "adorderid", "requestdate", second_number(F.col("requestdate")).alias("at"),
-        is_click().alias("click"), is_impression().alias("impression"),
-    ).withColumn("hour", F.floor(F.col("at") / 3600))
-    matchable = F.coalesce(F.col("user_id").isNotNull() & (F.col("adorderid") != 0) & F.col("at").isNotNull(), F.lit(False))
-    key = ["user_id", "adorderid", "hour"]
-
-    clicks = rows.where("click").select("sessionid", "requestdate", *key, "at", matchable.alias("matchable"))
-    shown = rows.where(F.col("impression") & matchable).groupBy(*key, "at", "requestdate").agg(F.min("sessionid").alias("sessionid"))
-    shown = shown.select(*key, "at", F.struct("at", "requestdate", "sessionid").alias("shown"))
-
-    hours = clicks.where("matchable").select(*key).distinct().unionByName(shown, allowMissingColumns=True)
-    hours = hours.groupBy(*key).agg(F.max("shown").alias("latest"))
-    before = Window.partitionBy("user_id", "adorderid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.select(*key, F.last("latest", ignorenulls=True).over(before).alias("shown")).where("shown is not null")
-    carried = carried.select(*key, F.col("shown.at").alias("at"), "shown")
-
-    so_far = Window.partitionBy(*key).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    together = clicks.where("matchable").unionByName(shown.unionByName(carried), allowMissingColumns=True)
-    matched = together.withColumn("shown", F.last("shown", ignorenulls=True).over(so_far)).where("matchable")
-    return matched.unionByName(clicks.where("not matchable"), allowMissingColumns=True).select(
+    clicks = events.where(is_click()).select(
+        "sessionid", primary_id().alias("user_id"), "adorderid", F.col("requestdate").alias("clickdate"), second_number(F.col("requestdate")).alias("at")
+    )
+    return clicks.join(settled(latest_impressions(events)), ["user_id", "adorderid", "at"], "left").select(
         "sessionid",
         "user_id",
         "adorderid",
-        F.col("requestdate").alias("clickdate"),
+        "clickdate",
         F.col("shown.sessionid").alias("impression_sessionid"),
         F.col("shown.requestdate").alias("impressiondate"),
         (F.col("at") - F.col("shown.at")).alias("seconds"),

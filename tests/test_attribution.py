@@ -7,7 +7,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from adpulse.operators.attribution import credit_channels
+from adpulse.operators.attribution import attribute_clicks, credit_channels, latest_impressions
 from adpulse.operators.identity import primary_id
 
 from .helpers import event_rows
@@ -100,3 +100,18 @@ def test_one_busy_device_is_spread_over_hours(spark):
     """No window holds more than the different events of one hour."""
     rows = event_rows(spark, [_event(2 + (k % 50 == 0), k % 40000, k % 3) for k in range(4000)])
     _check(rows.union(rows).union(rows))
+
+
+def test_a_busy_device_is_ordered_by_seconds(spark):
+    # One made-up device with 6,000 clicks and impressions in 20 seconds around a full hour.
+    times = [f"2026-03-01 {'09:59:5' if n < 10 else '10:00:0'}{n % 10}" for n in range(20)]
+    rows = [
+        {"sessionid": f"s{n:05}", "imei": "1", "adorderid": 7, "iseffective": 1, "requestmode": 2 if n % 20 in (3, 12) else 3, "requestdate": times[n % 20]}
+        for n in range(6000)
+    ]
+    events = event_rows(spark, rows).checkpoint()
+    assert latest_impressions(events).count() == 18
+    found = attribute_clicks(events).groupBy("clickdate", "impression_sessionid", "seconds").count().collect()
+    shown = [None if n < 3 else ("s00003", n - 3) if n < 12 else ("s00012", n - 12) for n in range(20)]
+    expected = {(times[n], *(shown[n] or (None, None)), 300) for n in range(20) if n not in (3, 12)}
+    assert {tuple(r) for r in found} == expected
