@@ -73,6 +73,8 @@ _CANDIDATES = (
     ("person", re.compile(r"\b([A-Z][^\W\d_]+(?: [A-Z]\.)?(?:[ -][A-Z][^\W\d_]+){1,3})\b")),
 )
 SECRET, _, NUMBER, ADDRESS, PERSON = range(len(_CANDIDATES))
+# What a text with a candidate of each kind contains; most texts lack it and are not searched.
+_SIGNS = tuple(map(re.compile, ("[=:]", "[0-9]", "[0-9]", "[0-9]", "[A-Z]")))
 _PASSWORD_CUES = re.compile(r"(?:pass(?:word|wd|wort|phrase)?|pwd|token|secret|contraseña)\W{0,5}$", re.I)
 _PRIVATE_CUES = re.compile(
     r"(?:pass(?:word|wd|wort|phrase)?|pwd|token|secret|key|auth|contraseña|ssn|iban|konto|tel|phone|mobile|fax|telefon|teléfono|téléphone"
@@ -175,7 +177,7 @@ def candidate_spans(text: str, taken: list[Span]) -> list[tuple[Span, int]]:
         strict[start:end] = b"\1" * (end - start)
     busy = bytearray(strict)
     for kind, (_, pattern) in enumerate(_CANDIDATES):
-        for m in pattern.finditer(text):
+        for m in pattern.finditer(text) if _SIGNS[kind].search(text) else ():
             start, end = m.span(1)
             if busy.find(1, start, end) >= 0 or not _is_candidate(kind, text, start, end):
                 continue
