@@ -14,7 +14,9 @@ bytes it covers are removed.
    are neighbours then.
 3. Anchors with more fragments than a group may hold, as around a passage of
    very many documents, are not grouped: fragments that occur twice are found
-   by their hash, and the strings of all others are counted by hash.
+   by their hash, and the strings of all others are counted by hash.  What
+   repeats then meets again by the slice of text it was cut from, where
+   neighbouring pieces become one stretch.
 4. The repeated stretches return to their documents.
 
 Equal fragments of one slice of text travel once, with all their places.
@@ -26,6 +28,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +43,8 @@ from adpulse.sources.tables import read_table
 GROUP_BYTES = 4 << 20
 # Most of a group that the fragments of one anchor may take, so that groups are of similar size.
 ANCHOR_SHARE = 4
+# A stretch of the text with these hashes.
+STRETCH = "key long, check int, start long, end long"
 
 
 def _repeats(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +66,8 @@ def _fragments(length: int, repeated: np.ndarray, groups: int, crowded: np.ndarr
     """Fragments whose anchor may be repeated; with a ``crowded`` bitmap only those it lets through, or only the others."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        task = TaskContext.get().partitionId() << 32
+        for number, part in enumerate(text_slices(batches)):
             first, starts, anchors = passages(part.data, part.offsets, length)
             open_ = passes(repeated, anchors)
             if crowded is not None:
@@ -80,6 +87,7 @@ def _fragments(length: int, repeated: np.ndarray, groups: int, crowded: np.ndarr
                     "key": pa.ListArray.from_arrays(ends, part.rows["key"].take(pa.array(text))),
                     "check": pa.ListArray.from_arrays(ends, part.rows["check"].take(pa.array(text))),
                     "start": pa.ListArray.from_arrays(ends, pa.array(first[order] - part.offsets[text])),
+                    "slice": pa.array(np.full(len(one), task + number)),
                 }
             )
             for k in range(0, rows.num_rows, 5000):
@@ -159,6 +167,30 @@ def _stretches(length: int):
     return compare
 
 
+def joined_stretches(rows: pa.Table) -> pa.Table:
+    """One row for each run of overlapping or touching stretches of a text."""
+    key, check, start, end = (rows[c].to_numpy() for c in ("key", "check", "start", "end"))
+    order = np.lexsort((start, check, key))
+    key, check, start, end = key[order], check[order], start[order], end[order]
+    other = np.ones(len(key), bool)
+    other[1:] = (key[1:] != key[:-1]) | (check[1:] != check[:-1])
+    # Texts are laid out one after the other, so that the furthest end so far never comes from another one.
+    shift = np.cumsum(other) * (end.max(initial=0) + 1)
+    reached = np.maximum.accumulate(end + shift)
+    head = other.copy()
+    head[1:] |= (start + shift)[1:] > reached[:-1]
+    tail = np.append(head[1:], True)[: len(head)]
+    return pa.table({"key": key[head], "check": check[head], "start": start[head], "end": (reached - shift)[tail]})
+
+
+def _joined_fragments(rows: pa.Table) -> pa.Table:
+    """:func:`joined_stretches` of whole fragments at all their places."""
+    rows = rows.combine_chunks()
+    size = np.repeat(rows["size"].to_numpy(), pc.list_value_length(rows["start"]).to_numpy())
+    places = {c: pa.concat_arrays([x.flatten() for x in rows[c].chunks]) for c in ("key", "check", "start")}
+    return joined_stretches(pa.table(places | {"end": places["start"].to_numpy() + size}))
+
+
 def _strings(length: int):
     """Hashes of the ``length``-byte strings of all fragments, once for each fragment and slice."""
 
@@ -189,6 +221,7 @@ def _string_places(length: int, repeated: np.ndarray):
                     "check": part.rows["check"].take(pa.array(own)),
                     "start": pa.array(start),
                     "end": pa.array(start + length),
+                    "slice": part.rows["slice"].take(pa.array(own)),
                 }
             )
 
@@ -197,19 +230,18 @@ def _string_places(length: int, repeated: np.ndarray):
 
 def _crowded_stretches(pieces: DataFrame, length: int) -> DataFrame:
     """What :func:`_stretches` finds, without bringing the fragments of an anchor together."""
-    pieces = pieces.select(F.xxhash64("bytes").alias("fragment"), "bytes", "key", "check", "start").checkpoint()
+    pieces = pieces.select(F.xxhash64("bytes").alias("fragment"), "bytes", "key", "check", "start", "slice").checkpoint()
     copied = pieces.groupBy("fragment").agg(F.sum(F.size("start")).alias("times")).where("times > 1").checkpoint()
-    places = F.explode(F.arrays_zip("key", "check", "start")).alias("place")
-    whole = pieces.join(copied, "fragment", "left_semi").select(places, F.length("bytes").alias("size"))
-    whole = whole.select("place.key", "place.check", "place.start", (F.col("place.start") + F.col("size")).alias("end"))
+    whole = pieces.join(copied, "fragment", "left_semi").select("slice", "key", "check", "start", F.length("bytes").alias("size"))
+    whole = whole.groupBy("slice").applyInArrow(_joined_fragments, STRETCH)
     strings = pieces.select("bytes").mapInArrow(_strings(length), "string long, seen long")
     strings = strings.groupBy("string").agg(F.sum("seen").alias("seen")).where("seen > 1").checkpoint()
     # The fragments left have one place each.
-    single = pieces.join(copied, "fragment", "left_anti").select("bytes", *(F.col(c)[0].alias(c) for c in ("key", "check", "start")))
-    parts = single.mapInArrow(
-        _string_places(length, sieve(strings, "string")), "string long, key long, check int, start long, end long"
-    )
-    return whole.union(parts.join(strings, "string", "left_semi").drop("string"))
+    single = pieces.join(copied, "fragment", "left_anti")
+    single = single.select("bytes", "slice", *(F.col(c)[0].alias(c) for c in ("key", "check", "start")))
+    parts = single.mapInArrow(_string_places(length, sieve(strings, "string")), f"string long, {STRETCH}, slice long")
+    parts = parts.join(strings, "string", "left_semi").groupBy("slice").applyInArrow(joined_stretches, STRETCH)
+    return whole.union(parts)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,9 +295,9 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
     if (most or 0) > limit:
         crowded = sieve(repeated.where(F.col("seen") > limit), "anchor")
     texts = keyed.select("text", "key", "check")
-    schema = "bucket int, anchor long, bytes binary, key array<long>, check array<int>, start array<long>"
+    schema = "bucket int, anchor long, bytes binary, key array<long>, check array<int>, start array<long>, slice long"
     pieces = texts.mapInArrow(_fragments(length, open_, groups, crowded), schema)
-    found = pieces.groupBy("bucket").applyInArrow(_stretches(length), "key long, check int, start long, end long")
+    found = pieces.groupBy("bucket").applyInArrow(_stretches(length), STRETCH)
     if crowded is not None:
         pieces = texts.mapInArrow(_fragments(length, open_, groups, crowded, of_crowded=True), schema)
         found = found.union(_crowded_stretches(pieces, length))

@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow as pa
+
 from adpulse.llm import repeated_passages
 from adpulse.llm.backoff_scores import backoff_scores
 from adpulse.llm.mixing import mix_sources, share_by_weight, take_mix
@@ -83,3 +85,10 @@ def test_mix_comes_near_its_targets(spark):
     for _, own in mixed.groupby("source", dropna=False):
         assert own.source_size.iloc[0] == own["size"].sum() and abs(own.taken.sum() - own.target.iloc[0]) <= 5
     assert take_mix(docs.drop("target")).count() == (mixed.taken[mixed["size"] > 0] // mixed["size"][mixed["size"] > 0]).sum()
+
+
+def test_neighbouring_stretches_of_a_text_become_one():
+    rows = [(2, 0, 5, 9), (1, 0, 0, 10), (1, 0, 10, 12), (1, 0, 3, 4), (1, 1, 12, 15), (1, 0, 13, 14), (2, 0, 5, 9)]
+    table = pa.table({c: pa.array(x, pa.int64()) for c, x in zip(("key", "check", "start", "end"), zip(*rows, strict=True), strict=True)})
+    found = repeated_passages.joined_stretches(table)
+    assert [tuple(r.values()) for r in found.to_pylist()] == [(1, 0, 0, 12), (1, 0, 13, 14), (1, 1, 12, 15), (2, 0, 5, 9)]
