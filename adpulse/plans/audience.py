@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.operators import attribution, bidding
+from adpulse.operators import attribution, bidding, overlap
 from adpulse.operators import lookups as L
 from adpulse.operators import reach as A
 from adpulse.plans import inputs
 from adpulse.plans.reports import APP_DICTIONARY_SQL, not_blank_sql
+from adpulse.session import fresh_path
 from adpulse.sources.tables import read_table
 
 
@@ -57,6 +58,13 @@ def plan_app_reach(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
     return A.plan_app_reach(inputs.events(spark, data_dir), inputs.dictionary(spark, data_dir), k)
 
 
+def app_overlap_by_area(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """How many users each area shares with each of the largest apps, from sketches stored per day."""
+    path = fresh_path(spark, "reach-sketches")
+    overlap.reach_sketches(inputs.events(spark, data_dir), inputs.dictionary(spark, data_dir)).write.parquet(path)
+    return overlap.app_overlap_by_area(spark.read.parquet(path), k)
+
+
 def retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the users first seen on a day come back one, two or more days later."""
     return A.retention_by_cohort(inputs.events(spark, data_dir))
