@@ -23,3 +23,10 @@ def test_columns_of_the_caller_come_out_unchanged(spark, sf_small):
         found = stage(spark, docs, sf_small)
         assert found.columns == docs.columns
         assert found.where(" or ".join(f"not {name} <=> doc_id" for name in own)).isEmpty() and not found.isEmpty()
+
+
+def test_copies_of_documents_go_and_change_nothing_else(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").where("length(text) > 400")
+    copies = docs.withColumn("doc_id", F.col("doc_id") + 1_000_000).withColumn("text", F.concat("text", F.lit(" end")))
+    kept = [{r["doc_id"] for r in corpus_pipeline.drop_copies(spark, x, sf_small).collect()} for x in (docs, docs.union(copies))]
+    assert kept[0] == kept[1] and max(kept[1]) < 1_000_000
