@@ -140,7 +140,12 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         digits[k] &= 0xFFFFFF
     coded = digits.T[np.arange(len(digits)) < used[:, None]].astype("<u4")
     body = used.astype("<u2").tobytes() + coded.view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
-    return _HEADER.pack(_MAGIC, n, lanes, vocabulary, zlib.crc32(body)) + body
+    return _HEADER.pack(_MAGIC, n, lanes, vocabulary, _checksum(n, lanes, vocabulary, body)) + body
+
+
+def _checksum(n: int, lanes: int, vocabulary: int, body: bytes) -> int:
+    """Checksum of a block with its header."""
+    return zlib.crc32(body, zlib.crc32(_HEADER.pack(_MAGIC, n, lanes, vocabulary, 0)))
 
 
 def decode_block(block: bytes) -> np.ndarray:
@@ -149,7 +154,7 @@ def decode_block(block: bytes) -> np.ndarray:
         raise CorruptBlock("block is shorter than its header")
     magic, n, lanes, vocabulary, checksum = _HEADER.unpack_from(block)
     body = block[_HEADER.size :]
-    if magic != _MAGIC or zlib.crc32(body) != checksum:
+    if magic != _MAGIC or _checksum(n, lanes, vocabulary, body) != checksum:
         raise CorruptBlock("block has a wrong checksum")
     used = np.frombuffer(body, "<u2", lanes).astype(np.int64)
     packed = np.frombuffer(body, np.uint8, offset=2 * lanes).reshape(-1, 3)

@@ -188,8 +188,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int = SEQU
 def pack_pieces(pieces: DataFrame, room: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``room``.
 
-    The pieces are stored once in the shared checkpoint folder, so that a
-    repeated task packs the same rows.
+    The pieces are stored once in the shared checkpoint folder and packed in
+    sorted order, so that a repeated task places them alike.
     """
     shared_dir(pieces.sparkSession)
     pieces = pieces.checkpoint()
@@ -200,6 +200,7 @@ def pack_pieces(pieces: DataFrame, room: int = SEQUENCE_TOKENS, group_pieces: in
         own = [b for b in batches if b.num_rows]
         if own:
             rows = pa.Table.from_batches(own)
+            rows = rows.sort_by([(c, "ascending") for c in ("doc_id", "piece", "start", "length")])
             sequence, offset = pack_lengths(rows["length"].to_numpy(), room)
             rows = rows.append_column("sequence_id", pa.array(sequence + (TaskContext.get().partitionId() << 40)))
             yield from rows.append_column("offset", pa.array(offset)).to_batches(max_chunksize=10_000)

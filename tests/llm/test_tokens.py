@@ -24,9 +24,11 @@ def test_blocks_round_trip(n):
     assert np.array_equal(decode_block(block), ids)
 
 
-def test_damaged_block_is_refused():
+# The last byte, and the lowest byte of the number of ids in the header; both are damaged on purpose.
+@pytest.mark.parametrize("at", [-1, 4])
+def test_damaged_block_is_refused(at):
     block = bytearray(encode_block(np.arange(900), 1000))
-    block[-1] ^= 1
+    block[at] ^= 1
     with pytest.raises(CorruptBlock):
         decode_block(bytes(block))
 
