@@ -37,9 +37,14 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """One folder per distinct key tuple; fails if ``path`` exists."""
+    """One folder per distinct key tuple; fails if ``path`` exists.
+
+    The folder of an empty key has a name of its own; a key that starts with
+    this name gets it once more in front.
+    """
     copies = {f"{KEY_COPY_PREFIX}{k}": F.col(k) for k in keys}
-    folders = {k: F.when(F.col(k) == "", EMPTY_KEY).otherwise(F.col(k)) for k in keys}
+    marked = {k: (F.col(k) == "") | F.col(k).startswith(EMPTY_KEY) for k in keys}
+    folders = {k: F.when(marked[k], F.concat(F.lit(EMPTY_KEY), F.col(k))).otherwise(F.col(k)) for k in keys}
     (
         df.withColumns(copies)
         .withColumns(folders)

@@ -21,12 +21,12 @@ def test_single_json_lines_file(spark, scratch):
 
 def test_partitioned_keeps_empty_and_null_keys(spark, scratch):
     df = spark.createDataFrame(
-        [("", "", 1), (None, "", 2), ("", None, 3), ("P/1", "a=b", 4), ("P", "C", 5)],
+        [("", "", 1), (None, "", 2), ("", None, 3), ("P/1", "a=b", 4), ("P", "C", 5), ("(empty)", "", 6), ("(empty)(empty)", "", 7)],
         "provincename string, cityname string, n long",
     )
     target = os.path.join(scratch, "report")
     write_partitioned(df, target, AREA_KEYS)
-    assert len(glob.glob(os.path.join(target, "*=*", "*=*"))) == 5
+    assert len(glob.glob(os.path.join(target, "*=*", "*=*"))) == 7
     back = read_partitioned(spark, target, df.schema, AREA_KEYS)
     assert sorted_rows(back, "n") == sorted_rows(df, "n")
 
