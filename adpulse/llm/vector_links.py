@@ -9,6 +9,10 @@ top: a pair of nodes is dropped when its centres are further apart than both
 covering radii and the link distance, and is opened otherwise.  At the bottom
 the cosines are computed in double precision.
 
+Every block meets many others, so the copies of the blocks grow with the square
+of their number.  The pairs are therefore compared some at a time, and only the
+copies for those are on disk at once.
+
 Within a pair of blocks links are counted per vector and thinned to a spanning
 forest, so a group of copies never becomes all its pairs in a table.
 """
@@ -25,6 +29,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.vectors import matrix, numbered_vectors, same_width, spanning_links
 from adpulse.operators.components import connected_components
+from adpulse.session import discard, fresh_path, stored
 from adpulse.sources.tables import read_table
 
 BLOCK_ROWS = 4096
@@ -35,6 +40,8 @@ RADII = (0.5, 0.25, 0.125)
 SLACK = 1e-3
 PAIRS_AT_ONCE = 1 << 18
 ROWS_AT_ONCE = 1024
+# Fewest pairs of blocks compared at once; more when there are more blocks.
+LEAST_PAIRS = 256
 # Upper ends of the bands of covering radii; nodes of single vectors fall into the first.
 BANDS = (4 * SLACK, 0.3)
 
@@ -146,7 +153,7 @@ def _block_pairs(cells: dict[int, tuple[int, float]], pivots: np.ndarray, block_
     return dict(zip(names.tolist(), zip(first.tolist(), parts.tolist(), strict=True), strict=True)), i, j
 
 
-def _dealt(rows: DataFrame, cosine: float, block_rows: int) -> tuple[DataFrame, DataFrame]:
+def _dealt(rows: DataFrame, cosine: float, block_rows: int, path: str) -> tuple[DataFrame, pa.Table]:
     """Rows with their ``block``, and the pairs of blocks to compare.
 
     Pivots are a bounded sample of the vectors.  Every row goes to the nearest
@@ -166,14 +173,15 @@ def _dealt(rows: DataFrame, cosine: float, block_rows: int) -> tuple[DataFrame,
                 far = _distance(products[np.arange(len(x)), cell])
                 yield pa.record_batch([*batch.columns, pa.array(cell), pa.array(far)], [*batch.schema.names, "cell", "far"])
 
-    placed = rows.mapInArrow(assign, "row long, embedding array<double>, cell long, far double").checkpoint()
+    kind = rows.schema["embedding"].dataType.simpleString()
+    placed = stored(rows.mapInArrow(assign, f"row long, embedding {kind}, cell long, far double"), path)
     # One row per pivot.
     cells = {r["cell"]: (r["n"], r["far"]) for r in placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("far").alias("far")).collect()}
     blocks, i, j = _block_pairs(cells, pivots, block_rows, float(_distance(np.float64(cosine))))
     plan = spark.createDataFrame([(c, f, n) for c, (f, n) in blocks.items()], "cell long, first long, parts long")
     number = F.col("first") + F.pmod(F.xxhash64("row"), F.col("parts"))
     dealt = placed.join(F.broadcast(plan), "cell").select("row", "embedding", number.alias("block"))
-    return dealt, spark.createDataFrame(pa.table({"i": i, "j": j}))
+    return dealt, pa.table({"i": i, "j": j})
 
 
 def _with_levels(block: pa.Table) -> pa.Table:
@@ -184,8 +192,8 @@ def _with_levels(block: pa.Table) -> pa.Table:
             "block": block["block"],
             "place": np.arange(len(x)),
             "row": block["row"],
-            "unit": pa.array(list(x), pa.list_(pa.float64())),
-            "levels": pa.array(list(levels), pa.list_(pa.int64())),
+            "embedding": block["embedding"],
+            "levels": pa.array(list(levels.astype(np.int32)), pa.list_(pa.int32())),
         }
     )
 
@@ -197,13 +205,20 @@ def vector_links(rows: DataFrame, cosine: float, block_rows: int = BLOCK_ROWS) -
     with; rows with ``joined`` form a forest with the same components as all
     links.
     """
-    dealt, pairs = _dealt(rows.select("row", F.col("embedding").cast("array<double>")), cosine, block_rows)
-    schema = "block long, place long, row long, unit array<double>, levels array<long>"
-    trees = dealt.groupBy("block").applyInArrow(_with_levels, schema).checkpoint()
+    spark = rows.sparkSession
+    path, work = fresh_path(spark, "vector-links"), fresh_path(spark, "vector-blocks")
+    kind = rows.schema["embedding"].dataType.simpleString()
+    if kind != "array<float>":
+        kind = "array<double>"
+    rows = rows.select("row", F.col("embedding").cast(kind))
+    dealt, pairs = _dealt(rows, cosine, block_rows, f"{work}/placed")
+    schema = f"block long, place long, row long, embedding {kind}, levels array<int>"
+    trees = stored(dealt.groupBy("block").applyInArrow(_with_levels, schema), f"{work}/trees")
+    discard(spark, f"{work}/placed")
 
     def tree(side: pa.Table) -> tuple[np.ndarray, _Tree]:
         side = side.sort_by("place")
-        return side["row"].to_numpy(), _Tree(matrix(side, "unit"), matrix(side, "levels").astype(np.int64).T)
+        return side["row"].to_numpy(), _Tree(_unit(matrix(side)), matrix(side, "levels").astype(np.int64).T)
 
     def compare(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         (a_rows, a), (b_rows, b) = tree(left), tree(right)
@@ -226,11 +241,19 @@ def vector_links(rows: DataFrame, cosine: float, block_rows: int = BLOCK_ROWS) -
             }
         )
 
-    left = trees.join(F.broadcast(pairs), F.col("block") == F.col("i"))
-    right = trees.join(F.broadcast(pairs), F.col("block") == F.col("j"))
-    right = right.select([F.col(c).alias(c) for c in right.columns])  # columns of its own beside those of left
-    grouped = left.groupBy("i", "j").cogroup(right.groupBy("i", "j"))
-    return grouped.applyInArrow(compare, "row long, links long, joined long")
+    schema = "row long, links long, joined long"
+    at_once = max(LEAST_PAIRS, len(pairs["i"].unique()))
+    parts = []
+    for first in range(0, max(1, pairs.num_rows), at_once):
+        some = F.broadcast(spark.createDataFrame(pairs.slice(first, at_once)))
+        left = trees.join(some, F.col("block") == F.col("i"))
+        right = trees.join(some, F.col("block") == F.col("j"))
+        right = right.select([F.col(c).alias(c) for c in right.columns])  # columns of its own beside those of left
+        grouped = left.groupBy("i", "j").cogroup(right.groupBy("i", "j"))
+        parts.append(f"{path}/from={first}")
+        stored(grouped.applyInArrow(compare, schema), parts[-1])
+    discard(spark, work)
+    return spark.read.schema(schema).parquet(*parts)
 
 
 def group_vectors(vectors: DataFrame, cosine: float = 0.9, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -242,7 +265,7 @@ def group_vectors(vectors: DataFrame, cosine: float = 0.9, block_rows: int = BLO
     A vector without a direction is linked with nothing.
     """
     numbered = numbered_vectors(vectors)
-    links = vector_links(numbered.where("usable"), cosine, block_rows).checkpoint()
+    links = vector_links(numbered.where("usable"), cosine, block_rows)
     counts = links.groupBy("row").agg(F.sum("links").alias("n_links"))
     labels = connected_components(links.where("joined is not null"), src="row", dst="joined").withColumnRenamed("vertex_id", "row")
     members = numbered.select("row", "vec_id").join(counts, "row", "left").join(labels, "row", "left")

@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 
+from adpulse.llm import vector_links
 from adpulse.llm.near_duplicates import drop_near_duplicates
 from adpulse.session import shared_dir
 
@@ -21,3 +22,14 @@ def test_shingles_of_near_copies_do_not_stay_on_disk(spark):
     before = _stored_bytes(spark)
     assert sorted(r["doc_id"] for r in drop_near_duplicates(docs).select("doc_id").collect()) == list(range(300))
     assert _stored_bytes(spark) - before < sum(map(len, texts))
+
+
+def test_blocks_of_vectors_are_compared_some_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "LEAST_PAIRS", 2)
+    x = np.random.default_rng(2).normal(size=(600, 256)).astype(np.float32)
+    x[300:] = x[:300] + 0.1 * x[300:]
+    vectors = spark.createDataFrame([(n, v) for n, v in enumerate(x.tolist())], "vec_id long, embedding array<float>")
+    before = _stored_bytes(spark)
+    found = vector_links.group_vectors(vectors, block_rows=100).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {n: (1, n % 300) for n in range(600)}
+    assert _stored_bytes(spark) - before < 2 * x.nbytes
