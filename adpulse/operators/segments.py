@@ -8,7 +8,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.session import shared_dir
+from adpulse.session import fresh_path, stored
 
 MOST_ROUNDS = 200
 
@@ -38,15 +38,16 @@ def segment_users(profiles: DataFrame, k: int = 10, starts: int = 6, seed: int =
     Every task holds ``k`` centres with one number per distinct tag.
     """
     spark = profiles.sparkSession
-    shared_dir(spark)
+    path = fresh_path(spark, "segments")
+    profiles = stored(profiles, f"{path}/profiles")
     if profiles.isEmpty():
         return spark.createDataFrame([], "user_id string, segment int")
-    users = _scaled_profiles(profiles).checkpoint()
+    users = stored(_scaled_profiles(profiles), f"{path}/users")
     size = 1 + users.agg(F.max(F.array_max("dims"))).first()[0]
     vector = F.udf(lambda dims, values: Vectors.sparse(size, dims, values), VectorUDT())
     points = users.groupBy("dims", "values").agg(F.count("*").cast("double").alias("users"))
     points = points.withColumn("raw", vector("dims", "values"))
-    points = Normalizer(inputCol="raw", outputCol="features").transform(points).drop("raw").checkpoint()
+    points = stored(Normalizer(inputCol="raw", outputCol="features").transform(points).drop("raw"), f"{path}/points")
     if points.count() <= k:
         numbers = {tuple(map(tuple, p)): n for n, p in enumerate(points.select("dims", "values").collect())}
         segments = spark.createDataFrame([(*map(list, p), n) for p, n in numbers.items()], "dims array<int>, values array<double>, segment int")
@@ -57,7 +58,7 @@ def segment_users(profiles: DataFrame, k: int = 10, starts: int = 6, seed: int =
 
 def _best_model(points: DataFrame, k: int, starts: int, seed: int) -> KMeansModel:
     """The model with the fewest empty segments and, of these, the smallest spread."""
-    points = points.cache()
+    # Spark keeps the vectors of points that are not cached themselves as objects, which makes every round faster.
     found = []
     for n in range(starts):
         # Starts from k different profiles alternate with spread-out ones, which may find fewer than k.
@@ -66,5 +67,4 @@ def _best_model(points: DataFrame, k: int, starts: int, seed: int) -> KMeansMode
         model = means.fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         found.append((k - used, model.summary.trainingCost, n, model))
-    points.unpersist()
     return min(found)[3]

@@ -105,3 +105,16 @@ def test_nightly_run(spark, odd_dir, scratch):
     assert sorted_rows(spark.read.parquet(f"{target}/area_report")) == sorted_rows(reports.R.area_report(events))
     once = sorted_rows(nightly.nightly_log_run(spark, odd_dir, store=store))
     assert once and sorted_rows(nightly.nightly_log_run(spark, odd_dir, store=store)) == once
+
+
+def test_segments_compute_the_profiles_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def profile(n):
+        computed.add(1)
+        return f"u{n}", f"t{n % 5}", n % 3 + 1
+
+    rows = spark.sparkContext.parallelize(range(40), 2).map(profile)
+    profiles = spark.createDataFrame(rows, "user_id string, tag string, weight int")
+    assert segment_users(profiles, k=2).count() == 40
+    assert computed.value == 40
