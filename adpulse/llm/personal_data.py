@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.texts import return_memory
+from adpulse.session import small_batches
 from adpulse.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -198,6 +200,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
                 strict = strict_spans(text) if mark.search(text) else []
                 found.append((text, strict, candidate_spans(text, strict)))
             yield part, found
+    return_memory()
 
 
 def estimate_privacy(votes: np.ndarray, seen: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -256,7 +259,9 @@ def learn_spans(docs: DataFrame) -> SpanModel:
             codes, seen = np.unique([c for *_, more in found for _, c in more], return_counts=True)
             yield pa.record_batch({"code": pa.array(codes.astype(np.int64)), "seen": pa.array(seen)})
 
-    counts = docs.select("text").mapInArrow(count, "code long, seen long").groupBy("code").agg(F.sum("seen").alias("seen")).toArrow()
+    counts = docs.select("text").mapInArrow(count, "code long, seen long").groupBy("code").agg(F.sum("seen").alias("seen"))
+    with small_batches(docs.sparkSession):
+        counts = counts.toArrow()
     codes, seen = counts["code"].to_numpy(), counts["seen"].to_numpy()
     values = np.stack(np.unravel_index(codes, (3,) * LABELERS + FEATURES), 1)
     if not len(codes):
