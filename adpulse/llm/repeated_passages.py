@@ -14,9 +14,10 @@ bytes it covers are removed.
    are neighbours then.
 3. Anchors with more fragments than a group may hold, as around a passage of
    very many documents, are not grouped: fragments that occur twice are found
-   by their hash, and the strings of all others are counted by hash.  What
-   repeats then meets again by the slice of text it was cut from, where
-   neighbouring pieces become one stretch.
+   by their hash, and the strings of all others are counted by hash.  Only
+   the ends of a run of strings look up their counts.  What repeats then meets
+   again by the slice of text it was cut from, where neighbouring pieces become
+   one stretch.
 4. The repeated stretches return to their documents.
 
 Equal fragments of one slice of text travel once, with all their places.
@@ -204,19 +205,28 @@ def _strings(length: int):
     return cut
 
 
-def _string_places(length: int, repeated: np.ndarray):
-    """The strings that may be ``repeated``, with their places."""
+def _string_places(length: int, repeated: np.ndarray, ends: bool = False):
+    """The strings that may be ``repeated``, with their places; with ``ends`` only the first and last of neighbouring ones."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "bytes"):
             own, place = _repeats(part.lengths - length + 1)
             start = part.offsets[own] + place
             strings = SubstringHashes(part.data).of(start, start + length)
-            open_ = passes(repeated, strings)
+            open_ = np.flatnonzero(passes(repeated, strings))
+            bound = np.ones(len(open_) + 1, bool)
+            bound[1:-1] = (np.diff(open_) > 1) | (np.diff(own[open_]) > 0)
+            run = np.cumsum(bound[:-1]) - 1
+            more = np.bincount(run)[run] > 2
+            if ends:
+                outer = bound[1:] | bound[:-1]
+                open_, more = open_[outer], more[outer]
             own, start = own[open_], part.rows["start"].to_numpy()[own[open_]] + place[open_]
             yield pa.record_batch(
                 {
                     "string": pa.array(strings[open_].astype(np.int64)),
+                    "fragment": part.rows["fragment"].take(pa.array(own)),
+                    "more": pa.array(more),
                     "key": part.rows["key"].take(pa.array(own)),
                     "check": part.rows["check"].take(pa.array(own)),
                     "start": pa.array(start),
@@ -238,9 +248,15 @@ def _crowded_stretches(pieces: DataFrame, length: int) -> DataFrame:
     strings = strings.groupBy("string").agg(F.sum("seen").alias("seen")).where("seen > 1").checkpoint()
     # The fragments left have one place each.
     single = pieces.join(copied, "fragment", "left_anti")
-    single = single.select("bytes", "slice", *(F.col(c)[0].alias(c) for c in ("key", "check", "start")))
-    parts = single.mapInArrow(_string_places(length, sieve(strings, "string")), f"string long, {STRETCH}, slice long")
-    parts = parts.join(strings, "string", "left_semi").groupBy("slice").applyInArrow(joined_stretches, STRETCH)
+    single = single.select("fragment", "bytes", "slice", *(F.col(c)[0].alias(c) for c in ("key", "check", "start")))
+    bitmap, schema = sieve(strings, "string"), f"string long, fragment long, more boolean, {STRETCH}, slice long"
+    # All strings of a fragment overlap, as they hold its anchor: the ends of a run cover what is between them.
+    ends = single.mapInArrow(_string_places(length, bitmap, ends=True), schema).join(strings, "string", "left").checkpoint()
+    # Where an end has passed the bitmap by chance, the run may still begin or stop further inside.
+    unsure = ends.where("seen is null and more").select("fragment").distinct()
+    inside = single.join(unsure, "fragment", "left_semi").mapInArrow(_string_places(length, bitmap), schema)
+    parts = ends.where("seen is not null").drop("seen").unionByName(inside.join(strings, "string", "left_semi"))
+    parts = parts.select("slice", "key", "check", "start", "end").groupBy("slice").applyInArrow(joined_stretches, STRETCH)
     return whole.union(parts)
 
 

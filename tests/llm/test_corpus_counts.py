@@ -10,6 +10,7 @@ from adpulse.llm import repeated_passages
 from adpulse.llm.backoff_scores import backoff_scores
 from adpulse.llm.mixing import mix_sources, share_by_weight, take_mix
 from adpulse.llm.repeated_passages import remove_repeated
+from adpulse.llm.sieve import sieve
 
 from .helpers import documents, odd_texts, prose
 
@@ -72,6 +73,33 @@ def test_passage_of_many_documents_fits_into_groups(spark, monkeypatch):
     assert found == list(_without_repeats(texts, 100))
 
 
+def test_strings_of_a_common_passage_are_looked_up_at_their_ends(spark, monkeypatch):
+    joined = repeated_passages.joined_stretches
+
+    def few(rows):
+        texts = len(set(rows["key"].to_pylist()))
+        assert rows.num_rows <= 8 * texts, f"{rows.num_rows} rows for {texts} texts"
+        return joined(rows)
+
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 1 << 14)
+    monkeypatch.setattr(repeated_passages, "joined_stretches", few)
+    shared = prose(9, 40)
+    texts = [f"{prose(k, 25)} {shared} {prose(k + 500, 20)}" for k in range(300)]
+    rows = remove_repeated(documents(spark, texts), length=100).orderBy("doc_id").collect()
+    found = [(r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).digest()) for r in rows]
+    assert found == list(_without_repeats(texts, 100))
+
+
+def test_chance_hits_of_a_full_bitmap_remove_nothing(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 1 << 14)
+    monkeypatch.setattr(repeated_passages, "sieve", lambda keys, column: sieve(keys, column, bits=15) | 0x77)
+    shared = prose(9, 40)
+    texts = [f"{prose(k % 290, 25)} {shared[k % 7 :]} {prose(k % 290 + 500, 20)}" for k in range(300)]
+    rows = remove_repeated(documents(spark, texts), length=100).orderBy("doc_id").collect()
+    found = [(r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).digest()) for r in rows]
+    assert found == list(_without_repeats(texts, 100))
+
+
 def test_shares_stop_at_the_limit_and_add_up():
     assert share_by_weight([10, 100, 100], [3, 1, 2], Fraction(210), 2) == [20, Fraction(190, 3), Fraction(380, 3)]
     assert share_by_weight([], [], Fraction(0), 2) == []
