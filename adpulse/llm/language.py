@@ -30,6 +30,8 @@ from adpulse.sources.tables import read_table
 
 CLASSES = 64
 SAMPLE_BYTES = 3_000_000
+# Bytes of text looked at once; each has a number for every language.
+COMPARED_BYTES = 1 << 18
 LEAST_SEEN = 24
 UNKNOWN = "und"
 
@@ -149,7 +151,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     docs = docs.drop("lang_pred", "score").withColumn("_letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=COMPARED_BYTES):
             known = np.array(part.rows["_letters"].to_pylist(), bool) & bool(model.languages)
             names, score = np.full(part.rows.num_rows, UNKNOWN, object), np.zeros(part.rows.num_rows)
             if known.any():

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,9 +46,15 @@ def share_by_weight(sizes: Sequence[int], weights: Sequence[int], total: Fractio
     return targets
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], **columns: pa.DataType) -> DataFrame:
+    """``rows`` as a table that needs no Python workers, which would stay in memory beside those of other steps."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, r, strict=True)) for r in rows], pa.schema(columns)))
+
+
 def _thresholds(spark: SparkSession, sized: DataFrame, rests: list[tuple[str | None, float]]) -> DataFrame:
     """``source``, ``threshold``: documents with a smaller hash together hold about the rest of each source."""
-    state = spark.createDataFrame([(s, 0, r) for s, r in rests], "source string, threshold long, rest double")
+    columns = {"source": pa.string(), "threshold": pa.int64(), "rest": pa.float64()}
+    state = _small_table(spark, [(s, 0, r) for s, r in rests], **columns)
     for used in range(BUCKET_BITS, HASH_BITS + 1, BUCKET_BITS):
         width = 1 << (HASH_BITS - used)
         own = sized.join(F.broadcast(state.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s")))
@@ -73,7 +80,7 @@ def _thresholds(spark: SparkSession, sized: DataFrame, rests: list[tuple[str | N
                 elif rest * 2 >= r["words"]:  # the document at the boundary goes where it misses the target least
                     threshold, rest = r["high"] + 1, 0.0
             rows.append((source, threshold, rest))
-        state = spark.createDataFrame(rows, state.schema)
+        state = _small_table(spark, rows, **columns)
         if not finer:
             break
     return state.select("source", "threshold")
@@ -107,9 +114,13 @@ def mix_sources(
     targets = share_by_weight(sizes, [weights[i % len(weights)] for i in range(len(names))], portion * sum(sizes), most)
     whole = [int(t // n) if n else 0 for t, n in zip(targets, sizes, strict=True)]
     rests = [float(t - q * n) for t, q, n in zip(targets, whole, sizes, strict=True)]
-    plan = spark.createDataFrame(
+    plan = _small_table(
+        spark,
         [(s, n, float(t), q) for s, n, t, q in zip(names, sizes, targets, whole, strict=True)],
-        "_source string, source_size long, target double, _times int",
+        _source=pa.string(),
+        source_size=pa.int64(),
+        target=pa.float64(),
+        _times=pa.int32(),
     )
     limits = _thresholds(spark, sized, list(zip(names, rests, strict=True)))
     plan = plan.join(limits, F.col("_source").eqNullSafe(F.col("source"))).drop("source")

@@ -24,10 +24,12 @@ from pyspark.sql.types import StructType
 
 from adpulse.llm.texts import text_slices
 from adpulse.llm.tokens import piece_tokenizer, tokenizer_file
-from adpulse.session import shared_dir
+from adpulse.session import shared_dir, small_batches
 from adpulse.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
+# Bytes of text encoded at once; the ids and places of its pieces take many times as much memory.
+ENCODED_BYTES = 1 << 19
 GROUP_PIECES = 250_000
 SEARCH_STEPS = 20_000
 
@@ -161,7 +163,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int = SEQU
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=2 << 20):
+        for part in text_slices(batches, limit=ENCODED_BYTES):
             ids, bounds = piece_tokenizer(tokenizer).encode(part.data, part.offsets, end_id)
             sizes = np.diff(bounds)
             pieces = -(-sizes // room)
@@ -192,7 +194,8 @@ def pack_pieces(pieces: DataFrame, room: int = SEQUENCE_TOKENS, group_pieces: in
     sorted order, so that a repeated task places them alike.
     """
     shared_dir(pieces.sparkSession)
-    pieces = pieces.checkpoint()
+    with small_batches(pieces.sparkSession):
+        pieces = pieces.checkpoint()
     groups = max(1, -(-pieces.count() // group_pieces))
     schema = StructType(pieces.schema.fields).add("sequence_id", "long").add("offset", "long")
 

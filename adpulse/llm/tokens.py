@@ -19,6 +19,8 @@ from adpulse.llm.texts import SEPARATORS, SubstringHashes
 
 # Pieces remembered by one Python worker before it starts afresh, 32 bytes each.
 REMEMBERED_PIECES = 1_500_000
+# Pieces given to the library at once, as its results take far more memory than their ids.
+LEARNED_AT_ONCE = 5000
 
 
 def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -54,7 +56,10 @@ class PieceTokenizer:
         self._ids = np.zeros(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded = []
+        for k in range(0, len(texts), LEARNED_AT_ONCE):
+            some = self._tokenizer.encode_batch_fast(texts[k : k + LEARNED_AT_ONCE], add_special_tokens=False)
+            encoded += [e.ids for e in some]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter((i for e in encoded for i in e), np.uint32, int(lengths.sum()))
         at = np.searchsorted(self._keys, keys)

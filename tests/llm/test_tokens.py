@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from adpulse.llm import packing
 from adpulse.llm.id_coder import CorruptBlock, decode_block, encode_block
 from adpulse.llm.packing import complete_bins, cut_documents, pack_lengths, pack_pieces
 from adpulse.llm.token_files import read_token_files, write_token_files
@@ -108,3 +109,18 @@ def test_only_long_documents_are_cut(spark):
         assert (own.length.iloc[1:] == 1024).all() and len(own) == -(-len(ids) // 1024)
         assert own.start.tolist() == [0, *own.length.cumsum().iloc[:-1]]
     assert pieces.groupby("sequence_id").length.sum().max() <= 1024
+
+
+def test_workers_encode_few_texts_at_once(spark, monkeypatch):
+    slices = packing.text_slices
+
+    def few(batches, **limit):
+        for part in slices(batches, **limit):
+            rows, size = part.rows.num_rows, len(part.data)
+            assert rows <= 1000 and (rows == 1 or size <= 1 << 19), f"{rows} texts of {size} bytes at once"
+            yield part
+
+    monkeypatch.setattr(packing, "text_slices", few)
+    docs = spark.range(0, 6000, 1, 1).selectExpr("id doc_id", "repeat('river stone ', int(id % 4 * (id div 3000) * 80)) text")
+    packed = packing.pack_documents(docs)
+    assert packed.select("doc_id").distinct().count() == 6000
