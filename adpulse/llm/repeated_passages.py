@@ -13,11 +13,12 @@ bytes it covers are removed.
    see :mod:`adpulse.llm.suffix_order`.  Suffixes with a long common prefix
    are neighbours then.
 3. Anchors with more fragments than a group may hold, as around a passage of
-   very many documents, are not grouped: fragments that occur twice are found
-   by their hash, and the strings of all others are counted by hash.  Only
-   the ends of a run of strings look up their counts.  What repeats then meets
-   again by the slice of text it was cut from, where neighbouring pieces become
-   one stretch.
+   very many documents, have their fragments counted by hash first.  Those that
+   occur twice repeat as a whole.  One copy of each different fragment is left,
+   and where a group can hold these, they are sorted as above.  Otherwise their
+   strings are counted by hash, and only the ends of a run of strings look up
+   their counts.  What repeats then meets again by the slice of text it was cut
+   from, where neighbouring pieces become one stretch.
 4. The repeated stretches return to their documents.
 
 Equal fragments of one slice of text travel once, with all their places.
@@ -193,7 +194,7 @@ def _joined_fragments(rows: pa.Table) -> pa.Table:
 
 
 def _strings(length: int):
-    """Hashes of the ``length``-byte strings of all fragments, once for each fragment and slice."""
+    """Hashes of the ``length``-byte strings of all fragments, with their number in a slice of these."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "bytes"):
@@ -238,17 +239,43 @@ def _string_places(length: int, repeated: np.ndarray, ends: bool = False):
     return cut
 
 
-def _crowded_stretches(pieces: DataFrame, length: int) -> DataFrame:
-    """What :func:`_stretches` finds, without bringing the fragments of an anchor together."""
-    pieces = pieces.select(F.xxhash64("bytes").alias("fragment"), "bytes", "key", "check", "start", "slice").checkpoint()
-    copied = pieces.groupBy("fragment").agg(F.sum(F.size("start")).alias("times")).where("times > 1").checkpoint()
+def _single_stretches(length: int):
+    """Repeated stretches of those fragments of one anchor that occur once; all its different fragments are given."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        own, start = repeated_starts(group["bytes"].to_pylist(), length)
+        once = group["times"].to_numpy()[own] == 1
+        own, start = own[once], start[once]
+        place = group["start"].to_numpy()[own] + start
+        rows = {c: group[c].take(pa.array(own)) for c in ("key", "check")}
+        return joined_stretches(pa.table(rows | {"start": place, "end": place + length}))
+
+    return compare
+
+
+def _crowded_stretches(pieces: DataFrame, length: int, limit: int) -> DataFrame:
+    """What :func:`_stretches` finds, without bringing more than ``limit`` fragments of an anchor together."""
+    pieces = pieces.withColumn("fragment", F.xxhash64("bytes")).drop("bucket").checkpoint()
+    one = F.struct("anchor", "bytes", "slice", *(F.col(c)[0].alias(c) for c in ("key", "check", "start")))
+    distinct = pieces.groupBy("fragment").agg(F.sum(F.size("start")).alias("times"), F.first(one).alias("one"))
+    distinct = distinct.select("fragment", "times", "one.*").checkpoint()
+    copied = distinct.where("times > 1").select("fragment")
     whole = pieces.join(copied, "fragment", "left_semi").select("slice", "key", "check", "start", F.length("bytes").alias("size"))
     whole = whole.groupBy("slice").applyInArrow(_joined_fragments, STRETCH)
-    strings = pieces.select("bytes").mapInArrow(_strings(length), "string long, seen long")
+    # Few rows: each stands for over ``limit`` fragments.
+    many = distinct.groupBy("anchor").count().where(F.col("count") > limit).select("anchor").checkpoint()
+    few = distinct.join(F.broadcast(many), "anchor", "left_anti").select("anchor", "times", "bytes", "key", "check", "start")
+    found = whole.union(few.groupBy("anchor").applyInArrow(_single_stretches(length), STRETCH))
+    if many.isEmpty():
+        return found
+    return found.union(_counted_stretches(distinct.join(F.broadcast(many), "anchor", "left_semi"), length))
+
+
+def _counted_stretches(distinct: DataFrame, length: int) -> DataFrame:
+    """What :func:`_single_stretches` finds, by counting the strings of all ``distinct`` fragments."""
+    strings = distinct.select("bytes").mapInArrow(_strings(length), "string long, seen long")
     strings = strings.groupBy("string").agg(F.sum("seen").alias("seen")).where("seen > 1").checkpoint()
-    # The fragments left have one place each.
-    single = pieces.join(copied, "fragment", "left_anti")
-    single = single.select("fragment", "bytes", "slice", *(F.col(c)[0].alias(c) for c in ("key", "check", "start")))
+    single = distinct.where("times = 1").select("fragment", "bytes", "slice", "key", "check", "start")
     bitmap, schema = sieve(strings, "string"), f"string long, fragment long, more boolean, {STRETCH}, slice long"
     # All strings of a fragment overlap, as they hold its anchor: the ends of a run cover what is between them.
     ends = single.mapInArrow(_string_places(length, bitmap, ends=True), schema).join(strings, "string", "left").checkpoint()
@@ -256,8 +283,7 @@ def _crowded_stretches(pieces: DataFrame, length: int) -> DataFrame:
     unsure = ends.where("seen is null and more").select("fragment").distinct()
     inside = single.join(unsure, "fragment", "left_semi").mapInArrow(_string_places(length, bitmap), schema)
     parts = ends.where("seen is not null").drop("seen").unionByName(inside.join(strings, "string", "left_semi"))
-    parts = parts.select("slice", "key", "check", "start", "end").groupBy("slice").applyInArrow(joined_stretches, STRETCH)
-    return whole.union(parts)
+    return parts.select("slice", "key", "check", "start", "end").groupBy("slice").applyInArrow(joined_stretches, STRETCH)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -316,7 +342,7 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
     found = pieces.groupBy("bucket").applyInArrow(_stretches(length), STRETCH)
     if crowded is not None:
         pieces = texts.mapInArrow(_fragments(length, open_, groups, crowded, of_crowded=True), schema)
-        found = found.union(_crowded_stretches(pieces, length))
+        found = found.union(_crowded_stretches(pieces, length, limit))
     stretches = found.groupBy("key", "check").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
     stretches = stretches.select([F.col(c).alias(c) for c in stretches.columns])
     joined = keyed.join(stretches, ["key", "check"], "left").select("doc_id", "text", "stretches")

@@ -90,6 +90,20 @@ def test_strings_of_a_common_passage_are_looked_up_at_their_ends(spark, monkeypa
     assert found == list(_without_repeats(texts, 100))
 
 
+def test_copies_do_not_make_an_anchor_crowded(spark, monkeypatch):
+    def none(length):
+        raise AssertionError("strings are counted one by one")
+
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 1 << 14)
+    monkeypatch.setattr(repeated_passages, "_strings", none)
+    shared = prose(9, 40)
+    texts = [f"{prose(k % 9, 25)} {shared} {prose(k % 9 + 500, 20)}" for k in range(300)]
+    texts += [f"{prose(k, 25)} {shared[3 * k - 60 :]}" for k in range(20, 28)]
+    rows = remove_repeated(documents(spark, texts), length=100).orderBy("doc_id").collect()
+    found = [(r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).digest()) for r in rows]
+    assert found == list(_without_repeats(texts, 100))
+
+
 def test_chance_hits_of_a_full_bitmap_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 1 << 14)
     monkeypatch.setattr(repeated_passages, "sieve", lambda keys, column: sieve(keys, column, bits=15) | 0x77)
