@@ -18,6 +18,20 @@ def merge_tag_weights(tags: DataFrame, key: str) -> DataFrame:
     return tags.groupBy(key, "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 
+def gathered_tag_weights(tags: DataFrame, key: str, busy: list[str]) -> DataFrame:
+    """:func:`merge_tag_weights` with all tags of a key in one partition, so that later steps per key need no shuffle.
+
+    Few tags repeat before those of a key meet, so they are summed afterwards.
+    The ``busy`` keys hold too many for one task: theirs are summed where they
+    are, and only their sums are moved.
+    """
+    if busy:
+        is_busy = F.coalesce(F.col(key).isin(busy), F.lit(False))
+        sums = settled(merge_tag_weights(tags.where(is_busy), key))
+        tags = tags.where(~is_busy).unionByName(sums)
+    return merge_tag_weights(tags.repartition(key), key)
+
+
 def encode_profiles(profiles: DataFrame, key: str = "user_id") -> DataFrame:
     """One ``tag,weight,tag,weight,...`` string per user, tags ascending by code point.
 

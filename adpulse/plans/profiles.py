@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import profiles as P
 from adpulse.operators.attribution import is_click
-from adpulse.operators.identity import identified_events, primary_id
+from adpulse.operators.identity import busy_users, identified_events, primary_id
 from adpulse.operators.segments import segment_users as divide_users
 from adpulse.operators.tags import event_tags
 from adpulse.plans import inputs
@@ -33,8 +33,9 @@ def user_tag_rows(spark: SparkSession, data_dir: str, events: DataFrame | None =
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summed tag weights per primary device id."""
-    return P.merge_tag_weights(user_tag_rows(spark, data_dir), "user_id")
+    """Summed tag weights per primary device id, all tags of a user in one partition."""
+    busy = busy_users(inputs.events(spark, data_dir))
+    return P.gathered_tag_weights(user_tag_rows(spark, data_dir), "user_id", busy)
 
 
 def open_store(spark: SparkSession, data_dir: str, store: str | None) -> ProfileStore:

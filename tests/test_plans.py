@@ -67,3 +67,9 @@ def test_no_pair_joins_and_no_python(spark, sf_small, job):
 @pytest.mark.parametrize("job", [tags.event_tags, profiles.encode_profiles])
 def test_tagging_reads_the_events_once(spark, sf_small, job):
     assert plan_text(job(spark, sf_small)).count("ad_events.parquet") == 1
+
+
+@pytest.mark.parametrize("job", [profiles.encode_profiles, profiles.user_top_tags])
+def test_tags_of_a_user_are_shuffled_once(spark, sf_small, job):
+    text = plan_text(job(spark, sf_small))
+    assert text.count("hashpartitioning(user_id") == 1

@@ -5,9 +5,10 @@ import random
 import pytest
 
 from adpulse.operators import profiles as P
+from adpulse.operators.identity import busy_users
 from adpulse.sources.profile_store import ProfileStore
 
-from .helpers import sorted_rows
+from .helpers import event_rows, sorted_rows
 
 
 # User ids and tag strings below are made up for the tests.
@@ -28,6 +29,22 @@ def test_store_upserts_by_day(spark, scratch):
     assert sorted_rows(store.read(), "user_id", "day") == expected
 
 
+def test_tags_of_busy_users_are_summed_apart(spark):
+    rows = [("u", "a", 1)] * 50 + [("u", "b", 1), ("u", None, 2), ("v", "a", 1), ("v", "a", 1), ("w", "", 0), (None, "a", 3)]
+    tags = spark.createDataFrame(rows, "user_id string, tag string, weight long")
+    plain = sorted_rows(P.merge_tag_weights(tags, "user_id"))
+    assert ("u", "a", 50) in plain and ("v", "a", 2) in plain
+    assert sorted_rows(P.gathered_tag_weights(tags, "user_id", [])) == plain
+    assert sorted_rows(P.gathered_tag_weights(tags, "user_id", ["u"])) == plain
+
+
+def test_busy_users_would_fill_a_partition(spark):
+    # Made-up ids: half of the events have a placeholder.
+    events = event_rows(spark, [{"imei": "0" * 15 if k % 2 else "", "mac": f"m{k}"} for k in range(100)] + [{"imei": " "}])
+    assert busy_users(events) == ["imei:" + "0" * 15]
+    assert busy_users(event_rows(spark, [])) == []
+
+
 def test_encode_sorts_by_tag_and_keeps_commas(spark):
     rows = spark.createDataFrame(
         [("u", "Knews", 2), ("u", "APPMaps", 1), ("u", "a,b", 3), ("v", "X", 0)], "user_id string, tag string, weight long"
