user_top_tags: look events up before their tags are made

Symptom: user_top_tags shuffled 170 MB for 0.05 GB of tables.
Evidence: 83 MB were tags on their way to be summed and 36 MB the sums on their way to be ranked; since tags are gathered by user, one shuffle of 55 MB does both. The other large one (50 MB) took the events, with finished lists of tags, to the business areas. The lists were made by functions that Spark interprets for every tag.
Fix: event_tags carries the plain columns through the lookups, makes the tags afterwards, and turns keywords into tags when they have rows of their own, in compiled code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 489 -> 465 s, shuffle 1.26 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.35 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 405 -> 671 MB; at 6 GB of input CPU 2107 -> 1436 s, shuffle 13.01 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 2.10 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 789 -> 1007 MB; with hot keys, at 1 GB of input CPU 495 -> 457 s, shuffle 1.26 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.35 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 405 -> 671 MB.

@@ -47,6 +47,19 @@ KEYWORD_MAX_LENGTH = 8
 
 TAG_COLUMNS = ["tag", "weight"]
 
+# What the tags of an event are made of, besides its place.
+TAGGED_COLUMNS = [
+    "adspacetype",
+    "adspacetypename",
+    "adplatformproviderid",
+    "client",
+    "networkmannername",
+    "ispname",
+    "keywords",
+    "appid",
+    "appname",
+]
+
 
 def ad_type_tag() -> Column:
     t = F.col("adspacetype")
@@ -165,10 +178,6 @@ def area_tags(located: DataFrame, keys: Sequence[str], cell_areas: DataFrame) ->
     )
 
 
-def _marked(tags: Column, word: bool) -> Column:
-    return F.transform(tags, lambda tag: F.struct(tag.alias("tag"), F.lit(word).alias("_word")))
-
-
 def event_tags(
     events: DataFrame,
     keys: Sequence[str],
@@ -192,13 +201,10 @@ def event_tags(
         raise ValueError("app_fallback must be 'dictionary' or 'constant'")
     if stop_mode not in ("drop", "keep"):
         raise ValueError("stop_mode must be 'drop' or 'keep'")
-    own = [f for f in extra_families if isinstance(f, Column)]
-    single = F.array(ad_type_tag(), ad_name_tag(), channel_tag(), os_tag(), network_tag(), carrier_tag(), *own)
-    pieces = F.filter(
-        F.split("keywords", r"\|", -1), lambda p: F.length(p).between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH)
-    )
+    # Large lookups shuffle the events, whose columns are shorter than their tags: the tags are made afterwards.
+    own = {f"_own{n}": f for n, f in enumerate(f for f in extra_families if isinstance(f, Column))}
     kept = [F.col(k).alias(f"_key{n}") for n, k in enumerate(keys)]
-    kept += [F.col("appid"), F.col("appname"), single.alias("_single"), pieces.alias("_pieces")]
+    kept += [*map(F.col, TAGGED_COLUMNS), *(tag.alias(name) for name, tag in own.items())]
     if cell_areas is None:
         rows = events.select(*kept, F.lit(None).cast("array<string>").alias("_areas"))
     else:
@@ -208,11 +214,17 @@ def event_tags(
         rows, app = with_dictionary_name(rows, dictionary), app_tag()
     else:
         app = app_tag_constant_fallback()
-    plain = F.array_compact(F.concat("_single", F.array(app), F.coalesce("_areas", F.array().cast("array<string>"))))
-    words = F.coalesce(F.transform("_pieces", lambda p: F.concat(F.lit("K"), p)), F.array().cast("array<string>"))
-    marked = F.concat(_marked(plain, False), _marked(words, True))
+    single = [ad_type_tag(), ad_name_tag(), channel_tag(), os_tag(), network_tag(), carrier_tag(), app, *map(F.col, own)]
+    none = F.array().cast("array<string>")
+    # Keywords come last, and become tags once they have rows of their own.
+    texts = F.concat(F.array(*single), F.coalesce("_areas", none), F.coalesce(F.split("keywords", r"\|", -1), none))
+    others = len(single) + F.coalesce(F.array_size("_areas"), F.lit(0))
     names = [F.col(f"_key{n}").alias(k) for n, k in enumerate(keys)]
-    rows = rows.select(*names, F.inline(marked))
+    rows = rows.select(*names, others.alias("_others"), F.posexplode(texts).alias("_place", "_text"))
+    word = F.col("_place") >= F.col("_others")
+    fits = F.length("_text").between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH)
+    tag = F.when(~word, F.col("_text")).when(fits, F.concat(F.lit("K"), "_text"))
+    rows = rows.select(*keys, word.alias("_word"), tag.alias("tag")).where("tag is not null")
     # Tags of other families look up a word that no list has.
     stops = stop_words.select(F.concat(F.lit("K"), "word").alias("_stop"), F.lit(True).alias("_listed"))
     # A word listed twice can't drop a tag twice, but would keep it twice.

@@ -6,6 +6,7 @@ import io
 import pytest
 
 from adpulse.operators.ingest import ingest_lines
+from adpulse.operators.tags import OS_TAGS
 from adpulse.plans import geo, identity, profiles, reports, tags
 from adpulse.sources.tables import read_table
 
@@ -73,3 +74,17 @@ def test_tagging_reads_the_events_once(spark, sf_small, job):
 def test_tags_of_a_user_are_shuffled_once(spark, sf_small, job):
     text = plan_text(job(spark, sf_small))
     assert text.count("hashpartitioning(user_id") == 1
+
+
+def test_tags_are_made_in_compiled_code(spark, sf_small):
+    # Spark interprets functions over the items of a list, for every single tag.
+    assert "lambdafunction" not in plan_text(tags.event_tags(spark, sf_small))
+
+
+def test_large_lookups_meet_events_before_their_tags(spark, sf_small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(tags.event_tags(spark, sf_small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert text.index("hashpartitioning(cell") < text.index("hashpartitioning(appid") < text.index(OS_TAGS[1])

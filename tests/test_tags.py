@@ -1,4 +1,7 @@
+from pyspark.sql import functions as F
+
 from adpulse.operators import tags as T
+from adpulse.operators.geo import locate
 from adpulse.operators.lookups import load_app_dictionary, load_stop_words
 
 from .helpers import event_rows, lines
@@ -53,6 +56,17 @@ def test_as_written_settings(spark):
     assert "APPMaps" not in got and "Knews" not in got
 
 
+def test_events_without_texts_keep_their_other_tags(spark):
+    _, dictionary, stop, _ = _inputs(spark)
+    # A made-up event whose texts are all missing, and one in a cell with a missing name.
+    nothing = {"appid": None, "appname": None, "keywords": None, "long": None, "ispname": None, "adspacetypename": None}
+    events = event_rows(spark, [nothing, {"appname": "Maps", "keywords": "", "long": "116.310003", "lat": "39.991957"}])
+    cells = locate(events).select("cell", F.array(F.lit(None), F.lit("Knorth")).alias("areas"))
+    own = F.when(F.col("appname") == "Maps", F.lit("Kthe"))
+    got = _tags(T.event_tags(events, ["sessionid"], dictionary, stop, cells, extra_families=[own]))
+    assert got == {"CN0": 2, "D00010004": 2, "D00020005": 2, "D00030004": 2, "APP其他": 1, "APPMaps": 1, "Knorth": 1, "Kthe": 1}
+
+
 def test_ad_type_codes(spark):
     events = event_rows(spark, [{"sessionid": str(c), "adspacetype": c} for c in (10, 123, 0, -1)] + [{"adspacetype": None}])
     got = sorted(r.tag for r in T.column_tags(events, ["sessionid"], "ad_type").collect())
