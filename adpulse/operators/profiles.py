lookalike_audience: measure profiles where they are, not by a join

Symptom: lookalike_audience shuffled 265 MB and read 348 MB of shuffles for 0.05 GB of tables.
Evidence: profiles were summed by user and a copy of them joined again with those lengths, which shuffled them twice (64 and 19 MB) after the shuffle that sums the tags (83 MB).
Fix: the tags of a user are already in one partition, so a window over the user gives the length there, and only the users who clicked are shuffled to it. The profiles are computed once. Rows without a user are still left out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 518 -> 485 s, shuffle 2.11 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.42 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 405 -> 747 MB; at 6 GB of input CPU 2581 -> 1920 s, shuffle 18.90 -> 8.16 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 2.54 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 789 -> 1075 MB; with hot keys, at 1 GB of input CPU 492 -> 477 s, shuffle 2.10 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.42 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 405 -> 747 MB.

@@ -90,12 +90,12 @@ def lookalike_scores(profiles: DataFrame, seeds: DataFrame) -> DataFrame:
     """Cosine of every other user's profile with the summed profile of the ``seeds``.
 
     ``seeds`` holds distinct ``user_id``.  Each seed user counts with length
-    one.  The profiles and the seed profile are stored before they are joined,
-    so that Spark can split tags that most users carry.
+    one.  The profiles and the seed profile are stored before they are joined
+    by tag, so that Spark can split tags that most users carry.
     """
-    lengths = profiles.groupBy("user_id").agg(F.sqrt(F.sum(F.pow("weight", F.lit(2)))).alias("length"))
-    marked = lengths.join(seeds.withColumn("seed", F.lit(True)), "user_id", "left")
-    rows = settled(profiles.join(marked, "user_id"))
+    length = F.sqrt(F.sum(F.pow("weight", F.lit(2))).over(Window.partitionBy("user_id")))
+    measured = profiles.where("user_id is not null").withColumn("length", length)
+    rows = settled(measured.join(seeds.withColumn("seed", F.lit(True)), "user_id", "left"))
     seed_profile = settled(rows.where("seed").groupBy("tag").agg(F.sum(F.col("weight") / F.col("length")).alias("pull")))
     seed_length = seed_profile.agg(F.sqrt(F.sum(F.pow("pull", F.lit(2))))).scalar()
     others = rows.where("seed is null").join(seed_profile, "tag", "left")

@@ -164,3 +164,17 @@ def test_common_tag_sets(spark, users):
 
 def test_no_common_tags(spark):
     assert P.common_tag_sets(spark.createDataFrame([], "user_id string, tag string")).isEmpty()
+
+
+def test_lookalikes_compute_the_profiles_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def profile(row):
+        computed.add(1)
+        return row
+
+    rows = [("seed", "a", 3), ("seed", "b", 4), ("like", "a", 6), ("like", "b", 8), ("half", "a", 1), ("none", "c", 2), (None, "a", 1)]
+    profiles = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(profile), "user_id string, tag string, weight long")
+    found = dict(P.lookalike_scores(profiles, spark.createDataFrame([("seed",), ("gone",)], "user_id string")).collect())
+    assert found == {"like": pytest.approx(1.0), "half": pytest.approx(0.6), "none": 0.0}
+    assert computed.value == len(rows)
